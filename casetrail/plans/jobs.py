@@ -8,6 +8,8 @@ same rows without writing, so they can be inspected or tested.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from casetrail.config import DEFAULT
 from casetrail.operators import dimensions as dims
 from casetrail.operators import lifecycle as life
 from casetrail.operators import mart as mart_ops
+from casetrail.operators import quality
 from casetrail.operators import rules as rule_ops
 from casetrail.operators import silver
 from casetrail.plans import questions as q
+from casetrail.plans import reports
 from casetrail.plans.layers import Layers
+from casetrail.sources import search_pages as pages_src
 from casetrail.sources import tables
 
 
@@ -129,3 +134,116 @@ relief_in_case = _on_mart(q.relief_in_case)
 relief_standalone = _on_mart(q.relief_standalone)
 appeal_windows = _on_mart(q.appeal_windows)
 link_diagnostics = _on_mart(q.link_diagnostics)
+
+
+# Reports -----------------------------------------------------------------
+def filing_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return reports.filing_trend_monthly(layers.mart, dims.calendar(spark, DEFAULT.calendar_start, DEFAULT.calendar_end))
+
+
+grant_source_breakdown = _on_mart(reports.grant_source_breakdown)
+regime_comparison = _on_mart(reports.regime_comparison)
+grant_survival_curve = _on_mart(reports.grant_survival_curve)
+case_family_rollup = _on_mart(reports.case_family_rollup)
+open_case_aging = _on_mart(reports.open_case_aging)
+
+
+def milestone_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.milestone_order_anomalies(_layers(spark, folder).lifecycle)
+
+
+def event_code_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.event_code_profile(_layers(spark, folder).events)
+
+
+def event_code_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.event_code_labels(_layers(spark, folder).events, DEFAULT.label_codes)
+
+
+def recapture_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.recapture_changes(tables.read_bronze(spark, folder))
+
+
+def case_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.case_timeline(_layers(spark, folder).milestones)
+
+
+def subject_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.subject_cooccurrence(dims.subject_bridge(_layers(spark, folder).cases_full))
+
+
+def court_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.court_name_variants(_layers(spark, folder).cases)
+
+
+def appeal_rate_by_tribunal(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return reports.appeal_rate_by_tribunal(layers.mart, layers.cases)
+
+
+def event_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.event_gap_stats(_layers(spark, folder).events)
+
+
+def dormant_cases(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return reports.dormant_cases(layers.mart, layers.events)
+
+
+def date_precision_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.date_precision_profile(_layers(spark, folder).cases_full)
+
+
+def tribunal_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return reports.tribunal_freshness(layers.bronze, layers.cases, layers.events)
+
+
+def stay_exceedance_by_tribunal(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return reports.stay_exceedance_by_tribunal(layers.mart, layers.cases)
+
+
+def duplicate_capture_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.duplicate_capture_report(tables.read_bronze(spark, folder))
+
+
+def tribunal_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return reports.tribunal_scorecard(layers.mart, layers.cases)
+
+
+def court_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return reports.court_scorecard(layers.mart, layers.cases, layers.court_dimension)
+
+
+# Quality -----------------------------------------------------------------
+def validate_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze checks as a report (the blocking variant is ``quality.enforce``)."""
+    return quality.validate_bronze(tables.read_bronze(spark, folder))
+
+
+def bronze_ingestion_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.ingestion_summary(tables.read_bronze(spark, folder))
+
+
+def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return quality.silver_metrics(layers.bronze, layers.cases, layers.events, layers.classified, layers.milestones)
+
+
+def gold_regression_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline metrics against the frozen baseline (report only, no gate)."""
+    baseline = tables.read_table(spark, folder, tables.METRIC_BASELINE)
+    return quality.regression_check(_layers(spark, folder).mart, baseline)
+
+
+# Search pages --------------------------------------------------------------
+LANDING_TIME = dt.datetime(2026, 9, 7, tzinfo=dt.timezone.utc)
+
+
+def land_search_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of every saved page as bronze rows stamped with one load time."""
+    return pages_src.land_pages(tables.read_table(spark, folder, tables.SEARCH_PAGES), LANDING_TIME)
