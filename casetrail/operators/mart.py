@@ -99,7 +99,8 @@ def analytic_mart(
     counts = incident_counts(incidents, model).withColumnRenamed("raiz", "_raiz").withColumnRenamed("origem", "_origem")
     number = F.col("numero_processo")
     base = (
-        fact.join(case_attrs, "numero_processo", "left")
+        fact.drop("classe_nome", "escopo_lei_atual", "data_ajuizamento")
+        .join(case_attrs, "numero_processo", "left")
         .join(court_flag, (F.col("_court") == F.col("_c_code")) & (F.col("_trib") == F.col("_c_trib")), "left")
         .withColumn("_k_raiz", link_root(number))
         .withColumn("_k_origem", link_origin(number))

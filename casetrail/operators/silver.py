@@ -151,7 +151,7 @@ def cases_from_captures(winners: DataFrame, model: CaseModel = DEFAULT) -> DataF
     """Type the winning documents into case rows, keeping both arrays."""
     doc = F.from_json("raw_payload", PAYLOAD)
     parsed = winners.select(
-        "numero_processo", "tribunal_origem", "ingestion_timestamp", doc.alias("d")
+        "numero_processo", "tribunal_origem", "ingestion_timestamp", "raw_payload", doc.alias("d")
     )
     filing = normalize_date(F.col("d.dataAjuizamento"))
     return parsed.select(
@@ -170,7 +170,38 @@ def cases_from_captures(winners: DataFrame, model: CaseModel = DEFAULT) -> DataF
         F.col("d.assuntos").alias("assuntos"),
         F.col("d.movimentos").alias("movimentos"),
         "ingestion_timestamp",
+        "raw_payload",
+    )
+
+
+def case_captures(cases_full: DataFrame) -> DataFrame:
+    """The winning capture behind each stored case, as a bronze row."""
+    return cases_full.select("raw_payload", "tribunal_origem", "ingestion_timestamp")
+
+
+def upsert_cases(target_full: DataFrame, source: DataFrame, model: CaseModel = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Merge new captures into a stored case table (with its arrays and
+    winning capture). A source capture replaces a case only when it wins under
+    the capture order; new cases are inserted; nothing is removed.
+
+    Returns the merged table and a one-row (inserted, updated) report. Only
+    cases named by the source are recomputed; re-applying a merge is a no-op.
+    """
+    touched = capture_keys(source).where(F.col("numero_processo").isNotNull()).select("numero_processo").distinct()
+    before = target_full.join(touched, "numero_processo", "left_semi")
+    candidates = case_captures(before).unionByName(source.select("raw_payload", "tribunal_origem", "ingestion_timestamp"))
+    recomputed = cases_from_captures(latest_captures(candidates), model)
+    merged = target_full.join(touched, "numero_processo", "left_anti").unionByName(recomputed)
+    old = before.select("numero_processo", F.struct("ingestion_timestamp", "raw_payload").alias("_old"))
+    report = (
+        recomputed.select("numero_processo", F.struct("ingestion_timestamp", "raw_payload").alias("_new"))
+        .join(old, "numero_processo", "left")
+        .agg(
+            F.count_if(F.col("_old").isNull()).cast("bigint").alias("inserted"),
+            F.count_if(F.col("_old").isNotNull() & (F.col("_old") != F.col("_new"))).cast("bigint").alias("updated"),
+        )
     )
+    return merged, report
 
 
 def silver_cases(bronze: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:

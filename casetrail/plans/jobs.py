@@ -9,11 +9,14 @@ same rows without writing, so they can be inspected or tested.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.config import DEFAULT
+from casetrail.operators import catalog
 from casetrail.operators import dimensions as dims
 from casetrail.operators import lifecycle as life
 from casetrail.operators import mart as mart_ops
@@ -21,9 +24,12 @@ from casetrail.operators import quality
 from casetrail.operators import rules as rule_ops
 from casetrail.operators import silver
 from casetrail.plans import questions as q
-from casetrail.plans import reports
+from casetrail.plans import refresh, reports
 from casetrail.plans.layers import Layers
+from casetrail.session import cut_lineage, scratch_location
+from casetrail.sources import ingest
 from casetrail.sources import search_pages as pages_src
+from casetrail.streaming import state
 from casetrail.sources import tables
 
 
@@ -247,3 +253,88 @@ LANDING_TIME = dt.datetime(2026, 9, 7, tzinfo=dt.timezone.utc)
 def land_search_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of every saved page as bronze rows stamped with one load time."""
     return pages_src.land_pages(tables.read_table(spark, folder, tables.SEARCH_PAGES), LANDING_TIME)
+
+
+# Jobs that write tables ----------------------------------------------------
+# Without an explicit destination these write under a fresh folder inside the
+# session's shared checkpoint folder.
+def _fresh_root(spark: SparkSession, name: str) -> str:
+    return scratch_location(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def refresh_bronze_to_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every silver and gold table from bronze and return the mart."""
+    return refresh.refresh(spark, folder, _fresh_root(spark, "warehouse"), database=_database())
+
+
+def _database() -> str:
+    return f"casetrail_{uuid.uuid4().hex[:12]}"
+
+
+def annotate_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Comment the gold tables' columns and report each note's status."""
+    database = _database()
+    root = _fresh_root(spark, "warehouse")
+    try:
+        refresh.refresh(spark, folder, root, database=database, stop_after="gold_qa_execucao")
+    except refresh.StageStopped:
+        pass
+    notes = tables.read_table(spark, folder, tables.COLUMN_NOTES)
+    return catalog.annotate_columns(spark, database, notes)
+
+
+def build_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The dictionary written as the refresh's last table."""
+    database = _database()
+    root = _fresh_root(spark, "warehouse")
+    refresh.refresh(spark, folder, root, database=database)
+    return refresh.Warehouse(spark, root, database).read("gold_data_dictionary")
+
+
+def ingest_tribunal_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze plus every loadable backfill page, appended page by page."""
+    target = os.path.join(_fresh_root(spark, "bronze"), "bronze_datajud_raw")
+    ingest.ingest_pages(spark, tables.read_bronze(spark, folder), tables.read_table(spark, folder, tables.SEARCH_PAGES), target)
+    return ingest.read_bronze_table(spark, target)
+
+
+def upsert_cases_from_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the backfill's captures into a stored case table, in place."""
+    path = os.path.join(_fresh_root(spark, "cases"), "silver_datajud_processos")
+    tables.replace_table(_layers(spark, folder).cases_full, path)
+    source = pages_src.land_pages(tables.read_table(spark, folder, tables.SEARCH_PAGES))
+    merged, _report = silver.upsert_cases(spark.read.parquet(path), source, DEFAULT)
+    tables.replace_table(cut_lineage(merged), path)
+    return spark.read.parquet(path).select(*silver.CASE_COLUMNS)
+
+
+def _stream_root(spark: SparkSession, folder: str, with_rules: bool):
+    root = _fresh_root(spark, "stream")
+    rules = tables.read_rules(spark, folder) if with_rules else None
+    sink = state.run_case_state(spark, folder, root, rules, DEFAULT, file_glob=f"{tables.BRONZE}.parquet")
+    return sink
+
+
+def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
+def stream_latest_case_state(spark: SparkSession, folder: str) -> DataFrame:
+    sink = _stream_root(spark, folder, with_rules=False)
+    return sink.cases.read().select(*silver.CASE_COLUMNS)
+
+
+def stream_event_collapse(spark: SparkSession, folder: str) -> DataFrame:
+    sink = _stream_root(spark, folder, with_rules=False)
+    return sink.events.read().select(*silver.EVENT_COLUMNS)
+
+
+def stream_first_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    sink = _stream_root(spark, folder, with_rules=True)
+    schema = "numero_processo string, " + ", ".join(f"{c} date" for c in state.FIRST_MILESTONES)
+    firsts = sink.firsts.read()
+    return _or_empty(spark, firsts.select("numero_processo", *state.FIRST_MILESTONES) if firsts is not None else None, schema)
+
+
+def stream_ingest_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return state.run_hourly_counts(spark, folder, _fresh_root(spark, "stream"), file_glob=f"{tables.BRONZE}.parquet")

@@ -23,14 +23,17 @@ def page_hits(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_hits", body["hits"]["hits"])
 
 
-def land_pages(pages: DataFrame, loaded_at: Column | dt.datetime | None = None) -> DataFrame:
+def land_pages(pages: DataFrame, loaded_at: Column | dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One bronze row per hit: its ``_source`` as JSON text, the upper-cased
     tribunal and the load time (``loaded_at``, or each page's fetch time)."""
     when = F.col("fetched_at") if loaded_at is None else (loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at))
     hits = page_hits(pages).withColumn("_when", when)
     return hits.select(
-        F.explode("_hits").alias("h"), F.upper("tribunal").alias("tribunal_origem"), F.col("_when").cast("timestamp").alias("ingestion_timestamp")
-    ).select(F.col("h._source").alias("raw_payload"), "tribunal_origem", "ingestion_timestamp")
+        F.explode("_hits").alias("h"),
+        F.upper("tribunal").alias("tribunal_origem"),
+        F.col("_when").cast("timestamp").alias("ingestion_timestamp"),
+        *keep,
+    ).select(F.col("h._source").alias("raw_payload"), "tribunal_origem", "ingestion_timestamp", *keep)
 
 
 def page_report(pages: DataFrame) -> DataFrame:
