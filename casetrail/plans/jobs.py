@@ -20,11 +20,12 @@ from casetrail.operators import catalog
 from casetrail.operators import dimensions as dims
 from casetrail.operators import lifecycle as life
 from casetrail.operators import mart as mart_ops
+from casetrail.operators import names
 from casetrail.operators import quality
 from casetrail.operators import rules as rule_ops
 from casetrail.operators import silver
 from casetrail.plans import questions as q
-from casetrail.plans import refresh, reports
+from casetrail.plans import approx, models, refresh, reports
 from casetrail.plans.layers import Layers
 from casetrail.session import cut_lineage, scratch_location
 from casetrail.sources import ingest
@@ -338,3 +339,29 @@ def stream_first_milestones(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return state.run_hourly_counts(spark, folder, _fresh_root(spark, "stream"), file_glob=f"{tables.BRONZE}.parquet")
+
+
+# Approximate monitoring -----------------------------------------------------
+approx_duration_percentiles = _on_mart(approx.approx_duration_percentiles)
+
+
+def approx_distinct_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_cases(tables.read_bronze(spark, folder))
+
+
+def approx_top_event_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_event_codes(_layers(spark, folder).events, k=20)
+
+
+# Name clusters and learned models -------------------------------------------
+def court_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return names.name_clusters(_layers(spark, folder).cases)
+
+
+def conversion_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return models.conversion_risk(layers.mart, layers.cases)
+
+
+def event_category_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.suggest_categories(_layers(spark, folder).classified)
