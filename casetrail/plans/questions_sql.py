@@ -9,6 +9,7 @@ percentile the questions use.
 from __future__ import annotations
 
 from casetrail.operators.gold_sql import on_mart
+from casetrail.operators.silver_sql import CASES, compose
 
 
 def _share(part: str, whole: str, digits: int = 1) -> str:
@@ -393,3 +394,51 @@ GRANT_SURVIVAL_CURVE = on_mart(
                    WHERE t >= 0 GROUP BY t))
        WHERE events > 0 ORDER BY t"""
 )
+
+CASE_TIMELINE = on_mart(
+    """SELECT numero_processo,
+              list(struct_pack(data_movimento := data_movimento, categoria_evento := categoria_evento)
+                   ORDER BY data_movimento, categoria_evento) AS timeline,
+              count(*)::INTEGER AS n_milestones, min(data_movimento) AS first_date, max(data_movimento) AS last_date
+       FROM (SELECT DISTINCT numero_processo, data_movimento, categoria_evento FROM milestones)
+       GROUP BY numero_processo"""
+)
+
+_RECAPTURE_CHAIN = """
+ranked AS (
+           SELECT *, row_number() OVER (PARTITION BY numero_processo
+                                        ORDER BY ingestion_timestamp DESC, doc_id DESC NULLS LAST, raw_payload DESC) AS rn
+           FROM valid_captures),
+       pair AS (
+           SELECT l.numero_processo, l.doc AS ldoc, p.doc AS pdoc, l.ingestion_timestamp = p.ingestion_timestamp AS same_load,
+                  l.raw_payload = p.raw_payload AS identical
+           FROM ranked l JOIN ranked p ON l.numero_processo = p.numero_processo AND l.rn = 1 AND p.rn = 2),
+       ev AS (
+           SELECT numero_processo, side, json_extract_string(e, '$.codigo') AS c, json_extract_string(e, '$.nome') AS n,
+                  json_extract_string(e, '$.dataHora') AS d
+           FROM (SELECT numero_processo, 'L' AS side, UNNEST(json_extract(ldoc, '$.movimentos[*]')) AS e FROM pair
+                 UNION ALL
+                 SELECT numero_processo, 'P', UNNEST(json_extract(pdoc, '$.movimentos[*]')) FROM pair)),
+       diff AS (
+           SELECT numero_processo, sum(greatest(l - p, 0)) AS added, sum(greatest(p - l, 0)) AS removed
+           FROM (SELECT numero_processo, c, n, d, count(*) FILTER (WHERE side = 'L') AS l, count(*) FILTER (WHERE side = 'P') AS p
+                 FROM ev GROUP BY ALL)
+           GROUP BY 1)
+"""
+
+RECAPTURE_CHANGES = compose(
+    """SELECT pair.numero_processo, COALESCE(diff.added, 0) AS events_added, COALESCE(diff.removed, 0) AS events_removed,
+              same_load,
+              (CASE WHEN json_type(ldoc, '$.classe.codigo') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(ldoc, '$.classe.codigo') AS INTEGER) END)
+                IS DISTINCT FROM
+              (CASE WHEN json_type(pdoc, '$.classe.codigo') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(pdoc, '$.classe.codigo') AS INTEGER) END)
+                AS class_changed,
+              (CASE WHEN json_type(ldoc, '$.orgaoJulgador.codigo') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(ldoc, '$.orgaoJulgador.codigo') AS INTEGER) END)
+                IS DISTINCT FROM
+              (CASE WHEN json_type(pdoc, '$.orgaoJulgador.codigo') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(pdoc, '$.orgaoJulgador.codigo') AS INTEGER) END)
+                AS court_changed,
+              identical
+       FROM pair LEFT JOIN diff USING (numero_processo)""",
+    CASES,
+    _RECAPTURE_CHAIN,
+)

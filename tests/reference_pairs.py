@@ -67,3 +67,21 @@ PAIRS = {
     "court_scorecard": (jobs.court_scorecard, qs.COURT_SCORECARD),
     "grant_survival_curve": (jobs.grant_survival_curve, qs.GRANT_SURVIVAL_CURVE),
 }
+
+from casetrail.sources import ingest_sql  # noqa: E402
+from casetrail.streaming import state_sql  # noqa: E402
+
+PAIRS.update(
+    {
+        "case_timeline": (jobs.case_timeline, qs.CASE_TIMELINE),
+        "recapture_changes": (jobs.recapture_changes, qs.RECAPTURE_CHANGES),
+        "land_search_pages": (jobs.land_search_pages, ingest_sql.LAND_SEARCH_PAGES),
+        "ingest_tribunal_batches": (jobs.ingest_tribunal_batches, ingest_sql.INGEST_TRIBUNAL_BATCHES),
+        "upsert_cases_from_backfill": (jobs.upsert_cases_from_backfill, ingest_sql.UPSERT_CASES_FROM_BACKFILL),
+        "refresh_bronze_to_mart": (jobs.refresh_bronze_to_mart, ingest_sql.REFRESH_BRONZE_TO_MART),
+        "stream_latest_case_state": (jobs.stream_latest_case_state, state_sql.STREAM_LATEST_CASE_STATE),
+        "stream_event_collapse": (jobs.stream_event_collapse, state_sql.STREAM_EVENT_COLLAPSE),
+        "stream_first_milestones": (jobs.stream_first_milestones, state_sql.STREAM_FIRST_MILESTONES),
+        "stream_ingest_hourly_counts": (jobs.stream_ingest_hourly_counts, state_sql.STREAM_INGEST_HOURLY_COUNTS),
+    }
+)
