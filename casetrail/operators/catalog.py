@@ -52,7 +52,7 @@ def annotate_columns(spark: SparkSession, database: str, notes: DataFrame) -> Da
         if not spark.catalog.tableExists(f"{database}.{table}"):
             results.append((table, column, "missing_table"))
             continue
-        names = [c.name for c in spark.catalog.listColumns(table, database)]
+        names = [c.name for c in spark.catalog.listColumns(f"{database}.{table}")]
         if column not in names:
             results.append((table, column, "missing_column"))
             continue
@@ -61,7 +61,7 @@ def annotate_columns(spark: SparkSession, database: str, notes: DataFrame) -> Da
         except AnalysisException:
             results.append((table, column, "failed"))
             continue
-        stored = {c.name: c.description for c in spark.catalog.listColumns(table, database)}
+        stored = {c.name: c.description for c in spark.catalog.listColumns(f"{database}.{table}")}
         results.append((table, column, "applied" if stored.get(column) == comment else "failed"))
     return spark.createDataFrame(results, "table_name string, column_name string, status string")
 
@@ -74,7 +74,7 @@ def data_dictionary(spark: SparkSession, database: str, tables: list[str] = GOLD
         if not spark.catalog.tableExists(f"{database}.{table}"):
             continue
         schema = spark.table(f"`{database}`.`{table}`").schema
-        comments = {c.name: c.description for c in spark.catalog.listColumns(table, database)}
+        comments = {c.name: c.description for c in spark.catalog.listColumns(f"{database}.{table}")}
         for pos, field in enumerate(schema.fields):
             rows.append((table, field.name, field.dataType.simpleString(), comments.get(field.name), pos))
     df = spark.createDataFrame(rows, "table_name string, column_name string, data_type string, comment string, _pos int")
