@@ -35,7 +35,7 @@ from casetrail.sources import tables
 
 
 def _layers(spark: SparkSession, folder: str) -> Layers:
-    return Layers.from_folder(spark, folder, DEFAULT)
+    return Layers.shared(spark, folder, DEFAULT)
 
 
 # Silver ----------------------------------------------------------------

@@ -5,6 +5,14 @@ captures and the rule table; nothing runs until a result is written or
 collected. Stages that only need top-level case fields read the same parsed
 cases: Spark prunes the JSON schema to the fields used and reuses the
 deduplication shuffle across branches of one plan.
+
+``Layers.shared`` keeps one materialised instance per session and source
+folder: its heavy stages are checkpointed to the session's shared checkpoint
+folder the first time they are needed, so later jobs over the same, unchanged
+source files start from the stored cases, events and mart instead of the raw
+documents, the way questions read a published mart. The source files'
+listing (path, size, modification time) decides whether stored stages are
+still valid.
 """
 
 from __future__ import annotations
@@ -20,30 +28,72 @@ from casetrail.operators import lifecycle as life
 from casetrail.operators import mart as mart_ops
 from casetrail.operators import rules as rule_ops
 from casetrail.operators import silver
+from casetrail.session import cut_lineage
 from casetrail.sources import tables
 
+_SHARED: dict[tuple, tuple[tuple, "Layers"]] = {}
+
+
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, size, modification time) of every file under ``paths``.
+
+    Only file metadata is listed; no content is read.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "length", "modificationTime")
+        .collect()
+    )
+    return tuple(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in listing))
+
 
 class Layers:
-    def __init__(self, bronze: DataFrame, rules: DataFrame | None = None, model: CaseModel = DEFAULT):
+    def __init__(
+        self, bronze: DataFrame, rules: DataFrame | None = None, model: CaseModel = DEFAULT, materialize: bool = False
+    ):
         self.bronze = bronze
         self.rules = rules
         self.model = model
+        self.materialize = materialize
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, model: CaseModel = DEFAULT) -> "Layers":
+    def from_folder(cls, spark: SparkSession, folder: str, model: CaseModel = DEFAULT, materialize: bool = False) -> "Layers":
         """Layers over the source tables of one folder."""
-        rules = tables.read_rules(spark, folder) if tables.table_exists(spark, tables.table_path(folder, tables.MARKING_RULES)) else None
-        return cls(tables.read_bronze(spark, folder), rules, model)
+        rules_path = tables.table_path(folder, tables.MARKING_RULES)
+        rules = tables.read_rules(spark, folder) if tables.table_exists(spark, rules_path) else None
+        return cls(tables.read_bronze(spark, folder), rules, model, materialize)
+
+    @classmethod
+    def shared(cls, spark: SparkSession, folder: str, model: CaseModel = DEFAULT) -> "Layers":
+        """The session's materialised layers for ``folder``, rebuilt when its
+        bronze or rule files change."""
+        paths = [tables.table_path(folder, tables.BRONZE)]
+        rules_path = tables.table_path(folder, tables.MARKING_RULES)
+        if tables.table_exists(spark, rules_path):
+            paths.append(rules_path)
+        fingerprint = source_fingerprint(spark, paths)
+        key = (spark.sparkContext.applicationId, folder, repr(model))
+        hit = _SHARED.get(key)
+        if hit is not None and hit[0] == fingerprint:
+            return hit[1]
+        layers = cls.from_folder(spark, folder, model, materialize=True)
+        _SHARED[key] = (fingerprint, layers)
+        return layers
 
     @property
     def spark(self) -> SparkSession:
         return self.bronze.sparkSession
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self.materialize else df
+
     # Silver --------------------------------------------------------------
     @cached_property
     def cases_full(self) -> DataFrame:
         """Cases with their subject and event arrays."""
-        return silver.silver_cases(self.bronze, self.model)
+        return self._keep(silver.silver_cases(self.bronze, self.model))
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -51,20 +101,24 @@ class Layers:
 
     @cached_property
     def events_with_filing(self) -> DataFrame:
-        """Event log carrying each case's filing date for lifecycle windows."""
-        return silver.silver_events(self.cases_full, carry=["data_ajuizamento"])
+        """Event log carrying each case's filing date for lifecycle windows.
+
+        The filing date depends on the case alone, so it does not change the
+        groups of the collapsed log.
+        """
+        return self._keep(silver.silver_events(self.cases_full, carry=["data_ajuizamento"]))
 
     @cached_property
     def events(self) -> DataFrame:
-        return silver.silver_events(self.cases_full)
+        return self.events_with_filing.select(*silver.EVENT_COLUMNS)
 
     @cached_property
     def classified_with_filing(self) -> DataFrame:
-        return rule_ops.classify_events(self.events_with_filing, self._rules())
+        return self._keep(rule_ops.classify_events(self.events_with_filing, self._rules()))
 
     @cached_property
     def classified(self) -> DataFrame:
-        return rule_ops.classify_events(self.events, self._rules())
+        return self.classified_with_filing.select(*silver.EVENT_COLUMNS, "categoria_evento", "regra_aplicada")
 
     @cached_property
     def milestones(self) -> DataFrame:
@@ -78,7 +132,7 @@ class Layers:
     # Dimensions ----------------------------------------------------------
     @cached_property
     def canonical_courts(self) -> DataFrame:
-        return dims.canonical_courts(self.cases, self.model)
+        return self._keep(dims.canonical_courts(self.cases, self.model))
 
     @cached_property
     def class_dimension(self) -> DataFrame:
@@ -106,7 +160,7 @@ class Layers:
             "classe_codigo",
             "data_ajuizamento",
         )
-        return life.lifecycle(base, self.case_dates, self.model)
+        return self._keep(life.lifecycle(base, self.case_dates, self.model))
 
     @cached_property
     def lifecycle_fact(self) -> DataFrame:
@@ -122,4 +176,4 @@ class Layers:
 
     @cached_property
     def mart(self) -> DataFrame:
-        return mart_ops.analytic_mart(self.lifecycle, self.cases, self.canonical_courts, self.incidents, self.model)
+        return self._keep(mart_ops.analytic_mart(self.lifecycle, self.cases, self.canonical_courts, self.incidents, self.model))

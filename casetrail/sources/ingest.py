@@ -1,16 +1,22 @@
 """Restartable append of saved search pages to a bronze table.
 
-The bronze table is partitioned by tribunal and load batch. Every batch is
-written with dynamic partition overwrite, so writing a batch twice leaves one
-copy: a run stopped anywhere can simply be started again. Batches already
-present are skipped; that is the record of loaded pages.
+The bronze table is partitioned by tribunal and load batch, and every page is
+its own batch. A batch is written with dynamic partition overwrite, so writing
+it twice leaves one copy: a run stopped anywhere can simply be started again,
+and batches already present are skipped (the table's partitions are the
+record of loaded pages). The pages' hits are landed once into the shared
+checkpoint folder; each commit then only filters its own page's rows, and
+independent pages commit concurrently.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrail.session import cut_lineage
 from casetrail.sources import search_pages, tables
 
 BRONZE_COLUMNS = ["raw_payload", "tribunal_origem", "ingestion_timestamp"]
@@ -18,7 +24,7 @@ BATCH_COL = "lote"
 BASE_BATCH = "base"
 
 
-def page_batch_id(tribunal: F.Column, page_no: F.Column) -> F.Column:
+def page_batch_id(tribunal: Column, page_no: Column) -> Column:
     """Batch id of one page: tribunal and zero-padded page number."""
     return F.concat(F.lit("p_"), F.upper(tribunal), F.lit("_"), F.lpad(page_no.cast("string"), 8, "0"))
 
@@ -39,6 +45,12 @@ def loaded_batches(spark: SparkSession, target: str) -> set[str]:
     return {r[0] for r in spark.read.parquet(target).select(BATCH_COL).distinct().collect()}
 
 
+def landed_pages(pages: DataFrame) -> DataFrame:
+    """Bronze rows of every loadable page, stamped with its fetch time and batch id."""
+    chosen = search_pages.loadable_pages(pages).withColumn(BATCH_COL, page_batch_id(F.col("tribunal"), F.col("page_no")))
+    return search_pages.land_pages(chosen, keep=(BATCH_COL,))
+
+
 def ingest_pages(
     spark: SparkSession,
     bronze: DataFrame,
@@ -46,29 +58,35 @@ def ingest_pages(
     target: str,
     pages_per_commit: int = 1,
     stop_after: int | None = None,
+    parallel_commits: int = 4,
 ) -> DataFrame:
     """Copy ``bronze`` into ``target`` once, then append each loadable page.
 
     A page is (upper-cased tribunal, page number); of several saved copies the
     lowest page id that yields hits is loaded, stamped with its fetch time.
     ``pages_per_commit`` groups pages into one write; ``stop_after`` ends the
-    run after that many commits (to exercise restarts). Returns the table.
+    run after that many commits, in page order (to exercise restarts).
+    Returns the table.
     """
     done = loaded_batches(spark, target)
     if BASE_BATCH not in done:
         _write_batches(bronze.select(*BRONZE_COLUMNS).withColumn(BATCH_COL, F.lit(BASE_BATCH)), target)
-    chosen = search_pages.loadable_pages(pages).withColumn(BATCH_COL, page_batch_id(F.col("tribunal"), F.col("page_no")))
+    landed = cut_lineage(landed_pages(pages))
     # Page keys only (no bodies) come to the driver to drive the commits.
-    keys = [r[0] for r in chosen.select(BATCH_COL).distinct().orderBy(BATCH_COL).collect()]
+    keys = [r[0] for r in landed.select(BATCH_COL).distinct().orderBy(BATCH_COL).collect()]
     todo = [k for k in keys if k not in done]
-    commits = 0
-    for start in range(0, len(todo), max(1, pages_per_commit)):
-        if stop_after is not None and commits >= stop_after:
-            break
-        group = todo[start : start + max(1, pages_per_commit)]
-        batch = search_pages.land_pages(chosen.where(F.col(BATCH_COL).isin(*group)), keep=(BATCH_COL,))
-        _write_batches(batch.select(*BRONZE_COLUMNS, BATCH_COL), target)
-        commits += 1
+    size = max(1, pages_per_commit)
+    groups = [todo[i : i + size] for i in range(0, len(todo), size)]
+
+    def commit(group: list[str]) -> None:
+        _write_batches(landed.where(F.col(BATCH_COL).isin(*group)), target)
+
+    if stop_after is not None:
+        for group in groups[:stop_after]:
+            commit(group)
+    elif groups:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_commits)) as pool:
+            list(pool.map(commit, groups))
     return spark.read.parquet(target)
 
 
