@@ -191,3 +191,15 @@ SILVER_QUALITY_REPORT = on_mart(
          ('milestones', (SELECT count(*) FROM milestones))
        ) v(metrica, valor)"""
 )
+
+BUILD_LIFECYCLE_FACT = on_mart(
+    """SELECT numero_processo, row_number() OVER (ORDER BY numero_processo)::BIGINT AS sk_processo, tribunal_sigla, classe_codigo,
+              data_inicio_processo, data_deferimento_rj, fonte_deferimento, data_fim_stay, data_homologacao_prj,
+              data_decretacao_falencia, data_encerramento_processo, data_primeira_tutela, evento_fim, cenario_desfecho,
+              ind_deferido, ind_falencia, ind_processo_encerrado, dias_ate_deferimento_rj, dias_stay_period,
+              dias_stay_limite_superior, dias_ate_falencia, dias_duracao_falencia, dias_tramitacao_total,
+              ind_stay_period_excedido_180d, data_sentenca_acordao
+       FROM lifecycle"""
+)
+
+PUBLISH_MARKING_RULES = "SELECT regra_id, prioridade, categoria_evento, descricao, condicao_sql FROM marking_rules"

@@ -365,3 +365,13 @@ def conversion_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_category_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.suggest_categories(_layers(spark, folder).classified)
+
+
+# Collection coverage ---------------------------------------------------------
+def tribunal_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return reports.tribunal_coverage(layers.bronze, layers.cases, tables.read_table(spark, folder, tables.TRIBUNAL_CATALOG))
+
+
+def case_number_tribunal_check(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.case_number_tribunal_check(_layers(spark, folder).cases, tables.read_table(spark, folder, tables.TRIBUNAL_CATALOG))

@@ -442,3 +442,24 @@ RECAPTURE_CHANGES = compose(
     CASES,
     _RECAPTURE_CHAIN,
 )
+
+TRIBUNAL_COVERAGE = compose(
+    """SELECT COALESCE(t.sigla, b.tribunal_origem) AS tribunal_origem, t.nome, t.regiao, t.ativo_na_coleta,
+              t.sigla IS NOT NULL AS in_catalog, COALESCE(b.bronze_rows, 0) AS bronze_rows, COALESCE(c.cases, 0) AS cases,
+              b.first_load, b.last_load, COALESCE(t.ativo_na_coleta, FALSE) AND b.bronze_rows IS NULL AS missing_collection
+       FROM tribunal_catalog t
+       FULL JOIN (SELECT tribunal_origem, count(*) AS bronze_rows, min(ingestion_timestamp) AS first_load,
+                         max(ingestion_timestamp) AS last_load FROM bronze_captures GROUP BY 1) b ON b.tribunal_origem = t.sigla
+       LEFT JOIN (SELECT tribunal_origem, count(*) AS cases FROM silver_cases GROUP BY 1) c
+              ON c.tribunal_origem = COALESCE(t.sigla, b.tribunal_origem)
+       ORDER BY 1""",
+    CASES,
+)
+
+CASE_NUMBER_TRIBUNAL_CHECK = compose(
+    """SELECT c.numero_processo, c.tribunal_origem, c.classe_codigo, substr(c.numero_processo, 15, 2) AS number_code,
+              t.codigo_tr AS expected_code
+       FROM silver_cases c LEFT JOIN tribunal_catalog t ON t.sigla = c.tribunal_origem
+       WHERE t.codigo_tr IS NULL OR TRY_CAST(substr(c.numero_processo, 15, 2) AS INTEGER) IS DISTINCT FROM t.codigo_tr""",
+    CASES,
+)

@@ -517,3 +517,44 @@ def court_scorecard(mart: DataFrame, cases: DataFrame, courts: DataFrame, model:
         F.coalesce(F.sum("qtd_habilitacoes"), F.lit(0)).cast("bigint").alias("claims"),
     )
     return agg.orderBy("sk_orgao_julgador")
+
+
+def tribunal_coverage(bronze: DataFrame, cases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Collection coverage per tribunal: every catalog tribunal and every
+    tribunal seen in bronze, with rows, cases and load span. A tribunal that
+    should be collected but has no rows shows up with zero counts."""
+    loads = bronze.groupBy("tribunal_origem").agg(
+        n_rows().alias("bronze_rows"),
+        F.min("ingestion_timestamp").alias("first_load"),
+        F.max("ingestion_timestamp").alias("last_load"),
+    )
+    per_case = cases.groupBy("tribunal_origem").agg(n_rows().alias("cases"))
+    seen = loads.join(per_case, "tribunal_origem", "left")
+    cat = catalog.select(F.col("sigla").alias("tribunal_origem"), "nome", "regiao", "ativo_na_coleta", F.lit(True).alias("_cat"))
+    joined = cat.join(seen, "tribunal_origem", "full")
+    return joined.select(
+        "tribunal_origem",
+        "nome",
+        "regiao",
+        "ativo_na_coleta",
+        F.coalesce("_cat", F.lit(False)).alias("in_catalog"),
+        F.coalesce("bronze_rows", F.lit(0)).cast("bigint").alias("bronze_rows"),
+        F.coalesce("cases", F.lit(0)).cast("bigint").alias("cases"),
+        "first_load",
+        "last_load",
+        (F.coalesce(F.col("ativo_na_coleta"), F.lit(False)) & F.col("bronze_rows").isNull()).alias("missing_collection"),
+    ).orderBy("tribunal_origem")
+
+
+def case_number_tribunal_check(cases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Cases whose number's tribunal digits (15-16) disagree with the catalog
+    code of the tribunal that served them, or name no catalog tribunal."""
+    codes = catalog.select(F.col("sigla").alias("tribunal_origem"), F.col("codigo_tr").alias("expected_code"))
+    digits = F.substring("numero_processo", 15, 2)
+    checked = cases.select("numero_processo", "tribunal_origem", "classe_codigo", digits.alias("number_code")).join(
+        codes, "tribunal_origem", "left"
+    )
+    return checked.where(
+        F.col("expected_code").isNull()
+        | F.coalesce(F.col("number_code").cast("int") != F.col("expected_code"), F.lit(True))
+    ).select("numero_processo", "tribunal_origem", "classe_codigo", "number_code", F.col("expected_code").cast("int").alias("expected_code"))

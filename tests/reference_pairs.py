@@ -74,6 +74,10 @@ from casetrail.streaming import state_sql  # noqa: E402
 PAIRS.update(
     {
         "case_timeline": (jobs.case_timeline, qs.CASE_TIMELINE),
+        "tribunal_coverage": (jobs.tribunal_coverage, qs.TRIBUNAL_COVERAGE),
+        "case_number_tribunal_check": (jobs.case_number_tribunal_check, qs.CASE_NUMBER_TRIBUNAL_CHECK),
+        "build_lifecycle_fact": (jobs.build_lifecycle_fact, gold_sql.BUILD_LIFECYCLE_FACT),
+        "publish_marking_rules": (jobs.publish_marking_rules, gold_sql.PUBLISH_MARKING_RULES),
         "recapture_changes": (jobs.recapture_changes, qs.RECAPTURE_CHANGES),
         "land_search_pages": (jobs.land_search_pages, ingest_sql.LAND_SEARCH_PAGES),
         "ingest_tribunal_batches": (jobs.ingest_tribunal_batches, ingest_sql.INGEST_TRIBUNAL_BATCHES),
