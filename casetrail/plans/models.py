@@ -4,9 +4,9 @@
   (days to grant, grant source, court type, relief before the grant, linked
   claims, filing year, tribunal), trained on granted reorganisations whose
   outcome is known and used to score every granted case, open ones included.
-* Event categories: a multinomial naive Bayes over hashed word counts of the
-  event name and its complements, trained on rule-matched events and used to
-  suggest a category for each distinct unmatched event text.
+* Event categories: a multinomial logistic regression over TF-IDF weighted
+  word counts of the event name and its complements, trained on rule-matched
+  events and used to suggest a category for each distinct unmatched text.
 
 Both train distributed (MLlib estimators over DataFrames); rows never leave
 the executors.
@@ -15,7 +15,7 @@ the executors.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -98,19 +98,25 @@ def event_texts(classified: DataFrame) -> DataFrame:
     ).withColumn("text", text)
 
 
-def category_pipeline(labels: list[str]) -> Pipeline:
+def category_pipeline() -> Pipeline:
+    """Word counts of name and complements, TF-IDF weighted, into a
+    regularised multinomial logistic regression. Texts without informative
+    words get probabilities near the category shares, so they are not
+    suggested with confidence."""
     indexer = StringIndexer(inputCol="categoria_evento", outputCol="label", stringOrderType="alphabetAsc")
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, minTokenLength=2)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16)
     idf = IDF(inputCol="tf", outputCol="features")
-    nb = NaiveBayes(featuresCol="features", labelCol="label", weightCol="occurrences", modelType="multinomial", smoothing=1.0)
-    return Pipeline(stages=[indexer, tokens, tf, idf, nb])
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="label", weightCol="occurrences", family="multinomial", regParam=0.01, maxIter=100
+    )
+    return Pipeline(stages=[indexer, tokens, tf, idf, lr])
 
 
 def fit_categories(texts: DataFrame):
     """Fit on matched texts; returns the model and its label order."""
     matched = texts.where(F.col("categoria_evento").isNotNull()).withColumn("occurrences", F.col("occurrences").cast("double"))
-    fitted = category_pipeline([]).fit(matched)
+    fitted = category_pipeline().fit(matched)
     return fitted, list(fitted.stages[0].labels)
 
 
