@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 GOLD_TABLES = [
     "dim_tempo",
@@ -40,30 +41,48 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, fmt
     spark.catalog.createTable(qualified, path=path, source=fmt)
 
 
+def load_contract(df: DataFrame, ddl: str, comments: dict[str, str] | None = None) -> DataFrame:
+    """``df`` in a declared schema: columns reordered and cast to the declared
+    types (``DataFrame.to`` fails on a missing column or an unsafe cast), with
+    optional column comments carried as field metadata into the written files."""
+    typed = df.to(T.StructType.fromDDL(ddl))
+    for column, comment in (comments or {}).items():
+        typed = typed.withMetadata(column, {"comment": comment})
+    return typed
+
+
 def annotate_columns(spark: SparkSession, database: str, notes: DataFrame) -> DataFrame:
     """Apply each (table, column, comment) note; a failure is reported, not raised.
 
-    The notes table is a small list of metadata edits, applied one statement
-    at a time through the catalog.
+    The notes table is a small list of metadata edits. Columns are listed
+    once per table before and once after its edits, which are applied one
+    statement at a time through the catalog.
     """
-    results = []
-    for row in notes.select("table_name", "column_name", "comment").collect():
-        table, column, comment = row["table_name"], row["column_name"], row["comment"]
+    rows = notes.select("table_name", "column_name", "comment").collect()
+    results: dict[int, str] = {}
+    by_table: dict[str, list[int]] = {}
+    for i, row in enumerate(rows):
+        by_table.setdefault(row["table_name"], []).append(i)
+    for table, idxs in by_table.items():
         if not spark.catalog.tableExists(f"{database}.{table}"):
-            results.append((table, column, "missing_table"))
-            continue
-        names = [c.name for c in spark.catalog.listColumns(f"{database}.{table}")]
-        if column not in names:
-            results.append((table, column, "missing_column"))
-            continue
-        try:
-            spark.sql(f"ALTER TABLE `{database}`.`{table}` ALTER COLUMN `{column}` COMMENT {sql_string(comment)}")
-        except AnalysisException:
-            results.append((table, column, "failed"))
+            results.update({i: "missing_table" for i in idxs})
             continue
+        names = {c.name for c in spark.catalog.listColumns(f"{database}.{table}")}
+        for i in idxs:
+            column, comment = rows[i]["column_name"], rows[i]["comment"]
+            if column not in names:
+                results[i] = "missing_column"
+                continue
+            try:
+                spark.sql(f"ALTER TABLE `{database}`.`{table}` ALTER COLUMN `{column}` COMMENT {sql_string(comment)}")
+            except AnalysisException:
+                results[i] = "failed"
         stored = {c.name: c.description for c in spark.catalog.listColumns(f"{database}.{table}")}
-        results.append((table, column, "applied" if stored.get(column) == comment else "failed"))
-    return spark.createDataFrame(results, "table_name string, column_name string, status string")
+        for i in idxs:
+            if i not in results:
+                results[i] = "applied" if stored.get(rows[i]["column_name"]) == rows[i]["comment"] else "failed"
+    out = [(r["table_name"], r["column_name"], results[i]) for i, r in enumerate(rows)]
+    return spark.createDataFrame(out, "table_name string, column_name string, status string")
 
 
 def data_dictionary(spark: SparkSession, database: str, tables: list[str] = GOLD_TABLES) -> DataFrame:

@@ -46,6 +46,18 @@ MART_COLUMNS = [
 ]
 
 
+# Declared schema of the published mart.
+MART_DDL = (
+    "numero_processo string, classe_codigo bigint, classe_nome string, escopo_lei_atual boolean, "
+    "eh_especializada boolean, data_ajuizamento date, data_processamento_efetivo date, fonte_deferimento string, "
+    "dias_distribuicao_processamento int, data_fim_stay date, cenario_desfecho string, dias_stay_period int, "
+    "dias_stay_limite_superior int, ind_stay_period_excedido_180d int, data_homologacao_plano date, "
+    "data_decretao_falencia date, dias_ate_convolucao int, data_encerramento date, dias_duracao_falencia int, "
+    "data_primeira_tutela date, tutela_antes_processamento boolean, qtd_habilitacoes bigint, qtd_impugnacoes bigint, "
+    "dias_duracao_processo_total int"
+)
+
+
 def incident_fact(cases: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     """Proofs of claim and claim objections with a filing date and their link key."""
     number = F.col("numero_processo")

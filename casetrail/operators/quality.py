@@ -77,6 +77,16 @@ def ingestion_summary(bronze: DataFrame) -> DataFrame:
     )
 
 
+def ingestion_total(bronze: DataFrame) -> DataFrame:
+    """Grand total of the ingestion summary: rows, tribunals and load span."""
+    return bronze.agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_rows"),
+        F.count_distinct("tribunal_origem").cast("bigint").alias("tribunals"),
+        F.min("ingestion_timestamp").alias("first_load"),
+        F.max("ingestion_timestamp").alias("last_load"),
+    )
+
+
 SILVER_METRICS = [
     "bronze_rows",
     "null_number_captures",

@@ -9,24 +9,23 @@ same rows without writing, so they can be inspected or tested.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casetrail.config import DEFAULT
 from casetrail.operators import catalog
 from casetrail.operators import dimensions as dims
 from casetrail.operators import lifecycle as life
-from casetrail.operators import mart as mart_ops
 from casetrail.operators import names
 from casetrail.operators import quality
 from casetrail.operators import rules as rule_ops
 from casetrail.operators import silver
 from casetrail.plans import questions as q
 from casetrail.plans import approx, models, refresh, reports
-from casetrail.plans.layers import Layers
+from casetrail.plans.layers import Layers, source_fingerprint
 from casetrail.session import cut_lineage, scratch_location
 from casetrail.sources import ingest
 from casetrail.sources import search_pages as pages_src
@@ -263,31 +262,36 @@ def _fresh_root(spark: SparkSession, name: str) -> str:
     return scratch_location(spark, f"{name}-{uuid.uuid4().hex}")
 
 
-def refresh_bronze_to_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild every silver and gold table from bronze and return the mart."""
-    return refresh.refresh(spark, folder, _fresh_root(spark, "warehouse"), database=_database())
+REFRESH_SOURCES = (tables.BRONZE, tables.SEARCH_PAGES, tables.MARKING_RULES, tables.METRIC_BASELINE, tables.COLUMN_NOTES)
 
 
-def _database() -> str:
-    return f"casetrail_{uuid.uuid4().hex[:12]}"
+def _session_warehouse(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Warehouse folder and catalog database of this session's refresh of
+    ``folder``. Both are named after the source files' listing, so a second
+    job over unchanged sources resumes the completed refresh instead of
+    rebuilding it, and changed sources get a fresh warehouse."""
+    paths = [tables.table_path(folder, t) for t in REFRESH_SOURCES]
+    fingerprint = source_fingerprint(spark, paths)
+    digest = hashlib.sha1(repr((spark.sparkContext.applicationId, folder, fingerprint)).encode()).hexdigest()[:16]
+    return scratch_location(spark, f"warehouse-{digest}"), f"casetrail_{digest}"
+
+
+def refresh_bronze_to_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every silver and gold table from bronze and return the mart."""
+    root, database = _session_warehouse(spark, folder)
+    return refresh.refresh(spark, folder, root, database=database)
 
 
 def annotate_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Comment the gold tables' columns and report each note's status."""
-    database = _database()
-    root = _fresh_root(spark, "warehouse")
-    try:
-        refresh.refresh(spark, folder, root, database=database, stop_after="gold_qa_execucao")
-    except refresh.StageStopped:
-        pass
-    notes = tables.read_table(spark, folder, tables.COLUMN_NOTES)
-    return catalog.annotate_columns(spark, database, notes)
+    root, database = _session_warehouse(spark, folder)
+    refresh.refresh(spark, folder, root, database=database)
+    return catalog.annotate_columns(spark, database, tables.read_table(spark, folder, tables.COLUMN_NOTES))
 
 
 def build_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionary written as the refresh's last table."""
-    database = _database()
-    root = _fresh_root(spark, "warehouse")
+    root, database = _session_warehouse(spark, folder)
     refresh.refresh(spark, folder, root, database=database)
     return refresh.Warehouse(spark, root, database).read("gold_data_dictionary")
 

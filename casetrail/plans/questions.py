@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casetrail.config import DEFAULT, CaseModel
 from casetrail.functions.keys import link_origin, link_root
 from casetrail.functions.pairs import pairs_in_windows, pairs_on_key, rank_probability
-from casetrail.functions.stats import count_where, mean1, median1, only_when, pct1, ratio, round_to, share
+from casetrail.functions.stats import count_where, mean1, median1, only_when, pct1, ratio, share
 
 GRANT_DAYS = "dias_distribuicao_processamento"
 TOTAL_DAYS = "dias_duracao_processo_total"

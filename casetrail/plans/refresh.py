@@ -25,7 +25,6 @@ from casetrail.operators import lifecycle as life
 from casetrail.operators import mart as mart_ops
 from casetrail.operators import quality
 from casetrail.operators import rules as rule_ops
-from casetrail.operators import silver
 from casetrail.plans.layers import Layers
 from casetrail.session import cut_lineage
 from casetrail.sources import ingest, tables
@@ -194,7 +193,7 @@ def refresh(
         grain = mart_ops.grain_report(mart).first()
         if grain["rows"] != grain["distinct_cases"] or grain["negative_stays"] or grain["stay_above_bound"]:
             raise quality.QualityGateError(f"mart grain: {grain.asDict()}")
-        wh.write("gold_base_analitica", mart)
+        wh.write("gold_base_analitica", cat.load_contract(mart, mart_ops.MART_DDL))
 
     mart = stage("gold_base_analitica", build_mart)
 

@@ -19,8 +19,6 @@ from casetrail.operators import dimensions as dims
 from casetrail.operators import silver
 from casetrail.plans.questions import GRANT_DAYS, TOTAL_DAYS, cohort, n_rows, regime_label
 
-INSOLVENCY = "insolvency"
-
 
 def _keys(df: DataFrame) -> DataFrame:
     n = F.col("numero_processo")

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from casetrail.config import DEFAULT, CaseModel
 from casetrail.operators import rules as rule_ops
 from casetrail.operators import silver
-from casetrail.operators.lifecycle import PIVOT
 from casetrail.session import cut_lineage
 from casetrail.sources import tables
 
