@@ -148,6 +148,11 @@ def analytic_mart(
     )
 
 
+def row_grain(df: DataFrame, key: str = "numero_processo") -> DataFrame:
+    """Rows against distinct values of ``key`` (equal when the key is a grain)."""
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("distinct_cases"))
+
+
 def grain_report(mart: DataFrame) -> DataFrame:
     """Rows against distinct case numbers, plus the two stay invariants."""
     return mart.agg(

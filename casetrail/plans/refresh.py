@@ -107,6 +107,7 @@ def refresh(
     regression_tolerance: float | None = None,
     stop_after: str | None = None,
     database: str = "casetrail",
+    strict_bronze: bool = False,
 ) -> DataFrame:
     """Rebuild every table from the source folder's bronze, pages and rules.
 
@@ -135,7 +136,8 @@ def refresh(
 
     stage("bronze_datajud_raw", build_bronze)
     bronze = ingest.read_bronze_table(spark, wh.path("bronze_datajud_raw"))
-    quality.enforce(quality.validate_bronze(bronze), [], "bronze")
+    checks = stage("bronze_qa_validacao", lambda: wh.write("bronze_qa_validacao", quality.validate_bronze(bronze)))
+    quality.enforce(checks, ["null_metadata", "invalid_json"] if strict_bronze else [], "bronze")
 
     layers = Layers(bronze, tables.read_rules(spark, source_folder), model)
     cases_full = stage("silver_datajud_processos", lambda: wh.write("silver_datajud_processos", layers.cases_full))
@@ -187,6 +189,8 @@ def refresh(
     incidents = stage(
         "fato_incidentes", lambda: wh.write("fato_incidentes", layers.incidents.withColumn("data_carga_gold", F.lit(loaded_at)))
     )
+    # Non-blocking: rows against distinct case numbers of the child-case fact.
+    stage("fato_incidentes_grao", lambda: wh.write("fato_incidentes_grao", mart_ops.row_grain(incidents)))
 
     def build_mart() -> None:
         mart = mart_ops.analytic_mart(fact, layers.cases, layers.canonical_courts, incidents, model)

@@ -90,6 +90,16 @@ def ingest_pages(
     return spark.read.parquet(target)
 
 
+def land_and_append(pages: DataFrame, target: str, loaded_at) -> DataFrame:
+    """Append every hit of ``pages`` to the bronze table at ``target``,
+    partitioned by tribunal, stamped with ``loaded_at``; returns the one-row
+    count of loadable pages and of pages skipped as unparseable, error or
+    empty."""
+    rows = search_pages.land_pages(pages, loaded_at)
+    tables.append_table(rows, target, partition_by=["tribunal_origem"])
+    return search_pages.page_report(pages)
+
+
 def read_bronze_table(spark: SparkSession, target: str) -> DataFrame:
     """The bronze table in its published three-column shape."""
     return spark.read.parquet(target).select(*BRONZE_COLUMNS)

@@ -122,3 +122,25 @@ def test_stream_in_any_order_equals_batch(spark, rules):
     assert rows_of(sink2.cases.read(), silver.CASE_COLUMNS) == rows_of(layers.cases)
     counts = state.run_hourly_counts(spark, src, scratch(), files_per_batch=1)
     assert counts.agg(F.sum("rows")).first()[0] == layers.bronze.count()
+
+
+def test_strict_bronze_blocks_dirty_input(spark):
+    from casetrail.operators import quality
+
+    root = scratch()
+    with pytest.raises(quality.QualityGateError):
+        refresh.refresh(spark, data_folder("odd"), root, database="casetrail_t3", strict_bronze=True)
+    report = {r["check"]: r["value"] for r in refresh.Warehouse(spark, root, "casetrail_t3").read("bronze_qa_validacao").collect()}
+    assert report["invalid_json"] > 0
+
+
+def test_land_and_append_reports_skipped_pages(spark):
+    import datetime as dt
+
+    folder = data_folder("sf0.01")
+    pages = tables.read_table(spark, folder, tables.SEARCH_PAGES)
+    target = os.path.join(scratch(), "bronze")
+    report = ingest.land_and_append(pages, target, dt.datetime(2026, 9, 7)).first()
+    assert report["pages"] == pages.count()
+    assert report["loadable"] + report["unparseable"] + report["error_or_no_hits"] + report["empty"] == report["pages"]
+    assert spark.read.parquet(target).count() == search_pages.land_pages(pages).count()
