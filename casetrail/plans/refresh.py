@@ -108,12 +108,17 @@ def refresh(
     stop_after: str | None = None,
     database: str = "casetrail",
     strict_bronze: bool = False,
+    run_time: dt.datetime | None = None,
 ) -> DataFrame:
     """Rebuild every table from the source folder's bronze, pages and rules.
 
     Returns the analytic mart as written. ``regression_tolerance`` turns the
-    baseline comparison into a gate; ``stop_after`` names a stage after which
-    the run stops (to exercise restarts).
+    baseline comparison into a gate; ``strict_bronze`` makes NULL control
+    columns or invalid documents in bronze stop the run (they are always
+    reported); ``run_time`` keys the regression history (default: the latest
+    bronze load time); ``run_id`` names the progress log of a run, and
+    ``stop_after`` names a stage after which the run stops (to exercise
+    restarts).
     """
     wh = Warehouse(spark, root, database)
     progress = Progress(wh, run_id)
@@ -205,8 +210,11 @@ def refresh(
         report = quality.regression_check(mart, tables.read_table(spark, source_folder, tables.METRIC_BASELINE), model)
         if regression_tolerance is not None:
             quality.regression_gate(report, regression_tolerance)
-        rows = report.withColumn("run_id", F.lit(run_id)).withColumn("executado_em", F.lit(loaded_at))
-        wh.append_missing("gold_qa_execucao", rows, ["metrica", "run_id"])
+        # The run time keys the append-only history: by default the latest load
+        # time in bronze, so re-running over the same inputs adds no rows.
+        when = run_time or bronze.agg(F.max("ingestion_timestamp")).first()[0]
+        rows = report.withColumn("executado_em", F.lit(when).cast("timestamp"))
+        wh.append_missing("gold_qa_execucao", rows, ["metrica", "executado_em"])
 
     stage("gold_qa_execucao", build_qa)
     stage("_annotations", lambda: cat.annotate_columns(spark, database, tables.read_table(spark, source_folder, tables.COLUMN_NOTES)).collect())
