@@ -379,3 +379,13 @@ def tribunal_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def case_number_tribunal_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.case_number_tribunal_check(_layers(spark, folder).cases, tables.read_table(spark, folder, tables.TRIBUNAL_CATALOG))
+
+
+def plan_confirmation_time(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return reports.plan_confirmation_time(layers.mart, layers.cases)
+
+
+def court_monthly_workload(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, folder)
+    return reports.court_monthly_workload(layers.mart, layers.cases, layers.court_dimension)

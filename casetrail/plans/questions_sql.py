@@ -463,3 +463,28 @@ CASE_NUMBER_TRIBUNAL_CHECK = compose(
        WHERE t.codigo_tr IS NULL OR TRY_CAST(substr(c.numero_processo, 15, 2) AS INTEGER) IS DISTINCT FROM t.codigo_tr""",
     CASES,
 )
+
+PLAN_CONFIRMATION_TIME = on_mart(
+    """SELECT tribunal_sigla, count(*) AS confirmed, count(*) FILTER (WHERE lag < 0) AS negatives,
+              round(quantile_disc(lag, 0.5) FILTER (WHERE lag >= 0), 1) AS median_days,
+              round(quantile_disc(lag, 0.9) FILTER (WHERE lag >= 0), 1) AS p90_days,
+              round(avg(lag) FILTER (WHERE lag >= 0), 1) AS mean_days
+       FROM (SELECT tribunal_sigla, data_homologacao_plano - data_processamento_efetivo AS lag FROM rj
+             WHERE data_homologacao_plano IS NOT NULL AND data_processamento_efetivo IS NOT NULL)
+       GROUP BY 1 ORDER BY 1"""
+)
+
+COURT_MONTHLY_WORKLOAD = on_mart(
+    """SELECT sk_orgao_julgador, strftime(d, '%Y-%m') AS ano_mes,
+              count(*) FILTER (WHERE kind = 'filed') AS filed, count(*) FILTER (WHERE kind = 'granted') AS granted,
+              count(*) FILTER (WHERE kind = 'decreed') AS decreed, count(*) FILTER (WHERE kind = 'closed') AS closed
+       FROM (
+           SELECT k.sk_orgao_julgador, u.kind, u.d
+           FROM mart m
+           JOIN (SELECT *, row_number() OVER (ORDER BY orgao_julgador_codigo, tribunal_sigla)::INTEGER AS sk_orgao_julgador
+                 FROM court_canon) k ON k.orgao_julgador_codigo = m.court_code AND k.tribunal_sigla = m.tribunal_sigla
+           CROSS JOIN LATERAL (VALUES ('filed', m.data_ajuizamento), ('granted', m.data_processamento_efetivo),
+                                      ('decreed', m.data_decretao_falencia), ('closed', m.data_encerramento)) u(kind, d)
+           WHERE m.classe_codigo IN (129, 108, 128) AND u.d IS NOT NULL)
+       GROUP BY 1, 2 ORDER BY 1, 2"""
+)

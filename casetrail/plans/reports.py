@@ -556,3 +556,59 @@ def case_number_tribunal_check(cases: DataFrame, catalog: DataFrame) -> DataFram
         F.col("expected_code").isNull()
         | F.coalesce(F.col("number_code").cast("int") != F.col("expected_code"), F.lit(True))
     ).select("numero_processo", "tribunal_origem", "classe_codigo", "number_code", F.col("expected_code").cast("int").alias("expected_code"))
+
+
+def plan_confirmation_time(mart: DataFrame, cases: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Days from the grant to plan confirmation of current-law judicial
+    reorganisations, per tribunal: confirmed cases, confirmations dated
+    before the grant, and mean, median and p90 of the non-negative lags."""
+    lag = F.datediff("data_homologacao_plano", "data_processamento_efetivo")
+    confirmed = _with_tribunal(cohort(mart, model), cases).where(
+        F.col("data_homologacao_plano").isNotNull() & F.col("data_processamento_efetivo").isNotNull()
+    ).withColumn("lag", lag)
+    return (
+        confirmed.groupBy("tribunal_sigla")
+        .agg(
+            n_rows().alias("confirmed"),
+            count_where(F.col("lag") < 0).alias("negatives"),
+            median1(only_when("lag >= 0", "lag")).alias("median_days"),
+            F.round(F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY CASE WHEN lag >= 0 THEN lag END)").cast("double"), 1).alias(
+                "p90_days"
+            ),
+            F.round(F.avg(F.when(F.col("lag") >= 0, F.col("lag"))), 1).alias("mean_days"),
+        )
+        .orderBy("tribunal_sigla")
+    )
+
+
+def court_monthly_workload(mart: DataFrame, cases: DataFrame, courts: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Per canonical court and month, insolvency cases filed, granted,
+    decreed and closed in that month. Each case contributes one dated row
+    per milestone, so the counts come from one grouped aggregate."""
+    court_of = cases.select(
+        "numero_processo",
+        F.col("orgao_julgador_codigo").cast("bigint").alias("orgao_julgador_codigo"),
+        F.col("tribunal_origem").alias("tribunal_sigla"),
+    )
+    keyed = (
+        _insolvency(mart, model)
+        .join(court_of, "numero_processo")
+        .join(courts.select("sk_orgao_julgador", "orgao_julgador_codigo", "tribunal_sigla"), ["orgao_julgador_codigo", "tribunal_sigla"])
+    )
+    dated = keyed.select(
+        "sk_orgao_julgador",
+        F.explode(
+            F.array(
+                F.struct(F.lit("filed").alias("kind"), F.col("data_ajuizamento").alias("d")),
+                F.struct(F.lit("granted").alias("kind"), F.col("data_processamento_efetivo").alias("d")),
+                F.struct(F.lit("decreed").alias("kind"), F.col("data_decretao_falencia").alias("d")),
+                F.struct(F.lit("closed").alias("kind"), F.col("data_encerramento").alias("d")),
+            )
+        ).alias("m"),
+    ).where(F.col("m.d").isNotNull())
+    kinds = ["filed", "granted", "decreed", "closed"]
+    return (
+        dated.groupBy("sk_orgao_julgador", F.date_format("m.d", "yyyy-MM").alias("ano_mes"))
+        .agg(*[count_where(F.col("m.kind") == k).alias(k) for k in kinds])
+        .orderBy("sk_orgao_julgador", "ano_mes")
+    )

@@ -75,6 +75,8 @@ PAIRS.update(
     {
         "case_timeline": (jobs.case_timeline, qs.CASE_TIMELINE),
         "tribunal_coverage": (jobs.tribunal_coverage, qs.TRIBUNAL_COVERAGE),
+        "plan_confirmation_time": (jobs.plan_confirmation_time, qs.PLAN_CONFIRMATION_TIME),
+        "court_monthly_workload": (jobs.court_monthly_workload, qs.COURT_MONTHLY_WORKLOAD),
         "case_number_tribunal_check": (jobs.case_number_tribunal_check, qs.CASE_NUMBER_TRIBUNAL_CHECK),
         "build_lifecycle_fact": (jobs.build_lifecycle_fact, gold_sql.BUILD_LIFECYCLE_FACT),
         "publish_marking_rules": (jobs.publish_marking_rules, gold_sql.PUBLISH_MARKING_RULES),
