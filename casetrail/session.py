@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Remove checkpoint files once nothing references the checkpointed data.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
