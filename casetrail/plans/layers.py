@@ -114,7 +114,9 @@ class Layers:
 
     @cached_property
     def classified_with_filing(self) -> DataFrame:
-        return self._keep(rule_ops.classify_events(self.events_with_filing, self._rules()))
+        """Classification is a narrow projection of the stored event log, so it
+        is recomputed rather than stored as a second copy of the largest table."""
+        return rule_ops.classify_events(self.events_with_filing, self._rules())
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -132,7 +134,7 @@ class Layers:
     # Dimensions ----------------------------------------------------------
     @cached_property
     def canonical_courts(self) -> DataFrame:
-        return self._keep(dims.canonical_courts(self.cases, self.model))
+        return dims.canonical_courts(self.cases, self.model)
 
     @cached_property
     def class_dimension(self) -> DataFrame:

@@ -144,3 +144,25 @@ def test_land_and_append_reports_skipped_pages(spark):
     assert report["pages"] == pages.count()
     assert report["loadable"] + report["unparseable"] + report["error_or_no_hits"] + report["empty"] == report["pages"]
     assert spark.read.parquet(target).count() == search_pages.land_pages(pages).count()
+
+
+def test_stream_resumes_after_stop_with_new_files(spark, rules):
+    import shutil
+
+    folder = data_folder("odd")
+    parts = _split_bronze(spark, folder, 6)
+    files = sorted(os.listdir(parts))
+    src = scratch()
+    for name in files[: len(files) // 2]:
+        shutil.copy(os.path.join(parts, name), os.path.join(src, name))
+    root = scratch()
+    state.run_case_state(spark, src, root, rules, files_per_batch=1)
+    for name in files[len(files) // 2 :]:
+        shutil.copy(os.path.join(parts, name), os.path.join(src, name))
+    sink = state.run_case_state(spark, src, root, rules, files_per_batch=1)
+    layers = Layers.from_folder(spark, folder)
+    assert rows_of(sink.cases.read(), silver.CASE_COLUMNS) == rows_of(layers.cases)
+    assert rows_of(sink.events.read(), silver.EVENT_COLUMNS) == rows_of(layers.events)
+    firsts = rows_of(sink.firsts.read(), ["numero_processo", *state.FIRST_MILESTONES])
+    expected = rows_of(state.first_milestones(layers.milestones), ["numero_processo", *state.FIRST_MILESTONES])
+    assert firsts == expected
