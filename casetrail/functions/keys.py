@@ -24,6 +24,10 @@ def with_link_key(df: DataFrame, number_col: str = "numero_processo") -> DataFra
     )
 
 
+# Inputs of at most this many rows are numbered in a single ordered window.
+SMALL_ROWS = 100_000
+
+
 def dense_keys(df: DataFrame, order_cols: list[str], key_name: str, key_type: str = "bigint") -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order_cols`` order.
 
@@ -37,8 +41,12 @@ def dense_keys(df: DataFrame, order_cols: list[str], key_name: str, key_type: st
     arbitrary but still dense keys).
     """
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
+    # Proven small (the count stops after SMALL_ROWS + 1 rows): one ordered
+    # window in one task is cheaper than sampling and checkpointing ranges.
+    if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        return df.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast(key_type))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(
         df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id())
     )
