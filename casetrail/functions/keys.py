@@ -18,12 +18,6 @@ def link_origin(case_number: Column) -> Column:
     return F.substring(case_number, 17, 4)
 
 
-def with_link_key(df: DataFrame, number_col: str = "numero_processo") -> DataFrame:
-    return df.withColumn("raiz", link_root(F.col(number_col))).withColumn(
-        "origem", link_origin(F.col(number_col))
-    )
-
-
 # Inputs of at most this many rows are numbered in a single ordered window.
 SMALL_ROWS = 100_000
 
@@ -31,9 +25,11 @@ SMALL_ROWS = 100_000
 def dense_keys(df: DataFrame, order_cols: list[str], key_name: str, key_type: str = "bigint") -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order_cols`` order.
 
-    A plain ``row_number() OVER (ORDER BY ...)`` moves every row into one task.
-    Instead the rows are range-partitioned on the order columns, ranked inside
-    each range, and shifted by the row counts of all earlier ranges. The ranged
+    A plain ``row_number() OVER (ORDER BY ...)`` moves every row into one task,
+    so it is used only for inputs proven to hold at most ``SMALL_ROWS`` rows
+    (dimensions of classes and courts). Larger inputs are range-partitioned
+    on the order columns, ranked inside each range, and shifted by the row
+    counts of all earlier ranges. The ranged
     rows are checkpointed first: range bounds come from a sample, and the
     ranks and the per-range counts must see the same ranges. The offset table
     has one row per partition, so it is small by construction. NULLs sort

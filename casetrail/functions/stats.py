@@ -33,10 +33,6 @@ def round1(col: Column) -> Column:
     return F.round(col.cast("double"), 1)
 
 
-def round_to(col: Column, digits: int) -> Column:
-    return F.round(col.cast("double"), digits)
-
-
 def share(part: Column, whole: Column, digits: int = 1) -> Column:
     """100 x part / whole rounded; NULL when whole is zero."""
     return F.round(F.try_divide(part.cast("double") * 100.0, whole.cast("double")), digits)
