@@ -41,7 +41,7 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, fmt
     spark.catalog.createTable(qualified, path=path, source=fmt)
 
 
-def load_contract(df: DataFrame, ddl: str, comments: dict[str, str] | None = None) -> DataFrame:
+def with_declared_schema(df: DataFrame, ddl: str, comments: dict[str, str] | None = None) -> DataFrame:
     """``df`` in a declared schema: columns reordered and cast to the declared
     types (``DataFrame.to`` fails on a missing column or an unsafe cast), with
     optional column comments carried as field metadata into the written files."""

@@ -1,7 +1,7 @@
 """Ready-to-run jobs: each takes a session and the folder holding the source
 tables and returns the job's result as a DataFrame.
 
-These are the entry points a scheduler or notebook calls. Jobs that persist
+These are the entry points a scheduler calls. Jobs that persist
 tables live in ``casetrail.plans.refresh``; the functions here return the
 same rows without writing, so they can be inspected or tested.
 """
@@ -298,14 +298,14 @@ def build_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_tribunal_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze plus every loadable backfill page, appended page by page."""
-    target = os.path.join(_fresh_root(spark, "bronze"), "bronze_datajud_raw")
+    target = os.path.join(_fresh_root(spark, "bronze"), "bronze_capturas")
     ingest.ingest_pages(spark, tables.read_bronze(spark, folder), tables.read_table(spark, folder, tables.SEARCH_PAGES), target)
     return ingest.read_bronze_table(spark, target)
 
 
 def upsert_cases_from_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the backfill's captures into a stored case table, in place."""
-    path = os.path.join(_fresh_root(spark, "cases"), "silver_datajud_processos")
+    path = os.path.join(_fresh_root(spark, "cases"), "silver_processos")
     tables.replace_table(_layers(spark, folder).cases_full, path)
     source = pages_src.land_pages(tables.read_table(spark, folder, tables.SEARCH_PAGES))
     merged, _report = silver.upsert_cases(spark.read.parquet(path), source, DEFAULT)

@@ -41,7 +41,7 @@ def _with_keys(df: DataFrame) -> DataFrame:
     return df.withColumn("raiz", link_root(n)).withColumn("origem", link_origin(n))
 
 
-# Q1 ----------------------------------------------------------------------
+# Time to grant ------------------------------------------------------------
 def time_to_grant(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     d = F.col(GRANT_DAYS)
     ok = f"{GRANT_DAYS} >= 0"
@@ -79,7 +79,7 @@ def grant_window_sensitivity(mart: DataFrame, model: CaseModel = DEFAULT) -> Dat
     )
 
 
-# Q2 ----------------------------------------------------------------------
+# Stay period --------------------------------------------------------------
 def stay_duration(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     stay = F.col("dias_stay_period")
     granted = cohort(mart, model).where(F.col("data_processamento_efetivo").isNotNull())
@@ -115,7 +115,7 @@ def stay_upper_bound(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     return agg.select("n", "mean_days", "median_days", "p90_days", share(F.col("_over"), F.col("n")).alias("pct_over_180"))
 
 
-# Q3 ----------------------------------------------------------------------
+# Bankruptcy ---------------------------------------------------------------
 def bankruptcy_coverage(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     decree = F.col("data_decretao_falencia").isNotNull()
     dur = F.col("dias_duracao_falencia")
@@ -146,7 +146,7 @@ def bankruptcy_by_regime(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFra
     )
 
 
-# Q4 ----------------------------------------------------------------------
+# Court comparison ---------------------------------------------------------
 def compare_courts(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     d = F.col(GRANT_DAYS)
     t = F.col(TOTAL_DAYS)
@@ -226,7 +226,7 @@ def duration_by_outcome(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFram
     )
 
 
-# Q5 ----------------------------------------------------------------------
+# Conversion ---------------------------------------------------------------
 def conversion_rate(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     granted = F.col("data_processamento_efetivo").isNotNull()
     converted = F.col("data_decretao_falencia").isNotNull()
@@ -252,7 +252,7 @@ def conversion_rate(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     )
 
 
-# Q6 ----------------------------------------------------------------------
+# Out-of-court reorganisations ---------------------------------------------
 def outcome_board(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     decree = F.col("data_decretao_falencia").isNotNull()
     closed = F.col("data_encerramento").isNotNull()
@@ -301,7 +301,7 @@ def stay_coherence(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     )
 
 
-# Q7 ----------------------------------------------------------------------
+# Claims and objections ----------------------------------------------------
 def _children_per_key(mart: DataFrame, classes: tuple[int, ...]) -> DataFrame:
     return (
         _with_keys(mart.where(F.col("classe_codigo").isin(*classes)))
@@ -358,7 +358,7 @@ def incident_contrast(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     )
 
 
-# Q8 ----------------------------------------------------------------------
+# Urgent relief ------------------------------------------------------------
 def relief_in_case(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     relief = F.col("data_primeira_tutela")
     lag = "datediff(data_primeira_tutela, data_ajuizamento)"
@@ -393,7 +393,7 @@ def relief_standalone(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     return total.crossJoin(linked).crossJoin(first)
 
 
-# Q9 ----------------------------------------------------------------------
+# Interlocutory appeals ----------------------------------------------------
 def appeal_windows(mart: DataFrame, model: CaseModel = DEFAULT, days: int = 90) -> DataFrame:
     keys = ["raiz", "origem"]
     rj = _with_keys(cohort(mart, model)).select(

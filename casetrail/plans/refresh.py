@@ -135,17 +135,17 @@ def refresh(
     # Bronze: the source captures plus the backfill pages, page by page.
     def build_bronze() -> None:
         ingest.ingest_pages(
-            spark, tables.read_bronze(spark, source_folder), tables.read_table(spark, source_folder, tables.SEARCH_PAGES), wh.path("bronze_datajud_raw")
+            spark, tables.read_bronze(spark, source_folder), tables.read_table(spark, source_folder, tables.SEARCH_PAGES), wh.path("bronze_capturas")
         )
-        cat.register_table(spark, database, "bronze_datajud_raw", wh.path("bronze_datajud_raw"))
+        cat.register_table(spark, database, "bronze_capturas", wh.path("bronze_capturas"))
 
-    stage("bronze_datajud_raw", build_bronze)
-    bronze = ingest.read_bronze_table(spark, wh.path("bronze_datajud_raw"))
+    stage("bronze_capturas", build_bronze)
+    bronze = ingest.read_bronze_table(spark, wh.path("bronze_capturas"))
     checks = stage("bronze_qa_validacao", lambda: wh.write("bronze_qa_validacao", quality.validate_bronze(bronze)))
     quality.enforce(checks, ["null_metadata", "invalid_json"] if strict_bronze else [], "bronze")
 
     layers = Layers(bronze, tables.read_rules(spark, source_folder), model)
-    cases_full = stage("silver_datajud_processos", lambda: wh.write("silver_datajud_processos", layers.cases_full))
+    cases_full = stage("silver_processos", lambda: wh.write("silver_processos", layers.cases_full))
     layers.__dict__["cases_full"] = cases_full
     events = stage("silver_fato_movimento", lambda: wh.write("silver_fato_movimento", layers.events))
     layers.__dict__["events"] = events
@@ -156,7 +156,7 @@ def refresh(
     rules = stage("silver_regras_marcacao", lambda: wh.write("silver_regras_marcacao", rule_ops.publish_rules(layers.rules)))
     layers.rules = rules
     classified = stage(
-        "silver_datajud_eventos_enriquecidos", lambda: wh.write("silver_datajud_eventos_enriquecidos", rule_ops.classify_events(events, rules))
+        "silver_eventos_classificados", lambda: wh.write("silver_eventos_classificados", rule_ops.classify_events(events, rules))
     )
     layers.__dict__["classified"] = classified
     layers.__dict__["classified_with_filing"] = classified.join(
@@ -202,7 +202,7 @@ def refresh(
         grain = mart_ops.grain_report(mart).first()
         if grain["rows"] != grain["distinct_cases"] or grain["negative_stays"] or grain["stay_above_bound"]:
             raise quality.QualityGateError(f"mart grain: {grain.asDict()}")
-        wh.write("gold_base_analitica", cat.load_contract(mart, mart_ops.MART_DDL))
+        wh.write("gold_base_analitica", cat.with_declared_schema(mart, mart_ops.MART_DDL))
 
     mart = stage("gold_base_analitica", build_mart)
 

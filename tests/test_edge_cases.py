@@ -40,8 +40,8 @@ def test_filing_formats_and_scope(spark):
         case_doc("B1", filed="20100230"),
         case_doc("B2", filed=""),
         case_doc("B3", filed=None),
-        case_doc("C1", filed="2005-06-08"),
-        case_doc("C2", filed="2005-06-09"),
+        case_doc("CUT_A", filed="2005-06-08"),
+        case_doc("CUT_B", filed="2005-06-09"),
     ]
     cases = by_number(layers(spark, docs).cases)
     for n in ("A1", "A2", "A3", "A4"):
@@ -50,21 +50,21 @@ def test_filing_formats_and_scope(spark):
         assert cases[n]["data_ajuizamento"] is None
         assert cases[n]["escopo_lei_atual"] is None
         assert cases[n]["regime_legal"] == "Lei 7.661/1945 (legado)"
-    assert cases["C1"]["escopo_lei_atual"] is False
-    assert cases["C2"]["escopo_lei_atual"] is True
-    assert cases["C2"]["regime_legal"] == "Lei 11.101/2005"
+    assert cases["CUT_A"]["escopo_lei_atual"] is False
+    assert cases["CUT_B"]["escopo_lei_atual"] is True
+    assert cases["CUT_B"]["regime_legal"] == "Lei 11.101/2005"
 
 
 def test_same_load_time_winner_is_stable(spark):
-    older = case_doc("D1", doc_id="X_1")
-    newer_id = case_doc("D1", doc_id="X_2", cls=108)
-    later = (case_doc("D2", doc_id="Y_1", cls=108), LOAD + dt.timedelta(days=1))
-    earlier = case_doc("D2", doc_id="Y_9")
+    older = case_doc("TIE_A", doc_id="X_1")
+    newer_id = case_doc("TIE_A", doc_id="X_2", cls=108)
+    later = (case_doc("TIE_B", doc_id="Y_1", cls=108), LOAD + dt.timedelta(days=1))
+    earlier = case_doc("TIE_B", doc_id="Y_9")
     bronze = bronze_of(spark, [older, newer_id, later, earlier])
     for parts in (1, 3, 7):
         cases = by_number(Layers(bronze.repartition(parts)).cases)
-        assert cases["D1"]["classe_codigo"] == 108  # larger id wins a tie on load time
-        assert cases["D2"]["classe_codigo"] == 108  # later load wins over a larger id
+        assert cases["TIE_A"]["classe_codigo"] == 108  # larger id wins a tie on load time
+        assert cases["TIE_B"]["classe_codigo"] == 108  # later load wins over a larger id
 
 
 def test_invalid_payloads_and_quoted_codes(spark):
@@ -145,7 +145,7 @@ def test_grant_cascade_prefers_textual_rule(spark, rules):
         event(12444, "Deferimento de pedido", day(F0, 30)),
         event(11010, "Despacho de expediente", day(F0, 20)),
     ]
-    row = _mart_of(spark, rules, [case_doc("Q1", events=evs)])["Q1"]
+    row = _mart_of(spark, rules, [case_doc("CASCADE", events=evs)])["CASCADE"]
     assert row["dias_distribuicao_processamento"] == 90 and row["fonte_deferimento"] == "r9_despacho_textual"
 
 
