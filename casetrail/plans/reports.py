@@ -554,7 +554,7 @@ def case_number_tribunal_check(cases: DataFrame, catalog: DataFrame) -> DataFram
     )
     return checked.where(
         F.col("expected_code").isNull()
-        | F.coalesce(F.col("number_code").cast("int") != F.col("expected_code"), F.lit(True))
+        | F.coalesce(F.col("number_code").try_cast("int") != F.col("expected_code"), F.lit(True))
     ).select("numero_processo", "tribunal_origem", "classe_codigo", "number_code", F.col("expected_code").cast("int").alias("expected_code"))
 
 
