@@ -148,7 +148,9 @@ def regime_columns(filing: Column, model: CaseModel = DEFAULT) -> list[Column]:
 
 
 def cases_from_captures(winners: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
-    """Type the winning documents into case rows, keeping both arrays."""
+    """Type the winning documents into case rows, keeping both arrays and the
+    winning capture itself (payload and load time), which later merges
+    compare new captures against."""
     doc = F.from_json("raw_payload", PAYLOAD)
     parsed = winners.select(
         "numero_processo", "tribunal_origem", "ingestion_timestamp", "raw_payload", doc.alias("d")

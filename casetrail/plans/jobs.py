@@ -1,9 +1,12 @@
 """Ready-to-run jobs: each takes a session and the folder holding the source
 tables and returns the job's result as a DataFrame.
 
-These are the entry points a scheduler calls. Jobs that persist
-tables live in ``casetrail.plans.refresh``; the functions here return the
-same rows without writing, so they can be inspected or tested.
+These are the entry points a scheduler calls. Jobs over the same folder in
+one session share materialised layers (``Layers.shared``), so the raw
+documents are parsed and deduplicated once. Jobs whose work is writing
+(refresh, catalog, ingestion, upsert, streams) write under a folder inside
+the session's shared checkpoint folder and return what they wrote; their
+library functions take an explicit destination for production use.
 """
 
 from __future__ import annotations
