@@ -20,6 +20,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for large clusters: partitions sized for ~256 MB after
+# adaptive coalescing, skewed partitions split early, wide scans split into
+# 256 MB input splits, and the streaming state (one winning capture per case)
+# kept in RocksDB instead of the executor heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "casetrail", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app)
