@@ -86,6 +86,30 @@ class Layers:
     def spark(self) -> SparkSession:
         return self.bronze.sparkSession
 
+    VIEWS = {
+        "silver_processos": "cases",
+        "silver_fato_movimento": "events",
+        "silver_eventos_classificados": "classified",
+        "silver_marcos_processo": "milestones",
+        "fato_tramitacao": "lifecycle",
+        "fato_incidentes": "incidents",
+        "gold_base_analitica": "mart",
+    }
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Publish the layers as temporary views for Spark SQL.
+
+        Views are lazy: a stage is computed only when a query reads it.
+        Returns the view names.
+        """
+        names = []
+        for view, attr in self.VIEWS.items():
+            if attr in ("classified", "milestones") and self.rules is None:
+                continue
+            getattr(self, attr).createOrReplaceTempView(prefix + view)
+            names.append(prefix + view)
+        return names
+
     def _keep(self, df: DataFrame) -> DataFrame:
         return cut_lineage(df) if self.materialize else df
 

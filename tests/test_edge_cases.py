@@ -237,3 +237,17 @@ def test_collection_scope(spark):
     ]
     kept = {r["numero_processo"] for r in dims.collection_scope(layers(spark, docs).cases_full).collect()}
     assert kept == {"CS1"}
+
+
+def test_sql_views_answer_like_dataframes(spark):
+    from conftest import data_folder
+
+    lay = Layers.from_folder(spark, data_folder("sf0.01"))
+    names = lay.register_views("t_")
+    assert "t_gold_base_analitica" in names
+    by_sql = spark.sql(
+        """SELECT count(*) AS cohort_cases, count(dias_distribuicao_processamento) AS with_grant
+           FROM t_gold_base_analitica WHERE classe_codigo = 129 AND escopo_lei_atual"""
+    ).first()
+    by_df = one(q.time_to_grant(lay.mart))
+    assert (by_sql["cohort_cases"], by_sql["with_grant"]) == (by_df["cohort_cases"], by_df["with_grant"])
