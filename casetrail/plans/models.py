@@ -145,3 +145,46 @@ def suggest_categories(classified: DataFrame, min_confidence: float = 0.9) -> Da
         F.round("confidence", 4).alias("confidence"),
         (F.col("confidence") >= min_confidence).alias("confident"),
     )
+
+
+def _held_out(col: str, share: float) -> F.Column:
+    """Deterministic split: a row is held out when the hash of ``col`` falls in
+    the first ``share`` of the hash range."""
+    return (F.abs(F.xxhash64(col)) % 1000) < int(share * 1000)
+
+
+def evaluate_conversion_risk(mart: DataFrame, cases: DataFrame, model: CaseModel = DEFAULT, share: float = 0.3) -> DataFrame:
+    """Held-out quality of the conversion-risk model: fit on part of the cases
+    with a known outcome, score the rest, report the area under the ROC curve
+    (NULL when the held-out part lacks either outcome)."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    known = risk_features(mart, cases, model).where(~F.col("is_open"))
+    test_rows = _held_out("numero_processo", share)
+    train, test = known.where(~test_rows), known.where(test_rows)
+    counts = known.groupBy(test_rows.alias("held_out")).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).collect()
+    stats = {r["held_out"]: (int(r["n"]), float(r["pos"] or 0.0)) for r in counts}
+    n_train, pos_train = stats.get(False, (0, 0.0))
+    n_test, pos_test = stats.get(True, (0, 0.0))
+    auc = None
+    if 0 < pos_train < n_train and 0 < pos_test < n_test:
+        scored = risk_pipeline().fit(train).transform(test)
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    return known.sparkSession.createDataFrame(
+        [(n_train, n_test, int(pos_test), auc)], "n_train bigint, n_test bigint, positives_test bigint, auc double"
+    )
+
+
+def evaluate_categories(classified: DataFrame, share: float = 0.2) -> DataFrame:
+    """Held-out accuracy of the event-category model over rule-matched texts,
+    weighted by occurrences."""
+    texts = event_texts(classified).where(F.col("categoria_evento").isNotNull())
+    test_rows = _held_out("text", share)
+    fitted, labels = fit_categories(texts.where(~test_rows))
+    scored = predict_categories(fitted, labels, texts.where(test_rows))
+    right = F.col("suggested_category") == F.col("categoria_evento")
+    return scored.agg(
+        F.count(F.lit(1)).cast("bigint").alias("texts"),
+        F.round(F.avg(right.cast("double")), 4).alias("accuracy"),
+        F.round(F.sum(F.when(right, F.col("occurrences")).otherwise(0)) / F.sum("occurrences"), 4).alias("weighted_accuracy"),
+    )

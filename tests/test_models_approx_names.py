@@ -152,3 +152,13 @@ def test_plans_have_no_python_udf_or_cartesian(spark):
         plan = plan_text(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan
+
+
+def test_model_evaluations_report_held_out_quality(spark, rules):
+    layers = Layers(Layers.from_folder(spark, data_folder("sf0.1")).bronze, rules)
+    risk = models.evaluate_conversion_risk(layers.mart, layers.cases).first()
+    known = models.risk_features(layers.mart, layers.cases).where(~F.col("is_open")).count()
+    assert risk["n_train"] + risk["n_test"] == known
+    assert risk["auc"] is None or 0.0 <= risk["auc"] <= 1.0
+    cats = models.evaluate_categories(layers.classified).first()
+    assert cats["texts"] > 0 and cats["accuracy"] >= 0.8
