@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casetrail.config import DEFAULT, CaseModel
 from casetrail.functions.stats import count_where, pct_disc, share
-from casetrail.operators.silver import is_json_object
+from casetrail.operators.silver import capture_keys, is_json_object
 
 BRONZE_SCHEMA = [("raw_payload", "string"), ("tribunal_origem", "string"), ("ingestion_timestamp", "timestamp")]
 
@@ -111,8 +111,6 @@ def silver_metrics(
 
     Each input is reduced to one row of counts; the union holds eight rows.
     """
-    from casetrail.operators.silver import capture_keys
-
     spark = bronze.sparkSession
     parts = [
         capture_keys(bronze).agg(

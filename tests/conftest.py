@@ -3,14 +3,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(__file__))
-
-from casetrail.session import build_session  # noqa: E402
+from casetrail.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
