@@ -70,6 +70,7 @@ def test_same_load_time_winner_is_stable(spark):
 def test_invalid_payloads_and_quoted_codes(spark):
     good = case_doc("E1")
     good["classe"]["codigo"] = "129"  # a quoted number is not an integer
+    # Made up for the test: a truncated document, an array instead of an object, and a NULL payload.
     docs = ['{"numeroProcesso": "E2", "classe": {"codigo": 1', '[{"numeroProcesso": "E3"}]', None, good]
     lay = layers(spark, docs)
     cases = by_number(lay.cases)
