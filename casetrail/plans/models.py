@@ -106,10 +106,10 @@ def category_pipeline() -> Pipeline:
     suggested with confidence."""
     indexer = StringIndexer(inputCol="categoria_evento", outputCol="label", stringOrderType="alphabetAsc")
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, minTokenLength=2)
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 15)
     idf = IDF(inputCol="tf", outputCol="features")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="occurrences", family="multinomial", regParam=0.01, maxIter=100
+        featuresCol="features", labelCol="label", weightCol="occurrences", family="multinomial", regParam=0.01, maxIter=40
     )
     return Pipeline(stages=[indexer, tokens, tf, idf, lr])
 
