@@ -106,3 +106,15 @@ def test_keys_survive_repartitioning(spark, monkeypatch):
     b = {r["k"]: r["sk"] for r in dense_keys(df.repartition(9), ["k"], "sk").collect()}
     assert a == b == small
     assert sorted(a.values()) == list(range(1, len(a) + 1))
+
+
+def test_event_multiplicities_sum_to_exploded_rows(spark):
+    from conftest import data_folder
+
+    from casetrail.operators import silver
+    from casetrail.plans.layers import Layers
+
+    for name in ("odd", "sf0.01"):
+        layers = Layers.from_folder(spark, data_folder(name))
+        exploded = silver.exploded_events(layers.cases_full).count()
+        assert layers.events.agg(F.sum("qtd_ocorrencias")).first()[0] == exploded
