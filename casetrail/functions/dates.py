@@ -50,10 +50,6 @@ def day_date(raw: Column, precision: Column) -> Column:
     )
 
 
-def days_between(end: Column, start: Column) -> Column:
-    return F.datediff(end, start)
-
-
 def date_key(day: Column) -> Column:
     """``yyyymmdd`` integer key of a day."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")

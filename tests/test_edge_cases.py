@@ -252,3 +252,14 @@ def test_sql_views_answer_like_dataframes(spark):
     ).first()
     by_df = one(q.time_to_grant(lay.mart))
     assert (by_sql["cohort_cases"], by_sql["with_grant"]) == (by_df["cohort_cases"], by_df["with_grant"])
+
+
+def test_ingestion_total_matches_summary(spark):
+    from conftest import data_folder
+
+    bronze = Layers.from_folder(spark, data_folder("odd")).bronze
+    total = one(quality.ingestion_total(bronze))
+    per_tribunal = quality.ingestion_summary(bronze).collect()
+    assert total["total_rows"] == sum(r["total_rows"] for r in per_tribunal) == bronze.count()
+    assert total["tribunals"] == len(per_tribunal)
+    assert total["first_load"] == min(r["first_load"] for r in per_tribunal)
