@@ -1,0 +1 @@
+"""Column expressions and small building blocks: dates, statistics, keys, pair counting."""

@@ -1,0 +1 @@
+"""Reading source tables, landing saved search pages and appending them to bronze."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep case state current from the capture stream."""
