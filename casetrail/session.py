@@ -33,9 +33,13 @@ CLUSTER_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "casetrail", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", app: str = "casetrail", **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``)."""
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
