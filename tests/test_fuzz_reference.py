@@ -17,6 +17,8 @@ from hypothesis import strategies as st
 from reference import compare
 
 from casetrail.operators import gold_sql, silver_sql
+from casetrail.plans import questions as q
+from casetrail.plans import questions_sql as qs
 from casetrail.plans.layers import Layers
 
 FILINGS = ["2010-03-04", "2010-03-04T10:00:00Z", "20100304", "20100304101010", "20100304256000", "20100230", "", None,
@@ -95,3 +97,13 @@ def test_generated_documents_match_reference(spark, rules, rows):
     for name, df in (("cases", layers.cases), ("events", layers.events), ("mart", layers.mart)):
         problems = compare(df, con, QUERIES[name])
         assert not problems, name + "\n" + "\n".join(problems)
+    mart = layers.mart
+    for name, df, sql in (
+        ("time_to_grant", q.time_to_grant(mart), qs.TIME_TO_GRANT),
+        ("court_rank_effect", q.court_rank_effect(mart), qs.COURT_RANK_EFFECT),
+        ("relief_standalone", q.relief_standalone(mart), qs.RELIEF_STANDALONE),
+        ("appeal_windows", q.appeal_windows(mart), qs.APPEAL_WINDOWS),
+        ("incident_incidence", q.incident_incidence(mart), qs.INCIDENT_INCIDENCE),
+    ):
+        problems = compare(df, con, sql)
+        assert not problems, name + "\n" + "\n".join(problems)
