@@ -179,6 +179,10 @@ def hourly_counts_stream(captures: DataFrame) -> DataFrame:
 
 
 class CountSink:
+    """``foreachBatch`` target keeping one row per (hour, tribunal): each
+    micro-batch carries the new totals of the windows it touched, which
+    replace the stored rows of those windows."""
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
         self.table = BucketedTable(spark, path, "_key", buckets)
 
@@ -196,6 +200,8 @@ class CountSink:
 def run_hourly_counts(
     spark: SparkSession, bronze_folder: str, root: str, files_per_batch: int | None = None, file_glob: str | None = None
 ) -> DataFrame:
+    """Consume every capture available in ``bronze_folder`` and return the
+    hourly counts; progress and counters are checkpointed under ``root``."""
     sink = CountSink(spark, os.path.join(root, "hourly_counts"))
     query = (
         hourly_counts_stream(read_capture_stream(spark, bronze_folder, file_glob, files_per_batch))
