@@ -29,10 +29,12 @@ def cohort(mart: DataFrame, model: CaseModel = DEFAULT, cls: int | None = None)
 
 
 def regime_label(model: CaseModel = DEFAULT) -> Column:
+    """Governing-law label of a mart row: current law when in scope, legacy otherwise (NULL scope included)."""
     return F.when(F.col("escopo_lei_atual"), F.lit(model.current_law_label)).otherwise(F.lit(model.legacy_law_label))
 
 
 def n_rows() -> Column:
+    """Row count as a bigint."""
     return F.count(F.lit(1)).cast("bigint")
 
 
@@ -43,6 +45,7 @@ def _with_keys(df: DataFrame) -> DataFrame:
 
 # Time to grant ------------------------------------------------------------
 def time_to_grant(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Days from filing to the reorganisation grant: coverage, negatives excluded, and summary statistics."""
     d = F.col(GRANT_DAYS)
     ok = f"{GRANT_DAYS} >= 0"
     return cohort(mart, model).agg(
@@ -58,6 +61,7 @@ def time_to_grant(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 
 
 def grant_window_sensitivity(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Weight of the proxy window's edge days in time to grant, and the statistics without them."""
     lo, hi = model.proxy_window_days
     d = F.col(GRANT_DAYS)
     inner = f"{GRANT_DAYS} NOT IN ({lo}, {hi})"
@@ -81,6 +85,7 @@ def grant_window_sensitivity(mart: DataFrame, model: CaseModel = DEFAULT) -> Dat
 
 # Stay period --------------------------------------------------------------
 def stay_duration(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Stay length from grant to the earlier of confirmation and bankruptcy, and the share over the limit."""
     stay = F.col("dias_stay_period")
     granted = cohort(mart, model).where(F.col("data_processamento_efetivo").isNotNull())
     measurable = "dias_stay_period >= 0"
@@ -103,6 +108,7 @@ def stay_duration(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 
 
 def stay_upper_bound(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Upper bound of the stay, from grant to case end."""
     b = F.col("dias_stay_limite_superior")
     base = cohort(mart, model).where(b.isNotNull())
     agg = base.agg(
@@ -117,6 +123,7 @@ def stay_upper_bound(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 
 # Bankruptcy ---------------------------------------------------------------
 def bankruptcy_coverage(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Bankruptcy cases of both regimes with a decree and with a measurable bankruptcy duration."""
     decree = F.col("data_decretao_falencia").isNotNull()
     dur = F.col("dias_duracao_falencia")
     return mart.where(F.col("classe_codigo") == model.bankruptcy_class).agg(
@@ -127,6 +134,7 @@ def bankruptcy_coverage(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFram
 
 
 def bankruptcy_by_regime(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Bankruptcy duration from decree to closure or extinction, per governing law."""
     dur = F.col("dias_duracao_falencia")
     base = mart.where(
         (F.col("classe_codigo") == model.bankruptcy_class)
@@ -148,6 +156,7 @@ def bankruptcy_by_regime(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFra
 
 # Court comparison ---------------------------------------------------------
 def compare_courts(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Specialised versus generic courts: grant coverage, time to grant and total duration."""
     d = F.col(GRANT_DAYS)
     t = F.col(TOTAL_DAYS)
     ok = f"{GRANT_DAYS} >= 0"
@@ -212,6 +221,7 @@ def court_rank_effect(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 
 
 def duration_by_outcome(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Total duration and stay length per outcome."""
     t = F.col(TOTAL_DAYS)
     return (
         cohort(mart, model)
@@ -228,6 +238,7 @@ def duration_by_outcome(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFram
 
 # Conversion ---------------------------------------------------------------
 def conversion_rate(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Conversion of reorganisations into bankruptcy: gross and conditional rates and time to decree."""
     granted = F.col("data_processamento_efetivo").isNotNull()
     converted = F.col("data_decretao_falencia").isNotNull()
     conv_days = only_when("data_decretao_falencia IS NOT NULL", "dias_ate_convolucao")
@@ -254,6 +265,7 @@ def conversion_rate(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 
 # Out-of-court reorganisations ---------------------------------------------
 def outcome_board(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Outcomes of current-law out-of-court reorganisations and the age of the open ones."""
     decree = F.col("data_decretao_falencia").isNotNull()
     closed = F.col("data_encerramento").isNotNull()
     is_open = ~decree & ~closed
@@ -281,6 +293,7 @@ def outcome_board(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 
 
 def outcome_objections(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Per outcome of out-of-court reorganisations: count, median duration and claim objections."""
     return (
         cohort(mart, model, model.out_of_court_class)
         .groupBy("cenario_desfecho")
@@ -295,6 +308,7 @@ def outcome_objections(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame
 
 
 def stay_coherence(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Out-of-court reorganisations with a stay end, which should not exist."""
     return cohort(mart, model, model.out_of_court_class).agg(
         n_rows().alias("total"),
         count_where(F.col("data_fim_stay").isNotNull()).alias("with_stay_end"),
@@ -311,6 +325,7 @@ def _children_per_key(mart: DataFrame, classes: tuple[int, ...]) -> DataFrame:
 
 
 def incident_incidence(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Claims and objections per reorganisation, through the mart counters and counted directly."""
     classes = (model.claim_class, model.objection_class, model.legacy_claim_class)
     direct = _children_per_key(mart, classes)
     rj = _with_keys(cohort(mart, model)).join(direct, ["raiz", "origem"], "left").withColumn(
@@ -340,6 +355,7 @@ def incident_incidence(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame
 
 
 def incident_contrast(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Time to grant and total duration of reorganisations with versus without linked claims."""
     classes = (model.claim_class, model.objection_class, model.legacy_claim_class)
     keys = _children_per_key(mart, classes).select("raiz", "origem", F.lit(True).alias("_has"))
     rj = _with_keys(cohort(mart, model)).join(keys, ["raiz", "origem"], "left")
@@ -360,6 +376,7 @@ def incident_contrast(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 
 # Urgent relief ------------------------------------------------------------
 def relief_in_case(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Urgent relief inside reorganisation cases: incidence, timing and relief without a dated grant."""
     relief = F.col("data_primeira_tutela")
     lag = "datediff(data_primeira_tutela, data_ajuizamento)"
     agg = cohort(mart, model).agg(
@@ -380,6 +397,7 @@ def relief_in_case(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 
 
 def relief_standalone(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Stand-alone relief cases linked to reorganisations, and how many were filed first."""
     keys = ["raiz", "origem"]
     relief = _with_keys(mart.where(F.col("classe_codigo").isin(*model.relief_classes))).select(
         *keys, F.col("data_ajuizamento").alias("relief_date")
@@ -395,6 +413,7 @@ def relief_standalone(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 
 # Interlocutory appeals ----------------------------------------------------
 def appeal_windows(mart: DataFrame, model: CaseModel = DEFAULT, days: int = 90) -> DataFrame:
+    """Appeals linked to reorganisations, in a window around the grant or after filing when ungranted."""
     keys = ["raiz", "origem"]
     rj = _with_keys(cohort(mart, model)).select(
         *keys,
@@ -422,6 +441,7 @@ def appeal_windows(mart: DataFrame, model: CaseModel = DEFAULT, days: int = 90)
 
 
 def link_diagnostics(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Appeals matching a reorganisation on root alone or origin alone, and distinct origins per side."""
     appeals = _with_keys(mart.where(F.col("classe_codigo") == model.appeal_class))
     rj = _with_keys(cohort(mart, model))
     roots = rj.select(F.col("raiz").alias("_r")).distinct()

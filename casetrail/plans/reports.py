@@ -53,6 +53,7 @@ def filing_trend_monthly(mart: DataFrame, calendar: DataFrame, model: CaseModel
 
 
 def grant_source_breakdown(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Which rule dated the grant, with counts, negatives and timing per source."""
     granted = cohort(mart, model).where(F.col("fonte_deferimento").isNotNull())
     per_source = granted.groupBy("fonte_deferimento").agg(
         n_rows().alias("n"),
@@ -69,6 +70,7 @@ def grant_source_breakdown(mart: DataFrame, model: CaseModel = DEFAULT) -> DataF
 
 
 def milestone_order_anomalies(fact: DataFrame) -> DataFrame:
+    """Cases whose lifecycle dates are out of legal order, one row per case with any flag."""
     f = F.col("data_inicio_processo")
     grant = F.col("data_deferimento_rj")
 
@@ -94,6 +96,7 @@ def milestone_order_anomalies(fact: DataFrame) -> DataFrame:
 
 
 def event_code_profile(events: DataFrame) -> DataFrame:
+    """Per event code: occurrences, cases, dated share, name variants and date range."""
     coded = events.where(F.col("movimento_codigo").isNotNull())
     agg = coded.groupBy("movimento_codigo").agg(
         F.sum("qtd_ocorrencias").cast("bigint").alias("occurrences"),
@@ -251,6 +254,7 @@ def subject_cooccurrence(bridge: DataFrame) -> DataFrame:
 
 
 def court_name_variants(cases: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Every spelling of each court with its case count and whether it is the canonical one."""
     spellings = dims.spelling_counts(cases)
     canon = dims.canonical_courts(cases, model).select(
         F.col("orgao_julgador_codigo").alias("_code"), F.col("tribunal_sigla").alias("_trib"), F.col("orgao_julgador_nome").alias("_canon")
@@ -270,6 +274,7 @@ def court_name_variants(cases: DataFrame, model: CaseModel = DEFAULT) -> DataFra
 
 
 def regime_comparison(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Cases, endings, decrees and median total duration per insolvency class and governing law."""
     return (
         _insolvency(mart, model)
         .withColumn("regime", regime_label(model))
@@ -310,6 +315,7 @@ def grant_survival_curve(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFra
 
 
 def case_family_rollup(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Linked child cases of every reorganisation, bankruptcy and out-of-court case, by kind."""
     cls = F.col("classe_codigo")
     children = (
         _keys(mart.where(cls.isin(*model.child_classes)))
@@ -331,6 +337,7 @@ def case_family_rollup(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame
 
 
 def appeal_rate_by_tribunal(mart: DataFrame, cases: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Per tribunal, current-law reorganisations drawing interlocutory appeals."""
     appeals = _keys(mart.where(F.col("classe_codigo") == model.appeal_class)).groupBy("raiz", "origem").agg(
         n_rows().alias("_appeals")
     )
@@ -346,6 +353,7 @@ def appeal_rate_by_tribunal(mart: DataFrame, cases: DataFrame, model: CaseModel
 
 
 def open_case_aging(mart: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Age buckets of open insolvency cases at the as-of date, per class."""
     age = F.datediff(F.lit(model.as_of), F.col("data_ajuizamento"))
     bucket = F.when(age < 365, "<1y").when(age <= 729, "1-2y").when(age <= 1825, "2-5y").otherwise("5y+")
     open_cases = _insolvency(mart, model).where(
@@ -381,6 +389,7 @@ def event_gap_stats(events: DataFrame) -> DataFrame:
 
 
 def dormant_cases(mart: DataFrame, events: DataFrame, model: CaseModel = DEFAULT, threshold_days: int = 730) -> DataFrame:
+    """Open insolvency cases without dated docket activity for longer than the threshold."""
     last = events.where(F.col("precisao_suficiente")).groupBy("numero_processo").agg(
         F.max("data_movimento").alias("last_event_date")
     )
@@ -406,6 +415,7 @@ def date_precision_profile(cases_full: DataFrame) -> DataFrame:
 
 
 def tribunal_freshness(bronze: DataFrame, cases: DataFrame, events: DataFrame) -> DataFrame:
+    """Per tribunal: cases, last load, newest filing and newest dated event."""
     loads = bronze.groupBy("tribunal_origem").agg(F.max("ingestion_timestamp").alias("last_load"))
     filings = cases.groupBy("tribunal_origem").agg(n_rows().alias("cases"), F.max("data_ajuizamento").alias("latest_filing"))
     dated = events.where(F.col("precisao_suficiente")).groupBy("tribunal_origem").agg(
@@ -420,6 +430,7 @@ def tribunal_freshness(bronze: DataFrame, cases: DataFrame, events: DataFrame) -
 
 
 def stay_exceedance_by_tribunal(mart: DataFrame, cases: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Per tribunal share of measurable stays above the limit."""
     stay = F.col("dias_stay_period")
     measurable = _with_tribunal(cohort(mart, model), cases).where(stay >= 0)
     agg = measurable.groupBy("tribunal_sigla").agg(
@@ -465,6 +476,7 @@ def duplicate_capture_report(bronze: DataFrame) -> DataFrame:
 
 
 def tribunal_scorecard(mart: DataFrame, cases: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Per tribunal scorecard of current-law reorganisations."""
     rj = _with_tribunal(cohort(mart, model), cases)
     agg = rj.groupBy("tribunal_sigla").agg(
         n_rows().alias("cases"),
