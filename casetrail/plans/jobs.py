@@ -42,75 +42,93 @@ def _layers(spark: SparkSession, folder: str) -> Layers:
 
 # Silver ----------------------------------------------------------------
 def build_silver_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per case from the latest valid capture."""
     return _layers(spark, folder).cases
 
 
 def build_silver_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed event log, one row per distinct event content with its multiplicity."""
     return _layers(spark, folder).events
 
 
 def build_court_caseload(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases per exact court code, spelling, tribunal and municipality."""
     return dims.court_caseload(_layers(spark, folder).cases)
 
 
 def build_subject_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cases per subject code and name."""
     return dims.subject_catalog(_layers(spark, folder).cases_full)
 
 
 def build_subject_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct case-to-subject pairs."""
     return dims.subject_bridge(_layers(spark, folder).cases_full)
 
 
 def build_case_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Slim per-case profile: tribunal, instance, system and format."""
     return dims.case_profile(_layers(spark, folder).cases)
 
 
 def collection_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases filed since the floor date with an insolvency subject."""
     return dims.collection_scope(_layers(spark, folder).cases_full)
 
 
 def publish_marking_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated rule table with its explicit priority."""
     return rule_ops.publish_rules(tables.read_rules(spark, folder))
 
 
 def classify_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with the category and rule id of its first matching rule."""
     return _layers(spark, folder).classified
 
 
 def extract_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """Classified events with a day-precise date."""
     return _layers(spark, folder).milestones
 
 
 def milestone_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Milestones per category and rule."""
     return rule_ops.rule_coverage(_layers(spark, folder).milestones)
 
 
 # Gold ------------------------------------------------------------------
 def build_class_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Class code and name pairs with dense keys."""
     return _layers(spark, folder).class_dimension
 
 
 def build_court_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical courts per code and tribunal with dense keys."""
     return _layers(spark, folder).court_dimension
 
 
 def build_case_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases with dense keys and class, court and filing-day keys."""
     return _layers(spark, folder).case_dimension
 
 
 def build_lifecycle_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """One lifecycle row per case with its dimension keys."""
     return _layers(spark, folder).lifecycle_fact.select(*life.FACT_COLUMNS)
 
 
 def build_incident_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs of claim and claim objections with their link key."""
     return _layers(spark, folder).incidents
 
 
 def build_analytic_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytic mart: one row per case."""
     return _layers(spark, folder).mart
 
 
 def temporal_gate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The lifecycle fact's blocking checks as a report."""
     return life.temporal_gate(_layers(spark, folder).lifecycle)
 
 
@@ -147,6 +165,7 @@ link_diagnostics = _on_mart(q.link_diagnostics)
 
 # Reports -----------------------------------------------------------------
 def filing_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly filings per insolvency class with later grants and decrees."""
     layers = _layers(spark, folder)
     return reports.filing_trend_monthly(layers.mart, dims.calendar(spark, DEFAULT.calendar_start, DEFAULT.calendar_end))
 
@@ -159,71 +178,87 @@ open_case_aging = _on_mart(reports.open_case_aging)
 
 
 def milestone_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases whose lifecycle dates are out of legal order."""
     return reports.milestone_order_anomalies(_layers(spark, folder).lifecycle)
 
 
 def event_code_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every event code in the event log."""
     return reports.event_code_profile(_layers(spark, folder).events)
 
 
 def event_code_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Names seen for the configured event codes."""
     return reports.event_code_labels(_layers(spark, folder).events, DEFAULT.label_codes)
 
 
 def recapture_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed between each case's winning capture and the previous one."""
     return reports.recapture_changes(tables.read_bronze(spark, folder))
 
 
 def case_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each case's milestones as one sorted array."""
     return reports.case_timeline(_layers(spark, folder).milestones)
 
 
 def subject_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases per pair of subjects found together."""
     return reports.subject_cooccurrence(dims.subject_bridge(_layers(spark, folder).cases_full))
 
 
 def court_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every court spelling with its cases and canonical flag."""
     return reports.court_name_variants(_layers(spark, folder).cases)
 
 
 def appeal_rate_by_tribunal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tribunal, reorganisations drawing appeals."""
     layers = _layers(spark, folder)
     return reports.appeal_rate_by_tribunal(layers.mart, layers.cases)
 
 
 def event_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per case activity span and longest silence between dated events."""
     return reports.event_gap_stats(_layers(spark, folder).events)
 
 
 def dormant_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Open insolvency cases idle for longer than the threshold."""
     layers = _layers(spark, folder)
     return reports.dormant_cases(layers.mart, layers.events)
 
 
 def date_precision_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tribunal mix of event date precisions."""
     return reports.date_precision_profile(_layers(spark, folder).cases_full)
 
 
 def tribunal_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tribunal last load, newest filing and newest dated event."""
     layers = _layers(spark, folder)
     return reports.tribunal_freshness(layers.bronze, layers.cases, layers.events)
 
 
 def stay_exceedance_by_tribunal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tribunal share of stays above the limit."""
     layers = _layers(spark, folder)
     return reports.stay_exceedance_by_tribunal(layers.mart, layers.cases)
 
 
 def duplicate_capture_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tribunal capture repeats, invalid documents and re-captured cases."""
     return reports.duplicate_capture_report(tables.read_bronze(spark, folder))
 
 
 def tribunal_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tribunal scorecard of current-law reorganisations."""
     layers = _layers(spark, folder)
     return reports.tribunal_scorecard(layers.mart, layers.cases)
 
 
 def court_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per canonical court scorecard of reorganisations and bankruptcies."""
     layers = _layers(spark, folder)
     return reports.court_scorecard(layers.mart, layers.cases, layers.court_dimension)
 
@@ -235,10 +270,12 @@ def validate_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_ingestion_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and first and last load per tribunal, largest first."""
     return quality.ingestion_summary(tables.read_bronze(spark, folder))
 
 
 def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts of the silver layer."""
     layers = _layers(spark, folder)
     return quality.silver_metrics(layers.bronze, layers.cases, layers.events, layers.classified, layers.milestones)
 
@@ -328,16 +365,19 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFra
 
 
 def stream_latest_case_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The case table kept current from the capture stream."""
     sink = _stream_root(spark, folder, with_rules=False)
     return sink.cases.read().select(*silver.CASE_COLUMNS)
 
 
 def stream_event_collapse(spark: SparkSession, folder: str) -> DataFrame:
+    """The event log kept current from the capture stream."""
     sink = _stream_root(spark, folder, with_rules=False)
     return sink.events.read().select(*silver.EVENT_COLUMNS)
 
 
 def stream_first_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """First milestone dates per case kept current from the capture stream."""
     sink = _stream_root(spark, folder, with_rules=True)
     schema = "numero_processo string, " + ", ".join(f"{c} date" for c in state.FIRST_MILESTONES)
     firsts = sink.firsts.read()
@@ -345,6 +385,7 @@ def stream_first_milestones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly ingestion counts per tribunal from the capture stream."""
     return state.run_hourly_counts(spark, folder, _fresh_root(spark, "stream"), file_glob=f"{tables.BRONZE}.parquet")
 
 
@@ -353,42 +394,51 @@ approx_duration_percentiles = _on_mart(approx.approx_duration_percentiles)
 
 
 def approx_distinct_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct case numbers per tribunal (HyperLogLog++)."""
     return approx.approx_distinct_cases(tables.read_bronze(spark, folder))
 
 
 def approx_top_event_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent event codes by occurrences."""
     return approx.approx_top_event_codes(_layers(spark, folder).events, k=20)
 
 
 # Name clusters and learned models -------------------------------------------
 def court_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Court spellings grouped into clusters of the same name."""
     return names.name_clusters(_layers(spark, folder).cases)
 
 
 def conversion_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion risk of every granted reorganisation."""
     layers = _layers(spark, folder)
     return models.conversion_risk(layers.mart, layers.cases)
 
 
 def event_category_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested categories for unmatched event texts."""
     return models.suggest_categories(_layers(spark, folder).classified)
 
 
 # Collection coverage ---------------------------------------------------------
 def tribunal_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Collection coverage per catalog and bronze tribunal."""
     layers = _layers(spark, folder)
     return reports.tribunal_coverage(layers.bronze, layers.cases, tables.read_table(spark, folder, tables.TRIBUNAL_CATALOG))
 
 
 def case_number_tribunal_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases whose number disagrees with the tribunal that served them."""
     return reports.case_number_tribunal_check(_layers(spark, folder).cases, tables.read_table(spark, folder, tables.TRIBUNAL_CATALOG))
 
 
 def plan_confirmation_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from grant to plan confirmation per tribunal."""
     layers = _layers(spark, folder)
     return reports.plan_confirmation_time(layers.mart, layers.cases)
 
 
 def court_monthly_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Per court and month, cases filed, granted, decreed and closed."""
     layers = _layers(spark, folder)
     return reports.court_monthly_workload(layers.mart, layers.cases, layers.court_dimension)
