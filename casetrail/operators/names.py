@@ -9,8 +9,7 @@ folded form is expanded into its one-character deletions, and two forms one
 edit apart always share such a variant (an insertion or deletion shares the
 shorter form itself, a substitution shares the form with that position
 deleted). Candidates meeting on a variant are confirmed with ``levenshtein``.
-Components come from min-label propagation, one join and aggregate per round,
-so the smallest folded form of a component becomes its label.
+The smallest folded form of a component becomes its label.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetrail.functions.components import connected_components
 from casetrail.operators.dimensions import spelling_counts
-from casetrail.session import cut_lineage
 
 # Accented letters and ordinal marks of Portuguese court names and their base
 # letters, position by position (applied after lower-casing).
@@ -44,31 +43,17 @@ def _deletion_variants(folded: Column) -> Column:
     return F.array_distinct(F.concat(F.array(folded), F.when(n > 0, dels).otherwise(F.array())))
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, keys: list[str], max_rounds: int = 100) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
     """Smallest node id reachable from each node within its ``keys`` group.
 
     ``nodes`` has ``keys`` + ``node``; ``edges`` has ``keys`` + ``a``, ``b``
-    (undirected). Each round every node takes the minimum label among itself
-    and its neighbours; it stops when no label changes.
+    (undirected). Chains may have any length.
     """
-    both = edges.select(*keys, "a", "b").unionByName(edges.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(nodes.select(*keys, "node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "b"), [*keys, "b"]).select(
-            *keys, F.col("a").alias("node"), F.col("label").alias("offer")
-        )
-        updated = labels.join(offered, [*keys, "node"], "left").groupBy(*keys, "node").agg(
-            F.least(F.min("label"), F.min("offer")).alias("label")
-        )
-        updated = cut_lineage(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), [*keys, "node"]).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    ends = edges.select(F.struct(*keys, F.col("a").alias("node")).alias("a"), F.struct(*keys, F.col("b").alias("node")).alias("b"))
+    found = connected_components(ends, "a", "b").select("node.*", F.col("component.node").alias("label"))
+    return nodes.select(*keys, "node").join(found, [*keys, "node"], "left").select(
+        *keys, "node", F.coalesce("label", "node").alias("label")
+    )
 
 
 def name_clusters(cases: DataFrame) -> DataFrame:

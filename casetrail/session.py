@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,3 +83,14 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     """A folder under the shared checkpoint folder for job-owned state."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    Like a checkpoint it ends the lineage and survives lost executors, but later
+    reads can still prune columns and push filters into the scan.
+    """
+    path = scratch_location(df.sparkSession, f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
