@@ -32,7 +32,7 @@ from casetrail.llm.text_bytes import RollingHash, mix, text_slices
 from casetrail.session import stored
 
 # Parts of a group of partitions, and the differences a group tolerates.
-PARTS, TOLERATED = 2, 1
+PARTS, TOLERATED = 3, 1
 # Sets of one cluster and band that are compared with as many others in one task.
 BLOCK_SETS = 512
 # Distinct shared n-grams multiplied at a time.
@@ -156,6 +156,7 @@ def similar_documents(
     texts = docs.where(F.col(id).isNotNull()).select(id, text)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scheme = Scheme(numerator, denominator)
         for batch in batches:
             for first, sets in _gram_sets(batch.column(text), words):
                 yield pa.RecordBatch.from_arrays(
@@ -163,11 +164,12 @@ def similar_documents(
                         batch.column(id).slice(first, len(sets)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                        pa.array([scheme.of(len(s))[0].index if len(s) else None for s in sets], pa.int32()),
                     ],
-                    [id, "n_shingles", "set_id"],
+                    measured.names,
                 )
 
-    measured = T.StructType([docs.schema[id], T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())])
+    measured = T.StructType([docs.schema[id]]).add("n_shingles", "long").add("set_id", "long").add("band", "integer")
     sizes = stored(texts.mapInArrow(measure, measured))
     links = _verified(texts, sizes, _clusters(texts, text, words, numerator, denominator), id, text, words, numerator, denominator)
     joined = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("root"))
@@ -215,40 +217,36 @@ def _verified(
     texts: DataFrame, sizes: DataFrame, clusters: DataFrame, id: str, text: str, words: int, numerator: int, denominator: int
 ) -> DataFrame:
     """Links between sets of one cluster that are similar indeed, enough of them to connect all."""
-    clusters = stored(clusters)
-    one_each = stored(sizes.join(clusters, "set_id").groupBy("set_id", "cluster").agg(F.min(id).alias(id)))
+    one_each = stored(sizes.join(clusters, "set_id").groupBy("set_id", "cluster", "band").agg(F.min(id).alias(id)))
+    # A pair meets in the band of its larger set, where the smaller one is a guest if it has another.
+    members = one_each.select(id, "set_id", "cluster", F.explode(F.array(F.struct("band", F.lit(True).alias("own")), F.struct((F.col("band") + 1).alias("band"), F.lit(False).alias("own")))).alias("in"))
+    members = members.select(id, "set_id", "cluster", "in.*")
+    blocks = (
+        members.groupBy("cluster", "band").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("own"))
+        .where("own AND n > 1").select("cluster", "band", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
+    )
+    # Every two blocks meet in one task: a set goes to as many tasks as there are blocks.
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    tasks = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda other: F.struct("set_id", "cluster", "band", F.least(block, other).alias("low"), F.greatest(block, other).alias("high")),
+    )
+    places = stored(members.join(blocks, ["cluster", "band"]).groupBy(id).agg(F.flatten(F.collect_list(tasks)).alias("places")))
+    task = "set_id long, cluster long, band int, low int, high int"
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scheme = Scheme(numerator, denominator)
         for batch in batches:
             for first, sets in _gram_sets(batch.column(text), words):
                 rows = [
-                    (first + i, band.index, band is own, grams)
-                    for i, grams in enumerate(sets) if len(grams)
-                    for own in [scheme.of(len(grams))[0]] for band in scheme.of(len(grams))
+                    place | {"grams": grams.tobytes()}
+                    for places, grams in zip(batch.column("places").slice(first, len(sets)).to_pylist(), sets) for place in places
                 ]
-                if rows:
-                    at, band, own, grams = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            *(batch.column(c).take(pa.array(at)) for c in ("set_id", "cluster")),
-                            pa.array(band, pa.int32()),
-                            pa.array(own, pa.bool_()),
-                            pa.array([g.tobytes() for g in grams], pa.binary()),
-                        ],
-                        ["set_id", "cluster", "band", "own", "grams"],
-                    )
+                yield pa.RecordBatch.from_pylist(rows, gathered)
 
-    sets = texts.join(small_side(one_each), id).select("set_id", "cluster", text).mapInArrow(
-        gather, "set_id long, cluster long, band int, own boolean, grams binary"
-    )
-    sets = stored(sets.dropDuplicates(["set_id", "band"]))
-    counts = sets.groupBy("cluster", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    # Every pair of blocks meets in one task: a set goes to as many tasks as there are blocks.
-    placed = sets.join(counts, ["cluster", "band"]).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "cluster", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "own", "grams"
+    gathered = pa.schema(
+        [("set_id", pa.int64()), ("cluster", pa.int64()), *((n, pa.int32()) for n in ("band", "low", "high")), ("grams", pa.binary())]
     )
+    met = texts.join(small_side(places), id).select("places", text).mapInArrow(gather, f"{task}, grams binary")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         grams = [np.frombuffer(g, np.uint64) for g in frame["grams"]]
