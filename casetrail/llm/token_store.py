@@ -83,19 +83,25 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.folds = self._ids(b"A") == self._ids(b"a")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MEMO_ENTRIES:
             self.clear()
-        body = word.rstrip(b".,!?;:")
-        if len(body) < len(word) and body[-1:].isalnum():  # a cut lies between a letter or digit and a mark
+        body, small = word.rstrip(b".,!?;:"), word.lower()
+        if self.folds and small != word and b"<" not in word:  # special strings keep their case
+            found = self[small]
+        elif len(body) < len(word) and body[-1:].isalnum():  # a cut lies between a letter or digit and a mark
             found = self[body] + self[word[len(body) :]]
         else:
-            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
+            found = np.array(self._ids(word), self.dtype).tobytes()
         self[word] = found
         return found
 
+    def _ids(self, word: bytes) -> list[int]:
+        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
