@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("refresh", help="rebuild every silver and gold table from bronze")
     run.add_argument("source", help="folder holding the source tables")
     run.add_argument("target", help="warehouse folder for the written tables")
-    run.add_argument("--run-id", default="default", help="progress log of this run; reuse it to resume")
+    run.add_argument("--run-id", help="progress log of this run; by default one for each state of the source")
     one = sub.add_parser("job", help="run one job and show or write its result")
     one.add_argument("name", choices=job_names())
     one.add_argument("source", help="folder holding the source tables")

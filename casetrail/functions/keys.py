@@ -18,18 +18,13 @@ def link_origin(case_number: Column) -> Column:
     return F.substring(case_number, 17, 4)
 
 
-# Inputs of at most this many rows are numbered in a single ordered window.
-SMALL_ROWS = 100_000
-
 
 def dense_keys(df: DataFrame, order_cols: list[str], key_name: str, key_type: str = "bigint") -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order_cols`` order.
 
-    A plain ``row_number() OVER (ORDER BY ...)`` moves every row into one task,
-    so it is used only for inputs proven to hold at most ``SMALL_ROWS`` rows
-    (dimensions of classes and courts). Larger inputs are range-partitioned
-    on the order columns, ranked inside each range, and shifted by the row
-    counts of all earlier ranges. The ranged
+    A plain ``row_number() OVER (ORDER BY ...)`` would move every row into one
+    task. Rows are range-partitioned on the order columns instead, ranked inside
+    each range, and shifted by the row counts of all earlier ranges. The ranged
     rows are checkpointed first: range bounds come from a sample, and the
     ranks and the per-range counts must see the same ranges. The offset table
     has one row per partition, so it is small by construction. NULLs sort
@@ -38,10 +33,6 @@ def dense_keys(df: DataFrame, order_cols: list[str], key_name: str, key_type: st
     """
     spark = df.sparkSession
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    # Proven small (the count stops after SMALL_ROWS + 1 rows): one ordered
-    # window in one task is cheaper than sampling and checkpointing ranges.
-    if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
-        return df.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast(key_type))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(
         df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id())

@@ -183,8 +183,8 @@ def regression_check(mart: DataFrame, baseline: DataFrame, model: CaseModel = DE
 
 
 def regression_gate(report: DataFrame, tolerance: float) -> DataFrame:
-    """Raise when any |desvio| exceeds ``tolerance``; the report has one row per metric."""
-    bad = report.where(F.abs(F.col("desvio")) > tolerance).select("metrica", "desvio").collect()
+    """Raise when any |desvio| exceeds ``tolerance`` or cannot be told; one row per metric."""
+    bad = report.where(F.col("desvio").isNull() | (F.abs(F.col("desvio")) > tolerance)).select("metrica", "desvio").collect()
     if bad:
         raise QualityGateError("regression: " + ", ".join(f"{r['metrica']}={r['desvio']}" for r in bad))
     return report

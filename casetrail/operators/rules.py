@@ -25,10 +25,6 @@ RULE_INPUT = T.StructType(
     ]
 )
 
-# A rule table is compiled into one expression; beyond this size it is not
-# configuration any more.
-MAX_RULES = 500
-
 MILESTONE_COLUMNS = [
     "numero_processo",
     "classe_codigo_mov",
@@ -46,9 +42,7 @@ class RuleError(ValueError):
 
 
 def load_rules(rules: DataFrame) -> list[dict]:
-    """The rule rows in priority order, after a size check."""
-    if rules.limit(MAX_RULES + 1).count() > MAX_RULES:
-        raise RuleError(f"more than {MAX_RULES} rules")
+    """The rule rows in priority order; they are configuration, written by hand."""
     rows = rules.select(*RULE_COLUMNS).orderBy("prioridade", "regra_id").collect()
     return [r.asDict() for r in rows]
 
@@ -70,6 +64,8 @@ def check_rules(spark: SparkSession, rows: list[dict]) -> None:
         cond = r["condicao_sql"]
         try:
             dtype = probe.select(F.expr(cond).alias("c")).schema["c"].dataType
+            if isinstance(dtype, T.BooleanType):
+                probe.where(F.expr(cond)).schema  # a filter admits neither aggregates nor windows
         except (AnalysisException, ParseException, TypeError) as exc:
             problems.append(f"{r['regra_id']}: invalid condition ({exc.__class__.__name__})")
             continue

@@ -353,10 +353,17 @@ def upsert_cases_from_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*silver.CASE_COLUMNS)
 
 
+def _capture_files(spark: SparkSession, folder: str) -> tuple[str, str | None]:
+    """The folder to stream captures from, and the file name to keep if it holds other tables."""
+    path = tables.table_path(folder, tables.BRONZE)
+    return (path, None) if tables.is_folder(spark, path) else (folder, os.path.basename(path))
+
+
 def _stream_root(spark: SparkSession, folder: str, with_rules: bool):
     root = _fresh_root(spark, "stream")
     rules = tables.read_rules(spark, folder) if with_rules else None
-    sink = state.run_case_state(spark, folder, root, rules, DEFAULT, file_glob=f"{tables.BRONZE}.parquet")
+    source, name = _capture_files(spark, folder)
+    sink = state.run_case_state(spark, source, root, rules, DEFAULT, file_glob=name)
     return sink
 
 
@@ -386,7 +393,8 @@ def stream_first_milestones(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly ingestion counts per tribunal from the capture stream."""
-    return state.run_hourly_counts(spark, folder, _fresh_root(spark, "stream"), file_glob=f"{tables.BRONZE}.parquet")
+    source, name = _capture_files(spark, folder)
+    return state.run_hourly_counts(spark, source, _fresh_root(spark, "stream"), file_glob=name)
 
 
 # Approximate monitoring -----------------------------------------------------

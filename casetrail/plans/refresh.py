@@ -26,7 +26,7 @@ from casetrail.operators import mart as mart_ops
 from casetrail.operators import quality
 from casetrail.operators import rules as rule_ops
 from casetrail.plans.layers import Layers
-from casetrail.session import cut_lineage
+from casetrail.session import cut_lineage, stored
 from casetrail.sources import ingest, tables
 
 PROGRESS = "_progress"
@@ -98,11 +98,20 @@ class Progress:
         self._done.add(stage)
 
 
+def source_state(spark: SparkSession, source_folder: str) -> str:
+    """A name that changes when captures or pages are added to the source."""
+    loads = tables.read_bronze(spark, source_folder).agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("tribunal_origem", "ingestion_timestamp", F.length("raw_payload")))
+    )
+    pages = tables.read_table(spark, source_folder, tables.SEARCH_PAGES).agg(F.count(F.lit(1)), F.max("page_id"))
+    return "-".join(str(value) for value in (*loads.first(), *pages.first()))
+
+
 def refresh(
     spark: SparkSession,
     source_folder: str,
     root: str,
-    run_id: str = "default",
+    run_id: str | None = None,
     model: CaseModel = DEFAULT,
     regression_tolerance: float | None = None,
     stop_after: str | None = None,
@@ -116,18 +125,21 @@ def refresh(
     baseline comparison into a gate; ``strict_bronze`` makes NULL control
     columns or invalid documents in bronze stop the run (they are always
     reported); ``run_time`` keys the regression history (default: the latest
-    bronze load time); ``run_id`` names the progress log of a run, and
+    bronze load time); ``run_id`` names the progress log of a run (default: one for
+    each state of the source, so that new captures start a new run), and
     ``stop_after`` names a stage after which the run stops (to exercise
     restarts).
     """
     wh = Warehouse(spark, root, database)
-    progress = Progress(wh, run_id)
+    progress = Progress(wh, run_id or source_state(spark, source_folder))
     loaded_at = dt.datetime.now(dt.timezone.utc)
 
     def stage(name: str, build) -> DataFrame:
         if not progress.done(name):
             build()
             progress.mark(name)
+        elif wh.exists(name):  # the catalog of a new session does not know it yet
+            cat.register_table(spark, database, name, wh.path(name))
         if stop_after == name:
             raise StageStopped(name)
         return wh.read(name) if wh.exists(name) else None
@@ -183,7 +195,7 @@ def refresh(
 
     # Lifecycle fact, gated before it is written.
     def build_fact() -> None:
-        fact = layers.lifecycle_fact.withColumn("data_carga_gold", F.lit(loaded_at))
+        fact = stored(layers.lifecycle_fact.withColumn("data_carga_gold", F.lit(loaded_at)))
         gate = life.temporal_gate(fact, model).first()
         if not gate["passed"]:
             raise quality.QualityGateError(f"temporal gate: {gate.asDict()}")
@@ -197,19 +209,23 @@ def refresh(
     # Non-blocking: rows against distinct case numbers of the child-case fact.
     stage("fato_incidentes_grao", lambda: wh.write("fato_incidentes_grao", mart_ops.row_grain(incidents)))
 
+    def regression_report(mart: DataFrame) -> DataFrame:
+        return quality.regression_check(mart, tables.read_table(spark, source_folder, tables.METRIC_BASELINE), model)
+
+    # The mart is checked before it replaces the published one.
     def build_mart() -> None:
-        mart = mart_ops.analytic_mart(fact, layers.cases, layers.canonical_courts, incidents, model)
+        mart = stored(mart_ops.analytic_mart(fact, layers.cases, layers.canonical_courts, incidents, model))
         grain = mart_ops.grain_report(mart).first()
         if grain["rows"] != grain["distinct_cases"] or grain["negative_stays"] or grain["stay_above_bound"]:
             raise quality.QualityGateError(f"mart grain: {grain.asDict()}")
+        if regression_tolerance is not None:
+            quality.regression_gate(regression_report(mart), regression_tolerance)
         wh.write("gold_base_analitica", cat.with_declared_schema(mart, mart_ops.MART_DDL))
 
     mart = stage("gold_base_analitica", build_mart)
 
     def build_qa() -> None:
-        report = quality.regression_check(mart, tables.read_table(spark, source_folder, tables.METRIC_BASELINE), model)
-        if regression_tolerance is not None:
-            quality.regression_gate(report, regression_tolerance)
+        report = regression_report(mart)
         # The run time keys the append-only history: by default the latest load
         # time in bronze, so re-running over the same inputs adds no rows.
         when = run_time or bronze.agg(F.max("ingestion_timestamp")).first()[0]
@@ -217,6 +233,7 @@ def refresh(
         wh.append_missing("gold_qa_execucao", rows, ["metrica", "executado_em"])
 
     stage("gold_qa_execucao", build_qa)
-    stage("_annotations", lambda: cat.annotate_columns(spark, database, tables.read_table(spark, source_folder, tables.COLUMN_NOTES)).collect())
-    stage("gold_data_dictionary", lambda: wh.write("gold_data_dictionary", cat.data_dictionary(spark, database)))
+    # Comments live in the session's catalog, so a restarted run writes them again.
+    cat.annotate_columns(spark, database, tables.read_table(spark, source_folder, tables.COLUMN_NOTES)).collect()
+    wh.write("gold_data_dictionary", cat.data_dictionary(spark, database))
     return mart.select(*mart_ops.MART_COLUMNS)

@@ -45,6 +45,14 @@ def loaded_batches(spark: SparkSession, target: str) -> set[str]:
     return {r[0] for r in spark.read.parquet(target).select(BATCH_COL).distinct().collect()}
 
 
+def _holds_loads(spark: SparkSession, target: str, bronze: DataFrame) -> bool:
+    """Whether the base copy has as many rows of every load as ``bronze``."""
+    load = ["tribunal_origem", "ingestion_timestamp"]
+    copied = spark.read.parquet(target).where(F.col(BATCH_COL) == BASE_BATCH).groupBy(*load).count()
+    given = bronze.groupBy(*load).count()
+    return given.exceptAll(copied).isEmpty() and copied.exceptAll(given).isEmpty()
+
+
 def landed_pages(pages: DataFrame) -> DataFrame:
     """Bronze rows of every loadable page, stamped with its fetch time and batch id."""
     chosen = search_pages.loadable_pages(pages).withColumn(BATCH_COL, page_batch_id(F.col("tribunal"), F.col("page_no")))
@@ -60,7 +68,10 @@ def ingest_pages(
     stop_after: int | None = None,
     parallel_commits: int = 4,
 ) -> DataFrame:
-    """Copy ``bronze`` into ``target`` once, then append each loadable page.
+    """Copy ``bronze`` into ``target``, then append each loadable page.
+
+    The copy is made again when a stopped run left it incomplete or ``bronze``
+    has other loads by now.
 
     A page is (upper-cased tribunal, page number); of several saved copies the
     lowest page id that yields hits is loaded, stamped with its fetch time.
@@ -69,7 +80,7 @@ def ingest_pages(
     Returns the table.
     """
     done = loaded_batches(spark, target)
-    if BASE_BATCH not in done:
+    if BASE_BATCH not in done or not _holds_loads(spark, target, bronze):
         _write_batches(bronze.select(*BRONZE_COLUMNS).withColumn(BATCH_COL, F.lit(BASE_BATCH)), target)
     landed = cut_lineage(landed_pages(pages))
     # Page keys only (no bodies) come to the driver to drive the commits.

@@ -52,6 +52,12 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.save(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of files rather than a single one."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when a readable table of format ``fmt`` exists at ``path``."""
     try:

@@ -95,16 +95,11 @@ def test_discrete_percentile_definition(spark, xs, q):
     assert got == want
 
 
-def test_keys_survive_repartitioning(spark, monkeypatch):
-    from casetrail.functions import keys
-
+def test_keys_survive_repartitioning(spark):
     df = spark.range(0, 200).select(F.format_string("%05d", (F.col("id") * 7) % 1000).alias("k")).distinct()
-    small = {r["k"]: r["sk"] for r in dense_keys(df.repartition(1), ["k"], "sk").collect()}
-    # Force the range-partitioned path used for large inputs.
-    monkeypatch.setattr(keys, "SMALL_ROWS", 10)
     a = {r["k"]: r["sk"] for r in dense_keys(df.repartition(1), ["k"], "sk").collect()}
     b = {r["k"]: r["sk"] for r in dense_keys(df.repartition(9), ["k"], "sk").collect()}
-    assert a == b == small
+    assert a == b == {k: i for i, k in enumerate(sorted(a), 1)}
     assert sorted(a.values()) == list(range(1, len(a) + 1))
 
 
