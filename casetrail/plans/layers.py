@@ -7,8 +7,8 @@ cases: Spark prunes the JSON schema to the fields used and reuses the
 deduplication shuffle across branches of one plan.
 
 ``Layers.shared`` keeps one materialised instance per session and source
-folder: its heavy stages are checkpointed to the session's shared checkpoint
-folder the first time they are needed, so later jobs over the same, unchanged
+folder: its heavy stages are written as Parquet under the session's shared
+checkpoint folder the first time they are needed, so later jobs over the same, unchanged
 source files start from the stored cases, events and mart instead of the raw
 documents, the way questions read a published mart. The source files'
 listing (path, size, modification time) decides whether stored stages are
@@ -28,7 +28,7 @@ from casetrail.operators import lifecycle as life
 from casetrail.operators import mart as mart_ops
 from casetrail.operators import rules as rule_ops
 from casetrail.operators import silver
-from casetrail.session import cut_lineage
+from casetrail.session import stored
 from casetrail.sources import tables
 
 _SHARED: dict[tuple, tuple[tuple, "Layers"]] = {}
@@ -111,7 +111,7 @@ class Layers:
         return names
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df) if self.materialize else df
+        return stored(df) if self.materialize else df
 
     # Silver --------------------------------------------------------------
     @cached_property
