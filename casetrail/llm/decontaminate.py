@@ -23,7 +23,7 @@ STRIDE = 4
 LEAST_SHARE = 0.6
 
 # Private-use characters that mark a slot and part its type from its value.
-SLOT, PART = "", ""
+SLOT, PART = "\ue000", "\ue001"
 UNITS = "km|cm|mm|m|kg|mg|g|lb|oz|ml|l|ms|s|min|h|hours?|days?|weeks?|months?|years?|miles?|feet|inches|percent|dollars?|euros?"
 
 
