@@ -35,6 +35,8 @@ from casetrail.session import stored
 PARTS, TOLERATED = 3, 1
 # Sets of one cluster and band that are compared with as many others in one task.
 BLOCK_SETS = 512
+# Sets of a larger cluster and band that all others are compared with first.
+HUBS = 64
 # Distinct shared n-grams multiplied at a time.
 BLOCK_GRAMS = 4096
 
@@ -198,55 +200,85 @@ def _clusters(texts: DataFrame, text: str, words: int, numerator: int, denominat
                         [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))], ["signature", "set_id"]
                     )
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Neighbours with one signature, in rows sorted by signature; needs no more than a batch at once."""
+    def star(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each set with the first one of its signature, in rows sorted by both; needs no more than a batch at once."""
         last = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             signature, owner = (np.concatenate([last[i], batch.column(i).to_numpy()]) for i in (0, 1))
-            same = (signature[1:] == signature[:-1]) & (owner[1:] != owner[:-1])
-            pairs = np.unique(np.stack([owner[:-1][same], owner[1:][same]], 1), axis=0)
+            opens = np.concatenate([[True], signature[1:] != signature[:-1]])
+            first = owner[np.maximum.accumulate(np.where(opens, np.arange(len(owner)), 0))]
+            pairs = np.unique(np.stack([first, owner], 1)[first != owner], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-            last = signature[-1:], owner[-1:]
+            last = signature[-1:], first[-1:]
 
     signed = texts.select(text).mapInArrow(sign, "signature long, set_id long")
-    near = signed.repartition("signature").sortWithinPartitions("signature", "set_id").mapInArrow(chain, "a long, b long")
+    near = signed.repartition("signature").sortWithinPartitions("signature", "set_id").mapInArrow(star, "a long, b long")
     return connected_components(near, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
 
 
 def _verified(
     texts: DataFrame, sizes: DataFrame, clusters: DataFrame, id: str, text: str, words: int, numerator: int, denominator: int
 ) -> DataFrame:
-    """Links between sets of one cluster that are similar indeed, enough of them to connect all."""
-    one_each = stored(sizes.join(clusters, "set_id").groupBy("set_id", "cluster", "band").agg(F.min(id).alias(id)))
+    """Links between sets of one cluster that are similar indeed, enough of them to connect all.
+
+    In a large cluster every set first meets a few hubs. Most near copies of one text are
+    connected by that, and two sets that are need no comparison; the others meet every set.
+    """
+    one_each = sizes.join(clusters, "set_id").groupBy("set_id", "cluster", "band").agg(F.min(id).alias(id))
     # A pair meets in the band of its larger set, where the smaller one is a guest if it has another.
-    members = one_each.select(id, "set_id", "cluster", F.explode(F.array(F.struct("band", F.lit(True).alias("own")), F.struct((F.col("band") + 1).alias("band"), F.lit(False).alias("own")))).alias("in"))
-    members = members.select(id, "set_id", "cluster", "in.*")
-    blocks = (
-        members.groupBy("cluster", "band").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("own"))
-        .where("own AND n > 1").select("cluster", "band", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
+    bands = F.array(
+        F.struct("band", F.lit(True).alias("own")), F.struct((F.col("band") + 1).alias("band"), F.lit(False).alias("own"))
+    )
+    members = one_each.select(id, "set_id", "cluster", F.explode(bands).alias("in")).select(id, "set_id", "cluster", "in.*")
+    counts = members.groupBy("cluster", "band").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("needed"))
+    members = stored(members.join(counts.where("needed AND n > 1"), ["cluster", "band"]))
+
+    def met(placed: DataFrame) -> DataFrame:
+        return stored(_compared(texts, placed, id, text, words, numerator, denominator))
+
+    hub = F.pmod(F.xxhash64("set_id"), F.col("n")) < HUBS
+    links = met(members.withColumn("open", (F.col("n") <= BLOCK_SETS) | hub))
+    large = members.where(F.col("n") > BLOCK_SETS)
+    if large.isEmpty():
+        return links
+    joined = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
+    rooted = stored(large.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    sized = rooted.groupBy("cluster", "band", "component").agg(F.count(F.lit(1)).alias("held"))
+    largest = sized.groupBy("cluster", "band").agg(F.max_by("component", F.struct("held", "component")).alias("largest"))
+    rest = rooted.join(largest, ["cluster", "band"]).withColumn("open", F.col("component") != F.col("largest"))
+    return links.unionByName(met(rest))
+
+
+def _compared(
+    texts: DataFrame, members: DataFrame, id: str, text: str, words: int, numerator: int, denominator: int
+) -> DataFrame:
+    """Links among the sets of each cluster and band, but for pairs in which neither set is ``open``."""
+    group = ["cluster", "band"]
+    blocks = members.groupBy(group).agg(
+        F.ceil(F.count_if("open") / BLOCK_SETS).cast("int").alias("open_blocks"),
+        F.ceil(F.count_if(~F.col("open")) / BLOCK_SETS).cast("int").alias("other_blocks"),
     )
-    # Every two blocks meet in one task: a set goes to as many tasks as there are blocks.
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    # Two blocks meet in one task: a set goes to as many tasks as there are blocks for it to meet.
+    spread = F.xxhash64("set_id", F.lit(1))
+    block = F.when(F.col("open"), F.pmod(spread, "open_blocks")).otherwise(F.col("open_blocks") + F.pmod(spread, "other_blocks")).cast("int")
+    last = F.col("open_blocks") - 1 + F.when(F.col("open"), F.col("other_blocks")).otherwise(0)
     tasks = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct("set_id", "cluster", "band", F.least(block, other).alias("low"), F.greatest(block, other).alias("high")),
+        F.sequence(F.lit(0), last),
+        lambda other: F.struct("set_id", *group, F.least(block, other).alias("low"), F.greatest(block, other).alias("high")),
+    )
+    placed = members.join(blocks.where("open_blocks > 0"), group)
+    places = stored(placed.groupBy(id).agg(F.flatten(F.collect_list(tasks)).alias("places")))
+    gathered = pa.schema(
+        [("set_id", pa.int64()), ("cluster", pa.int64()), *((n, pa.int32()) for n in ("band", "low", "high")), ("grams", pa.binary())]
     )
-    places = stored(members.join(blocks, ["cluster", "band"]).groupBy(id).agg(F.flatten(F.collect_list(tasks)).alias("places")))
-    task = "set_id long, cluster long, band int, low int, high int"
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in _gram_sets(batch.column(text), words):
-                rows = [
-                    place | {"grams": grams.tobytes()}
-                    for places, grams in zip(batch.column("places").slice(first, len(sets)).to_pylist(), sets) for place in places
-                ]
-                yield pa.RecordBatch.from_pylist(rows, gathered)
-
-    gathered = pa.schema(
-        [("set_id", pa.int64()), ("cluster", pa.int64()), *((n, pa.int32()) for n in ("band", "low", "high")), ("grams", pa.binary())]
-    )
-    met = texts.join(small_side(places), id).select("places", text).mapInArrow(gather, f"{task}, grams binary")
+                for places, grams in zip(batch.column("places").slice(first, len(sets)).to_pylist(), sets):
+                    own = _set_id(grams) if len(grams) else None  # an id may have several texts
+                    rows = [place | {"grams": grams.tobytes()} for place in places if place["set_id"] == own]
+                    yield pa.RecordBatch.from_pylist(rows, gathered)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         grams = [np.frombuffer(g, np.uint64) for g in frame["grams"]]
@@ -255,7 +287,9 @@ def _verified(
         moved = roots != np.arange(len(roots))
         return pd.DataFrame({"a": owners[moved], "b": owners[roots[moved]]})
 
-    return met.groupBy("cluster", "band", "low", "high").applyInPandas(compare, "a long, b long")
+    task = "set_id long, cluster long, band int, low int, high int, grams binary"
+    met = texts.join(small_side(places), id).select("places", text).mapInArrow(gather, task)
+    return met.groupBy(*group, "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def _linked(grams: list[np.ndarray], numerator: int, denominator: int) -> np.ndarray:

@@ -57,6 +57,19 @@ def test_components_equal_all_pairs(docs, texts, size, numerator, denominator):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), least[i]) for i, s in sets.items()}
 
 
+def test_blocks_of_a_large_cluster_lose_no_link(spark, monkeypatch):
+    rng = random.Random(8)
+    base = prose(rng, 60)
+    far = edited(rng, base, 9)
+    texts = [edited(rng, text, edits) for text in (base, far) for edits in range(5) for _ in range(6)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = similar_sets.similar_documents(rows, 2, 8, 10).collect()
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", 7)
+    monkeypatch.setattr(similar_sets, "HUBS", 2)
+    assert sorted(similar_sets.similar_documents(rows, 2, 8, 10).collect()) == sorted(whole)
+    assert len({r["component_id"] for r in whole}) > 2
+
+
 def test_repeated_spans_equal_all_windows(docs, texts):
     span, raw = repeats.SPAN, {i: (t or "").encode() for i, t in texts.items()}
     count = Counter(t[k : k + span] for t in raw.values() for k in range(len(t) - span + 1))
