@@ -48,6 +48,11 @@ class CaseModel:
 
     # Lower-cased substrings that mark a specialised insolvency court.
     specialised_patterns: tuple[str, ...] = ("falencia", "empresarial", "recupera")
+    # Whether "Vara de Falências" counts as specialised too.
+    ignore_accents: bool = False
+
+    # First and last characters of the case number parts that tie a child case to its parent.
+    link_positions: tuple[tuple[int, int], ...] = ((1, 7), (17, 20))
 
     # Milestone categories assigned by the default rule table.
     categories: dict[str, str] = field(

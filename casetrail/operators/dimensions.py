@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.config import DEFAULT, CaseModel
+from casetrail.functions.accents import without_accents
 from casetrail.functions.dates import date_key
 from casetrail.functions.keys import dense_keys
 
@@ -64,7 +65,7 @@ def court_caseload(cases: DataFrame) -> DataFrame:
 
 def specialised_flag(name, model: CaseModel = DEFAULT):
     """True when the lower-cased name contains a specialisation marker; NULL name gives NULL."""
-    low = F.lower(name)
+    low = without_accents(F.lower(name)) if model.ignore_accents else F.lower(name)
     hit = None
     for pattern in model.specialised_patterns:
         term = low.contains(pattern)

@@ -91,9 +91,25 @@ EVENT_KEY = [
 EVENT_COLUMNS = EVENT_KEY + ["qtd_ocorrencias"]
 
 
+def _enclosed(raw: Column, value: str) -> Column:
+    """``raw`` parsed as the field ``value`` of an object whose ``end`` is NULL unless ``raw`` is one whole JSON value."""
+    return F.from_json(F.concat(F.lit('{"value":'), raw, F.lit(',"end":1}')), f"{value}end int")
+
+
+def is_one_json_value(raw: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing but white space around it."""
+    return _enclosed(raw, "")["end"].isNotNull()
+
+
 def is_json_object(raw: Column) -> Column:
-    """True when the text parses as one JSON object (not an array, scalar or fragment)."""
-    return F.json_object_keys(raw).isNotNull()
+    """True when the text is one JSON object (not an array, scalar or fragment)."""
+    return is_one_json_value(raw) & raw.rlike(r"^\s*\{")
+
+
+def capture_key(raw: Column) -> Column:
+    """Document id and case number of a payload; NULL unless it is one whole JSON object."""
+    parsed = _enclosed(raw, f"value {CAPTURE_KEY.simpleString()}, ")
+    return F.when(parsed["end"].isNotNull(), parsed["value"])
 
 
 def capture_keys(bronze: DataFrame) -> DataFrame:
@@ -102,7 +118,7 @@ def capture_keys(bronze: DataFrame) -> DataFrame:
     A payload that is not a JSON object parses to all-NULL fields, so its case
     number is NULL just like a missing one.
     """
-    key = F.from_json("raw_payload", CAPTURE_KEY)
+    key = capture_key(F.col("raw_payload"))
     return bronze.select(
         "raw_payload",
         "tribunal_origem",

@@ -27,9 +27,9 @@ from casetrail.operators import quality
 from casetrail.operators import rules as rule_ops
 from casetrail.operators import silver
 from casetrail.plans import questions as q
-from casetrail.plans import approx, models, refresh, reports
+from casetrail.plans import approx, captures, decisions, linked_cases, models, refresh, reports
 from casetrail.plans.layers import Layers, source_fingerprint
-from casetrail.session import cut_lineage, scratch_location
+from casetrail.session import cut_lineage, scratch_location, stored
 from casetrail.sources import ingest
 from casetrail.sources import search_pages as pages_src
 from casetrail.streaming import state
@@ -387,8 +387,7 @@ def stream_first_milestones(spark: SparkSession, folder: str) -> DataFrame:
     """First milestone dates per case kept current from the capture stream."""
     sink = _stream_root(spark, folder, with_rules=True)
     schema = "numero_processo string, " + ", ".join(f"{c} date" for c in state.FIRST_MILESTONES)
-    firsts = sink.firsts.read()
-    return _or_empty(spark, firsts.select("numero_processo", *state.FIRST_MILESTONES) if firsts is not None else None, schema)
+    return _or_empty(spark, sink.read_first_milestones(), schema)
 
 
 def stream_ingest_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,3 +449,59 @@ def court_monthly_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Per court and month, cases filed, granted, decreed and closed."""
     layers = _layers(spark, folder)
     return reports.court_monthly_workload(layers.mart, layers.cases, layers.court_dimension)
+
+
+# Captures over time ------------------------------------------------------------
+def build_case_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of a case across its captures, with the period it was current."""
+    return stored(captures.case_history(tables.read_bronze(spark, folder)))
+
+
+def quarantine_bad_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures that the silver layer cannot use, each with its reason."""
+    _usable, unusable = captures.split_captures(tables.read_bronze(spark, folder))
+    return stored(unusable)
+
+
+def silver_quality_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts of the silver layer at the end of each load day."""
+    path = os.path.join(_fresh_root(spark, "quality"), "silver_qualidade_historico")
+    captures.extend_history(captures.quality_history(tables.read_bronze(spark, folder), tables.read_rules(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def apply_backfill_to_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a published mart up to date after the backfill and list the cases that changed."""
+    before = _layers(spark, folder).mart
+    path = os.path.join(_fresh_root(spark, "mart"), "gold_base_analitica")
+    tables.replace_table(before, path)
+    after = Layers(ingest_tribunal_batches(spark, folder), tables.read_rules(spark, folder), DEFAULT, materialize=True).mart
+    refresh.check_mart(after)  # a failure leaves the published mart as it is
+    changes = stored(refresh.mart_changes(before, after))
+    tables.replace_table(after, path)
+    return changes
+
+
+# Linked cases, decisions and courts ----------------------------------------------
+def build_case_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every child case tied to its parent insolvency case by the link key."""
+    return stored(linked_cases.case_links(_layers(spark, folder).cases))
+
+
+def claim_filing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from a reorganisation's filing to its claims and objections, per tribunal."""
+    return linked_cases.claim_filing_lag(_layers(spark, folder).cases)
+
+
+outcome_incidence_curve = _on_mart(decisions.outcome_incidence_curve)
+
+
+def relief_decision_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Granted and denied relief events per tribunal, and which rule hid the decision."""
+    return decisions.relief_decision_mix(_layers(spark, folder).classified, tables.read_rules(spark, folder))
+
+
+def specialised_court_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Specialised courts that an accent-sensitive name test misses."""
+    layers = _layers(spark, folder)
+    return decisions.specialised_court_review(layers.court_dimension, layers.cases)

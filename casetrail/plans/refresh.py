@@ -107,6 +107,30 @@ def source_state(spark: SparkSession, source_folder: str) -> str:
     return "-".join(str(value) for value in (*loads.first(), *pages.first()))
 
 
+def check_mart(mart: DataFrame) -> None:
+    """Raise when case numbers repeat, or a stay is negative or exceeds its bound."""
+    grain = mart_ops.grain_report(mart).first()
+    if grain["rows"] != grain["distinct_cases"] or grain["negative_stays"] or grain["stay_above_bound"]:
+        raise quality.QualityGateError(f"mart grain: {grain.asDict()}")
+
+
+def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cases of ``after`` that are new or whose row differs, with the columns that do."""
+    key = "numero_processo"
+    old = before.select(key, F.struct(*before.columns).alias("old"))
+    both = after.select(key, F.struct(*after.columns).alias("new")).join(old, key, "left")
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(after.columns)]
+    inserted = F.col("old").isNull()
+    changes = both.withColumn("changed_columns", F.when(~inserted, F.array_compact(F.array(*differs))))
+    return changes.where(inserted | (F.size("changed_columns") > 0)).select(
+        key,
+        F.when(inserted, "inserted").otherwise("updated").alias("change"),
+        "changed_columns",
+        F.col("old.cenario_desfecho").alias("outcome_before"),
+        F.col("new.cenario_desfecho").alias("outcome_after"),
+    )
+
+
 def refresh(
     spark: SparkSession,
     source_folder: str,
@@ -215,9 +239,7 @@ def refresh(
     # The mart is checked before it replaces the published one.
     def build_mart() -> None:
         mart = stored(mart_ops.analytic_mart(fact, layers.cases, layers.canonical_courts, incidents, model))
-        grain = mart_ops.grain_report(mart).first()
-        if grain["rows"] != grain["distinct_cases"] or grain["negative_stays"] or grain["stay_above_bound"]:
-            raise quality.QualityGateError(f"mart grain: {grain.asDict()}")
+        check_mart(mart)
         if regression_tolerance is not None:
             quality.regression_gate(regression_report(mart), regression_tolerance)
         wh.write("gold_base_analitica", cat.with_declared_schema(mart, mart_ops.MART_DDL))

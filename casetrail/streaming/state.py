@@ -36,6 +36,7 @@ BRONZE_SCHEMA = T.StructType(
 )
 
 BUCKET = "_bucket"
+FOUND = "_has_milestone"
 
 FIRST_MILESTONES = {
     "marco_proc_r9": "grant_textual",
@@ -138,7 +139,14 @@ class CaseStateSink:
         self.events.replace_keys(keys, events)
         if self.rules is not None:
             milestone_rows = rule_ops.milestones(rule_ops.classify_events(events, self.rules))
-            self.firsts.replace_keys(keys, first_milestones(milestone_rows, self.model))
+            firsts = first_milestones(milestone_rows, self.model).withColumn(FOUND, F.lit(True))
+            # Every case keeps a row, or a bucket that loses its last milestone would never be overwritten.
+            self.firsts.replace_keys(keys, keys.join(firsts, "numero_processo", "left"))
+
+    def read_first_milestones(self) -> DataFrame | None:
+        """First milestone dates of the cases that have any; None before the first batch."""
+        rows = self.firsts.read()
+        return None if rows is None else rows.where(FOUND).select("numero_processo", *FIRST_MILESTONES)
 
 
 def run_case_state(

@@ -163,6 +163,6 @@ def test_stream_resumes_after_stop_with_new_files(spark, rules):
     layers = Layers.from_folder(spark, folder)
     assert rows_of(sink.cases.read(), silver.CASE_COLUMNS) == rows_of(layers.cases)
     assert rows_of(sink.events.read(), silver.EVENT_COLUMNS) == rows_of(layers.events)
-    firsts = rows_of(sink.firsts.read(), ["numero_processo", *state.FIRST_MILESTONES])
+    firsts = rows_of(sink.read_first_milestones(), ["numero_processo", *state.FIRST_MILESTONES])
     expected = rows_of(state.first_milestones(layers.milestones), ["numero_processo", *state.FIRST_MILESTONES])
     assert firsts == expected
