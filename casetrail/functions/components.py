@@ -4,7 +4,8 @@ Each round contracts the graph twice: every node hands its larger neighbours
 the smallest id it knows (large star), then every node moves its smaller
 neighbours onto the smallest of them (small star). Both steps keep components
 intact and the number of rounds grows with the logarithm of the longest chain.
-Rounds end when the edge set no longer changes, at any size: there is no cap.
+Rounds end once every node hangs directly on the smallest one of its component,
+at any size: there is no cap.
 """
 
 from __future__ import annotations
@@ -27,19 +28,19 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("high") != F.col("low")))
         .distinct()
     )
-    mark = _fingerprint(links)
-    while True:
+    while not _settled(links):
         links = stored(_small_star(_large_star(links)))
-        seen, mark = mark, _fingerprint(links)
-        if seen == mark:
-            break
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    """Changes whenever the set of edges does; two numbers, whatever the graph's size."""
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether each node has links to larger nodes only, or just one link, to a smaller node."""
+    ends = F.array(
+        F.struct(F.col("high").alias("node"), F.lit(1).alias("up")), F.struct(F.col("low").alias("node"), F.lit(0).alias("up"))
+    )
+    nodes = links.select(F.inline(ends)).groupBy("node").agg(F.sum("up").alias("up"), F.count(F.lit(1)).alias("n"))
+    return not nodes.agg(F.bool_or(F.expr("up > 0 AND n > 1"))).first()[0]
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -48,11 +49,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     )
     smallest = both.groupBy("node").agg(F.min("other").alias("least_other"))
     # Only the smaller end of an edge passes its minimum on, so one direction joins.
-    return (
-        links.join(smallest.withColumnRenamed("node", "low"), "low")
-        .select("high", F.least("low", "least_other").alias("low"))
-        .distinct()
-    )
+    return links.join(smallest.withColumnRenamed("node", "low"), "low").select("high", F.least("low", "least_other").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
