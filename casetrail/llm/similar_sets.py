@@ -8,13 +8,14 @@ difference, and the subsets left without one of the group's parts are enumerated
 
 Sets are signed within bands of equal size, with the next band's partitions as well,
 so that any two that can be similar sign the same partitions once. Sets that share a
-signature, directly or through others, are then compared exactly in blocks.
+signature, directly or through others, are then compared in blocks: first by small
+sketches that never part two similar sets, and those still together exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -144,6 +145,17 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(mix(grams).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def _sketch(grams: np.ndarray, largest: int) -> bytes:
+    """Whether each of a power of two of cells holds an odd number of elements, a bit each.
+
+    Two sketches differ in no more bits than the sets do in elements. The halves of a
+    sketch, combined by exclusive or, are the sketch of half as many cells.
+    """
+    cells = max(64, 1 << largest.bit_length())
+    held = np.bincount((grams & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((held & 1).astype(np.uint8)).tobytes()
+
+
 def similar_documents(
     docs: DataFrame, words: int, numerator: int, denominator: int, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -161,21 +173,34 @@ def similar_documents(
         scheme = Scheme(numerator, denominator)
         for batch in batches:
             for first, sets in _gram_sets(batch.column(text), words):
+                bands = [scheme.of(len(s))[0] if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(id).slice(first, len(sets)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                        pa.array([scheme.of(len(s))[0].index if len(s) else None for s in sets], pa.int32()),
+                        pa.array([band and band.index for band in bands], pa.int32()),
+                        pa.array([band and _sketch(s, band.largest) for s, band in zip(sets, bands)], pa.binary()),
                     ],
                     measured.names,
                 )
 
-    measured = T.StructType([docs.schema[id]]).add("n_shingles", "long").add("set_id", "long").add("band", "integer")
+    measured = T.StructType([docs.schema[id]]).add("n_shingles", "long").add("set_id", "long").add("band", "integer").add("sketch", "binary")
     sizes = stored(texts.mapInArrow(measure, measured))
-    links = _verified(texts, sizes, _clusters(texts, text, words, numerator, denominator), id, text, words, numerator, denominator)
+    clusters = _clusters(texts, text, words, numerator, denominator)
+    sets = stored(
+        sizes.join(clusters, "set_id")
+        .groupBy("set_id", "cluster", "band", "n_shingles")
+        .agg(F.min(id).alias(id), F.first("sketch").alias("sketch"))
+    )
+    maybe = _linked_sets(sets, lambda placed: _compared_sketches(placed, numerator, denominator))
+    closer = connected_components(maybe, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    links = _linked_sets(
+        sets.drop("cluster", "sketch").join(closer, "set_id"),
+        lambda placed: _compared(texts, placed, id, text, words, numerator, denominator),
+    )
     joined = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("root"))
-    rooted = stored(sizes.join(joined, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
+    rooted = stored(sizes.drop("sketch").join(joined, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
     least = rooted.where(F.col("root").isNotNull()).groupBy("root").agg(F.min(id).alias("component_id"))
     return rooted.join(least, "root", "left").select(id, "n_shingles", F.coalesce("component_id", id).alias("component_id"))
 
@@ -207,8 +232,9 @@ def _clusters(texts: DataFrame, text: str, words: int, numerator: int, denominat
             signature, owner = (np.concatenate([last[i], batch.column(i).to_numpy()]) for i in (0, 1))
             opens = np.concatenate([[True], signature[1:] != signature[:-1]])
             first = owner[np.maximum.accumulate(np.where(opens, np.arange(len(owner)), 0))]
-            pairs = np.unique(np.stack([first, owner], 1)[first != owner], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            a, b = first[first != owner], owner[first != owner]
+            _, once = np.unique(mix(a.view(np.uint64)) + b.view(np.uint64), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(a[once]), pa.array(b[once])], ["a", "b"])
             last = signature[-1:], first[-1:]
 
     signed = texts.select(text).mapInArrow(sign, "signature long, set_id long")
@@ -216,28 +242,27 @@ def _clusters(texts: DataFrame, text: str, words: int, numerator: int, denominat
     return connected_components(near, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
 
 
-def _verified(
-    texts: DataFrame, sizes: DataFrame, clusters: DataFrame, id: str, text: str, words: int, numerator: int, denominator: int
-) -> DataFrame:
-    """Links between sets of one cluster that are similar indeed, enough of them to connect all.
+def _linked_sets(sets: DataFrame, compared: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that ``compared`` finds between sets of one cluster, enough of them to connect all.
 
-    In a large cluster every set first meets a few hubs. Most near copies of one text are
-    connected by that, and two sets that are need no comparison; the others meet every set.
+    A small cluster meets as a whole, a larger one band by band. There every set first
+    meets a few hubs. Most near copies of one text are connected by that, and two sets
+    that are need no comparison; the others meet every set.
     """
-    one_each = sizes.join(clusters, "set_id").groupBy("set_id", "cluster", "band").agg(F.min(id).alias(id))
+    totals = sets.groupBy("cluster").agg(F.count(F.lit(1)).alias("total"))
+    sets = stored(sets.join(totals, "cluster"))
     # A pair meets in the band of its larger set, where the smaller one is a guest if it has another.
+    whole = F.array(F.struct(F.lit(-1).alias("band"), F.lit(True).alias("own")))
     bands = F.array(
         F.struct("band", F.lit(True).alias("own")), F.struct((F.col("band") + 1).alias("band"), F.lit(False).alias("own"))
     )
-    members = one_each.select(id, "set_id", "cluster", F.explode(bands).alias("in")).select(id, "set_id", "cluster", "in.*")
+    members = sets.withColumn("in", F.explode(F.when(F.col("total") <= BLOCK_SETS, whole).otherwise(bands)))
+    members = members.drop("band", "total").select("*", "in.*").drop("in")
     counts = members.groupBy("cluster", "band").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("needed"))
     members = stored(members.join(counts.where("needed AND n > 1"), ["cluster", "band"]))
 
-    def met(placed: DataFrame) -> DataFrame:
-        return stored(_compared(texts, placed, id, text, words, numerator, denominator))
-
     hub = F.pmod(F.xxhash64("set_id"), F.col("n")) < HUBS
-    links = met(members.withColumn("open", (F.col("n") <= BLOCK_SETS) | hub))
+    links = stored(compared(_placed(members.withColumn("open", (F.col("n") <= BLOCK_SETS) | hub))))
     large = members.where(F.col("n") > BLOCK_SETS)
     if large.isEmpty():
         return links
@@ -246,13 +271,14 @@ def _verified(
     sized = rooted.groupBy("cluster", "band", "component").agg(F.count(F.lit(1)).alias("held"))
     largest = sized.groupBy("cluster", "band").agg(F.max_by("component", F.struct("held", "component")).alias("largest"))
     rest = rooted.join(largest, ["cluster", "band"]).withColumn("open", F.col("component") != F.col("largest"))
-    return links.unionByName(met(rest))
+    # Components stand for the links they came from, so joining them again takes few rounds.
+    found = joined.where("set_id != component").select(F.col("set_id").alias("a"), F.col("component").alias("b"))
+    return found.unionByName(stored(compared(_placed(rest))))
 
 
-def _compared(
-    texts: DataFrame, members: DataFrame, id: str, text: str, words: int, numerator: int, denominator: int
-) -> DataFrame:
-    """Links among the sets of each cluster and band, but for pairs in which neither set is ``open``."""
+def _placed(members: DataFrame) -> DataFrame:
+    """``members`` with the tasks each takes part in, so that every pair of a cluster and band
+    meets in one of them, but for pairs in which neither set is ``open``."""
     group = ["cluster", "band"]
     blocks = members.groupBy(group).agg(
         F.ceil(F.count_if("open") / BLOCK_SETS).cast("int").alias("open_blocks"),
@@ -266,8 +292,36 @@ def _compared(
         F.sequence(F.lit(0), last),
         lambda other: F.struct("set_id", *group, F.least(block, other).alias("low"), F.greatest(block, other).alias("high")),
     )
-    placed = members.join(blocks.where("open_blocks > 0"), group)
-    places = stored(placed.groupBy(id).agg(F.flatten(F.collect_list(tasks)).alias("places")))
+    return members.join(blocks.where("open_blocks > 0"), group).withColumn("tasks", tasks)
+
+
+def _compared_sketches(placed: DataFrame, numerator: int, denominator: int) -> DataFrame:
+    """Links among the sets of each task that their sketches allow to be similar."""
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        width = frame["sketch"].str.len().min()
+        sketches = np.stack([_folded(sketch, width) for sketch in frame["sketch"]])
+        sizes = frame["n_shingles"].to_numpy()
+        apart = np.stack([np.bitwise_count(sketches ^ one).sum(1, dtype=np.int64) for one in sketches])
+        allowed = (denominator + numerator) * apart <= (denominator - numerator) * (sizes[:, None] + sizes)
+        return _links(frame["set_id"].to_numpy(), _roots(allowed))
+
+    rows = placed.select("n_shingles", "sketch", F.explode("tasks").alias("task")).select("n_shingles", "sketch", "task.*")
+    return rows.groupBy("cluster", "band", "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def _folded(sketch: bytes, width: int) -> np.ndarray:
+    cells = np.frombuffer(sketch, np.uint64)
+    while cells.nbytes > width:
+        cells = cells[: len(cells) // 2] ^ cells[len(cells) // 2 :]
+    return cells
+
+
+def _compared(
+    texts: DataFrame, placed: DataFrame, id: str, text: str, words: int, numerator: int, denominator: int
+) -> DataFrame:
+    """Links among the sets of each task that are similar indeed."""
+    places = stored(placed.groupBy(id).agg(F.flatten(F.collect_list("tasks")).alias("places")))
     gathered = pa.schema(
         [("set_id", pa.int64()), ("cluster", pa.int64()), *((n, pa.int32()) for n in ("band", "low", "high")), ("grams", pa.binary())]
     )
@@ -282,14 +336,16 @@ def _compared(
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         grams = [np.frombuffer(g, np.uint64) for g in frame["grams"]]
-        roots = _linked(grams, numerator, denominator)
-        owners = frame["set_id"].to_numpy()
-        moved = roots != np.arange(len(roots))
-        return pd.DataFrame({"a": owners[moved], "b": owners[roots[moved]]})
+        return _links(frame["set_id"].to_numpy(), _linked(grams, numerator, denominator))
 
     task = "set_id long, cluster long, band int, low int, high int, grams binary"
     met = texts.join(small_side(places), id).select("places", text).mapInArrow(gather, task)
-    return met.groupBy(*group, "low", "high").applyInPandas(compare, "a long, b long")
+    return met.groupBy("cluster", "band", "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def _links(owners: np.ndarray, roots: np.ndarray) -> pd.DataFrame:
+    moved = roots != np.arange(len(roots))
+    return pd.DataFrame({"a": owners[moved], "b": owners[roots[moved]]})
 
 
 def _linked(grams: list[np.ndarray], numerator: int, denominator: int) -> np.ndarray:
@@ -308,8 +364,12 @@ def _linked(grams: list[np.ndarray], numerator: int, denominator: int) -> np.nda
         held[owner[a:b], gram[a:b] - first] = 1
         shared += held @ held.T
     shared = shared.astype(np.int64)
-    similar = denominator * shared >= numerator * (sizes[:, None] + sizes - shared)
-    roots = np.arange(len(grams))
+    return _roots(denominator * shared >= numerator * (sizes[:, None] + sizes - shared))
+
+
+def _roots(similar: np.ndarray) -> np.ndarray:
+    """The first row that each is connected with."""
+    roots = np.arange(len(similar))
     while True:
         least = np.where(similar, roots, len(roots)).min(1)
         least = np.minimum(least, roots)[np.minimum(least, roots)]

@@ -171,3 +171,15 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "q/w.txt": (None, None),
         None: (None, None),
     }
+
+
+def test_sketches_never_part_sets_further_than_they_are():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 900):
+        both = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        one, other = (np.append(both, rng.integers(0, 1 << 63, size // 8).astype(np.uint64)) for _ in range(2))
+        wide, narrow = similar_sets._sketch(one, 4 * size), similar_sets._sketch(other, size)
+        folded = similar_sets._folded(wide, len(narrow))
+        assert folded.tobytes() == similar_sets._sketch(one, size)
+        apart = np.bitwise_count(folded ^ similar_sets._folded(narrow, len(narrow))).sum()
+        assert apart <= len(np.setxor1d(one, other))
