@@ -34,6 +34,7 @@ from casetrail.session import stored
 
 # Parts of a group of partitions, and the differences a group tolerates.
 PARTS, TOLERATED = 3, 1
+SUBSETS = np.array(list(combinations(range(PARTS), PARTS - TOLERATED)))
 # Sets of one cluster and band that are compared with as many others in one task.
 BLOCK_SETS = 512
 # Sets of a larger cluster and band that all others are compared with first.
@@ -73,21 +74,25 @@ class Band:
                 return needed + spare, spare
             spare += 1
 
+    @cached_property
+    def edges(self) -> np.ndarray:
+        """Where the parts, ranges of the hashed domain, end; the last one's end is left out."""
+        parts = self.groups[0] * PARTS
+        return np.array([i * (1 << 64) // parts for i in range(1, parts)], np.uint64)
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        """A hash for each subset of parts in each group."""
+        groups = np.arange(self.groups[0], dtype=np.uint64)[:, None] * np.uint64(64)
+        return mix(groups + np.arange(len(SUBSETS), dtype=np.uint64) + np.uint64(self.index << 40))
+
     def signatures(self, grams: np.ndarray) -> np.ndarray:
         """One 64-bit signature for each subset of parts in each group; ``grams`` ascend."""
         groups, spare = self.groups
-        parts = groups * PARTS
-        # A part is a range of the hashed domain.
-        edges = (np.arange(parts + 1, dtype=object) * (1 << 64) // parts)[1:-1].astype(np.uint64) if parts > 1 else np.zeros(0, np.uint64)
-        bounds = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
-        sums, sizes = (sums[bounds[1:]] - sums[bounds[:-1]]).reshape(groups, PARTS), np.diff(bounds).reshape(groups, PARTS)
-        signed, filled = [], []
-        for number, subset in enumerate(combinations(range(PARTS), PARTS - TOLERATED)):
-            places = np.arange(groups, dtype=np.uint64) * np.uint64(64) + np.uint64(number)
-            signed.append(mix(sums[:, subset].sum(1, dtype=np.uint64) + mix(places + np.uint64(self.index << 40))))
-            filled.append(sizes[:, subset].sum(1) > 0)
-        signed, filled = np.stack(signed, 1), np.stack(filled, 1)
+        bounds = np.concatenate([[0], np.searchsorted(grams, self.edges), [len(grams)]])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])[bounds]
+        signed = mix(np.diff(sums).reshape(groups, PARTS)[:, SUBSETS].sum(2) + self.places)
+        filled = np.diff(bounds).reshape(groups, PARTS)[:, SUBSETS].any(2)
         return signed.ravel() if (~filled.all(1)).sum() > spare else signed[filled]
 
 
