@@ -1,6 +1,6 @@
 """Long byte strings that occur more than once, found by sorting sparse suffixes.
 
-Every string of ``SPAN`` bytes is looked after by one anchor: the place in it whose
+Every string of ``span`` bytes is looked after by one anchor: the place in it whose
 next ``CORE`` bytes hash lowest. Equal strings have their anchors at the same place,
 so only suffixes that start at anchors need sorting, and of those only the ones whose
 core occurs again. Tasks sort their suffixes into runs, front-coded by the length of
@@ -8,11 +8,14 @@ the prefix shared with the one before. Runs that may hold equal suffixes meet in
 task, where a loser tree merges them; it carries the known common prefixes along and
 never compares them again. Strings that start before the anchor are equal if the bytes
 up to the anchor and enough of the common prefix are.
+
+Strings of so many words are found the same way, with every word as a code of
+``WORD_CODE`` bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,41 +28,42 @@ from casetrail.session import stored
 
 SPAN = 400
 CORE = 64
-# Cores that start inside one span.
-REACH = SPAN - CORE + 1
+# Bytes of the hash that stands for a word.
+WORD_CODE = 8
 # Suffixes that meet in one task on average.
 MERGE_ROWS = 30_000
 
 KEY = ["doc_id", "text_id"]
 
 
-def _anchors(data: np.ndarray, bounds: np.ndarray, hashes: RollingHash) -> tuple[np.ndarray, ...]:
+def _anchors(data: np.ndarray, bounds: np.ndarray, hashes: RollingHash, span: int) -> tuple[np.ndarray, ...]:
     """``at``, ``low``, ``high``, ``core`` and row of each anchor of the texts in ``data``.
 
     The spans that start from ``low`` to ``high`` are those it looks after.
     """
-    if len(data) < SPAN:
+    if len(data) < span:
         return (np.zeros(0, np.int64),) * 5
+    reach = span - CORE + 1  # cores that start inside one span
     starts = np.arange(len(data) - CORE + 1)
     cores = hashes.ranges(hashes.sums(data), starts, starts + CORE)
     # The upper half orders, the lower half tells the place: of equal cores the first wins.
     ranked = (cores & np.uint64(0xFFFFFFFF00000000)) | starts.astype(np.uint64)
-    blocks = np.full(-(-len(ranked) // REACH) * REACH, np.uint64(0xFFFFFFFFFFFFFFFF))
+    blocks = np.full(-(-len(ranked) // reach) * reach, np.uint64(0xFFFFFFFFFFFFFFFF))
     blocks[: len(ranked)] = ranked
-    blocks = blocks.reshape(-1, REACH)
+    blocks = blocks.reshape(-1, reach)
     ahead = np.minimum.accumulate(blocks, 1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    spans = len(data) - SPAN + 1
-    lowest = np.minimum(behind[:spans], ahead[REACH - 1 : REACH - 1 + spans])
+    spans = len(data) - span + 1
+    lowest = np.minimum(behind[:spans], ahead[reach - 1 : reach - 1 + spans])
     at = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
     opens = np.ones(spans + 1, bool)
     opens[1:-1] = at[1:] != at[:-1]
-    for edge in (bounds, bounds - SPAN + 1):  # texts begin, and no more spans fit in
+    for edge in (bounds, bounds - span + 1):  # texts begin, and no more spans fit in
         opens[edge[(edge >= 0) & (edge < spans)]] = True
     low = np.flatnonzero(opens)
     low, high = low[:-1], low[1:] - 1
     row = np.searchsorted(bounds, low, "right") - 1
-    inside = low + SPAN <= bounds[row + 1]
+    inside = low + span <= bounds[row + 1]
     low, high, row = low[inside], high[inside], row[inside]
     return at[low], low, high, cores[at[low]].view(np.int64), row
 
@@ -133,7 +137,7 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
             node //= 2
 
 
-def _repeated(shared: np.ndarray, lefts: list[bytes], nearest: np.ndarray, farthest: np.ndarray) -> tuple[np.ndarray, ...]:
+def _repeated(shared: np.ndarray, lefts: list[bytes], nearest: np.ndarray, farthest: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
     """``(suffix, from, to)``: distances before the anchor at which repeated spans start.
 
     ``shared`` are the common prefixes of neighbouring sorted suffixes, ``lefts`` the bytes
@@ -150,7 +154,7 @@ def _repeated(shared: np.ndarray, lefts: list[bytes], nearest: np.ndarray, farth
         now = np.zeros(count, bool)
         alive = np.flatnonzero((nearest <= distance) & (distance <= farthest))
         if len(alive):
-            alike = np.cumsum(shared < SPAN - distance).astype(np.uint64)[alive]
+            alike = np.cumsum(shared < span - distance).astype(np.uint64)[alive]
             whole = mix(left_hash[alive] + mix(alike))
             _, group, size = np.unique(whole, return_inverse=True, return_counts=True)
             now[alive] = size[group] > 1
@@ -163,8 +167,8 @@ def _repeated(shared: np.ndarray, lefts: list[bytes], nearest: np.ndarray, farth
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_id``, ``begin`` and ``end`` of bytes covered by repeated spans.
+def repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
+    """``doc_id``, ``text_id``, ``begin`` and ``end`` of bytes covered by repeated strings of ``span`` bytes.
 
     ``docs`` has a long ``doc_id``, ``text`` and ``text_id`` (a hash of the text). The
     ranges of one text may overlap.
@@ -174,7 +178,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         hashes = RollingHash()
         for batch in batches:
             for first, data, bounds in text_slices(batch.column("text")):
-                at, low, high, core, row = _anchors(data, bounds, hashes)
+                at, low, high, core, row = _anchors(data, bounds, hashes, span)
                 begin = bounds[row]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).take(pa.array(first + row)) for c in KEY), *(pa.array(x - begin) for x in (at, low, high)), pa.array(core)],
@@ -198,7 +202,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     owner = [batch.column(c)[first + row].as_py() for c in KEY]
                     for place in batch.column("places")[first + row].as_py():
                         at, low, high = (begin + place[x] for x in ("at", "low", "high"))
-                        entry = raw[at : high + SPAN], raw[low:at], *owner, place["at"], at - high
+                        entry = raw[at : high + span], raw[low:at], *owner, place["at"], at - high
                         runs.setdefault(place["bucket"], []).append(entry)
                 coded = []
                 for bucket, entries in runs.items():
@@ -242,9 +246,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         doc, text, at, nearest = np.concatenate(numbers, 1)[:, order]
         ordered = [lefts[i] for i in order]
         farthest = np.array([len(x) for x in ordered])
-        suffix, least, most = _repeated(np.array(shared), ordered, nearest, farthest)
+        suffix, least, most = _repeated(np.array(shared), ordered, nearest, farthest, span)
         return pd.DataFrame(
-            {"doc_id": doc[suffix], "text_id": text[suffix], "begin": at[suffix] - most, "end": at[suffix] - least + SPAN}
+            {"doc_id": doc[suffix], "text_id": text[suffix], "begin": at[suffix] - most, "end": at[suffix] - least + span}
         )
 
     sorted_runs = docs.join(places, KEY).mapInArrow(sort, "bucket int, " + ", ".join(f"{n} binary" for n in names))
@@ -256,20 +260,72 @@ def _cut(joined: bytes, sizes: np.ndarray) -> Iterator[bytes]:
     return (joined[a:b] for a, b in zip([0, *ends], ends))
 
 
-def remove_repeats(docs: DataFrame, whole_letters: bool = False) -> DataFrame:
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts in ``data`` begin and end; ASCII white space parts them."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+    begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+    edges = bounds[1:-1]
+    edges = edges[(edges > 0) & (edges < len(data))]
+    across = edges[inside[edges] & inside[edges + 1]]
+    begins[across] = ends[across] = True
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with each word replaced by its hash."""
+    hashes = RollingHash()
+    for batch in batches:
+        for first, data, bounds in text_slices(batch.column("text")):
+            begins, ends = _words(data, bounds)
+            codes = hashes.ranges(hashes.sums(data), begins, ends)
+            offsets = (np.searchsorted(begins, bounds) * WORD_CODE).astype(np.int32)
+            coded = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(codes.tobytes())])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, len(coded)) for c in KEY), coded], [*KEY, "text"])
+
+
+def _long_worded(words: int):
+    """Keeps the texts with a string of ``SPAN`` bytes that holds fewer than ``words`` words between its ends."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keeps = []
+            for _, data, bounds in text_slices(batch.column("text")):
+                begins, ends = _words(data, bounds)
+                for low, high in zip(bounds[:-1], bounds[1:]):
+                    a, b = np.searchsorted(begins, (low, high)) if high - low >= SPAN else (0, 0)
+                    opens, closes = np.r_[low, begins[a:b]], np.r_[ends[a:b], high]
+                    last = np.minimum(np.arange(len(opens)) + words - 1, len(closes) - 1)
+                    keeps.append(high - low >= SPAN and bool((closes[last] - opens >= SPAN).any()))
+            yield batch.filter(pa.array(keeps, pa.bool_()))
+
+    return keep
+
+
+def remove_repeats(docs: DataFrame, whole_letters: bool = False, words: int | None = None) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary).
 
     Removed is every byte of ``text`` (as UTF-8) covered by a string of ``SPAN`` bytes that
     starts anywhere else too, in the same text or another; all occurrences go, judged on the
     input. ``n_spans`` counts the maximal removed ranges. With ``whole_letters``, ranges
-    shrink to whole characters, so that ``kept`` is valid UTF-8. NULL counts as empty.
+    shrink to whole characters, so that ``kept`` is valid UTF-8. With ``words``, strings of
+    so many words go too, however short; white space between them may differ. NULL counts as empty.
     Repeated rows are repeats of each other; rows without a ``doc_id`` are left out. Other
     columns stay, but those named like a result are replaced.
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     docs = docs.drop(*added, "text_id").where(F.col("doc_id").isNotNull()).withColumn("text_id", F.xxhash64("text"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text_id", "text")
-    spans = repeated_spans(texts).groupBy(*KEY).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    if words is None:
+        spans = repeated_spans(texts).groupBy(*KEY).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    else:
+        # Any other string of SPAN bytes holds enough words to be found by them.
+        long_worded = stored(texts.mapInArrow(_long_worded(words), texts.schema))
+        coded = texts.mapInArrow(_word_codes, "doc_id long, text_id long, text binary")
+        found = repeated_spans(long_worded).withColumn("coded", F.lit(False)).unionByName(
+            repeated_spans(coded, words * WORD_CODE).withColumn("coded", F.lit(True))
+        )
+        spans = found.groupBy(*KEY).agg(F.collect_set(F.struct("begin", "end", "coded")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -294,13 +350,24 @@ def remove_repeats(docs: DataFrame, whole_letters: bool = False) -> DataFrame:
     return found.drop("text_id")
 
 
-def _without(text: bytes, spans: list[dict], whole_letters: bool) -> tuple[int, int, int, bytes]:
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
     merged: list[list[int]] = []
-    for begin, end in sorted((s["begin"], s["end"]) for s in spans):
+    for begin, end in sorted(ranges):
         if merged and begin <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([begin, end])
+    return merged
+
+
+def _without(text: bytes, spans: list[dict], whole_letters: bool) -> tuple[int, int, int, bytes]:
+    ranges = [(s["begin"], s["end"]) for s in spans if not s.get("coded")]
+    if len(ranges) < len(spans):
+        begins, ends = _words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        # Codes of different words may begin or end alike, so only whole ones count.
+        for begin, end in _merged((-(-s["begin"] // WORD_CODE), s["end"] // WORD_CODE) for s in spans if s.get("coded")):
+            ranges.append((int(begins[begin]), int(ends[end - 1])))
+    merged = _merged(ranges)
     if whole_letters:
         for span in merged:
             while span[0] < len(text) and text[span[0]] & 0xC0 == 0x80:

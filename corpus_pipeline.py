@@ -29,8 +29,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out long passages that occur more than once; every document stays."""
-    cut = repeats.remove_repeats(docs, whole_letters=True)
+    """Cut out passages of over 50 words that occur more than once; every document stays."""
+    cut = repeats.remove_repeats(docs, whole_letters=True, words=51)
     text = F.when(F.col("text").isNotNull(), F.decode("kept", "UTF-8"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -83,6 +83,19 @@ def test_repeated_spans_equal_all_windows(docs, texts):
         assert row["n_removed"] == gone.sum() and row["n_spans"] == (np.diff(np.r_[0, gone.astype(int)]) == 1).sum()
 
 
+def test_repeated_words_go_however_short(spark):
+    rng = random.Random(6)
+    passage, short, blob = prose(rng, 51), prose(rng, 50), "x" * 5 + "".join(rng.choices("abcdef", k=500))
+    short = " ".join(word[:3] for word in short.split())
+    passage = " ".join(word[:4] for word in passage.split())
+    texts = [f"Début {i} {part} {i} fin" for part in (passage, short, blob) for i in range(2)] + [passage.replace(" ", "\n"), "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(rows, True, 51).collect()}
+    gone = {0: "Début 0  0 fin", 1: "Début 1  1 fin", 4: "Début 00 fin", 5: "Début 11 fin", 6: ""}
+    assert len(passage) < repeats.SPAN
+    assert kept == {i: gone.get(i, text or "") for i, text in enumerate(texts)}
+
+
 def test_runs_merge_in_order_with_common_prefixes():
     rng = random.Random(3)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randrange(9))) for _ in range(n)) for n in (0, 1, 30, 17, 5)]
