@@ -22,10 +22,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares most five-word runs."""
-    groups = similar_sets.similar_documents(docs, words=5, numerator=8, denominator=10)
-    others = stored(groups.where("component_id != doc_id").select("doc_id"))
-    return docs.join(small_side(others), "doc_id", "left_anti")
+    """Keep one row of each group that shares most five-word runs: that with the smallest id.
+
+    Rows are told apart by id and text, as an id may stand on several rows.
+    """
+    rows = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    groups = similar_sets.similar_documents(rows, words=5, numerator=8, denominator=10, id="row_id")
+    named = groups.select("row_id", "component_id").distinct().join(rows.select("row_id", "doc_id").distinct(), "row_id")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_id")).alias("first"))
+    kept = stored(first.select("first.row_id"))
+    return rows.join(small_side(kept), "row_id", "left_semi").dropDuplicates(["row_id"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
