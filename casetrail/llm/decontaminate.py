@@ -4,7 +4,8 @@ Texts become templates: numbers, names inside sentences and units after numbers
 turn into typed slots. Windows of template words are joined by hash with those of
 the benchmark. Where they meet, the whole item is laid beside the document: enough
 of its template must agree, and each value in a slot must always have been
-replaced by the same other value.
+replaced by the same other value. An item may lie beside a document in several ways;
+one that passes is enough, and else they count together, as words may have been put in.
 """
 
 from __future__ import annotations
@@ -46,6 +47,19 @@ def _windows(words: Column, stride: int) -> Column:
     return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, WINDOW)).alias("hash")))
 
 
+def _judged(pairs: Column, n_words: Column) -> Column:
+    """``share`` and ``verbatim`` of an item's words and those they agree with; NULL if they do not make the item."""
+    slots = F.filter(pairs, lambda p: p["item"].startswith(SLOT))
+    values = F.array_distinct(F.transform(slots, lambda p: p["item"]))
+    replacements = F.array_distinct(F.transform(slots, lambda p: F.struct(p["item"], p["doc"])))
+    share = F.size(F.array_distinct(F.transform(pairs, lambda p: p["at"]))) / n_words
+    verbatim = F.forall(pairs, lambda p: p["item"] == p["doc"])
+    return F.when(
+        (share >= LEAST_SHARE) & (F.size(values) == F.size(replacements)),
+        F.struct(share.alias("share"), verbatim.alias("verbatim")),
+    )
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per (``doc_id``, ``item_id``) of a document that holds an item.
 
@@ -84,17 +98,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda word, i: F.struct(i.alias("at"), word.alias("item"), F.get("words", F.col("shift") + i).alias("doc")),
     )
     agree = F.filter(pairs, lambda p: F.substring_index(p["item"], PART, 1) == F.substring_index(p["doc"], PART, 1))
-    found = beside.select("doc_id", "item_id", F.size("item_words").alias("n_words"), F.explode(agree).alias("pair")).distinct()
-    slot = F.when(F.col("pair.item").startswith(SLOT), F.col("pair.item"))
-    return (
-        found.groupBy("doc_id", "item_id", "n_words")
-        .agg(
-            F.countDistinct("pair.at").alias("n_found"),
-            F.countDistinct(slot).alias("values"),
-            F.countDistinct(F.when(slot.isNotNull(), F.struct("pair.item", "pair.doc"))).alias("replacements"),
-            F.bool_or(F.col("pair.item") != F.col("pair.doc")).alias("changed"),
-        )
-        .withColumn("share", F.col("n_found") / F.col("n_words"))
-        .where((F.col("share") >= LEAST_SHARE) & (F.col("values") == F.col("replacements")))
-        .select("doc_id", "item_id", "share", "changed")
+    laid = beside.select("doc_id", "item_id", F.size("item_words").alias("n_words"), agree.alias("pairs"))
+    judged = (
+        laid.withColumn("alone", _judged(F.col("pairs"), F.col("n_words")))
+        .groupBy("doc_id", "item_id", "n_words")
+        .agg(F.max("alone").alias("alone"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+        .withColumn("found", F.coalesce("alone", _judged(F.col("pairs"), F.col("n_words"))))
+    )
+    return judged.where(F.col("found").isNotNull()).select(
+        "doc_id", "item_id", F.col("found.share").alias("share"), (~F.col("found.verbatim")).alias("changed")
     )

@@ -146,6 +146,17 @@ def test_leaks_are_found_with_other_values_too(spark):
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_beside_other_versions_of_the_item(spark):
+    item = "a train leaves with Anna at 7 km from the old mill and Anna meets 12 friends near the river"
+    numbers = "add up these now " + " ".join(map(str, range(20, 34))) + " and name the sum"
+    put_in = item.replace("from the old", "from the very old")
+    texts = [f"{item}. Later {item.replace('12', '40')}.", f"So {numbers}.", put_in]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(5, item), (6, numbers)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["share"], r["changed"]) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {(0, 5): (1.0, False), (1, 6): (1.0, False), (2, 5): (1.0, False)}
+
+
 def test_url_rules(spark):
     listed = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/en/1", "block"), ("com", "/de/", "block")], "host string, path string, verdict string")
     urls = {
