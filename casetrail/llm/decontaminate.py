@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 from casetrail.llm.sizes import small_side
 from casetrail.session import stored
 
+# Template words that must agree in a row; all of them in shorter items.
 WINDOW = 8
-# Documents give a window every STRIDE words, items one at every word: a shared run
-# of WINDOW + STRIDE - 1 template words is always met.
-STRIDE = 4
 # Share of an item's template words that must agree.
 LEAST_SHARE = 0.6
 
@@ -41,10 +39,10 @@ def _template(words: Column) -> Column:
     return F.transform(words, lambda word: F.substring_index(word, PART, 1))
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """``at`` and ``hash`` of the windows that begin at every ``stride``-th word."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(stride)))
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, WINDOW)).alias("hash")))
+def _windows(words: Column, length: Column) -> Column:
+    """``at`` and ``hash`` of the windows of ``length`` words; fewer words are one window."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
+    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, length)).alias("hash")))
 
 
 def _judged(pairs: Column, n_words: Column) -> Column:
@@ -54,8 +52,10 @@ def _judged(pairs: Column, n_words: Column) -> Column:
     replacements = F.array_distinct(F.transform(slots, lambda p: F.struct(p["item"], p["doc"])))
     share = F.size(F.array_distinct(F.transform(pairs, lambda p: p["at"]))) / n_words
     verbatim = F.forall(pairs, lambda p: p["item"] == p["doc"])
+    # With other values, nothing is left of slots alone.
+    same = verbatim | (F.size(slots) < F.size(pairs))
     return F.when(
-        (share >= LEAST_SHARE) & (F.size(values) == F.size(replacements)),
+        (share >= LEAST_SHARE) & (F.size(values) == F.size(replacements)) & same,
         F.struct(share.alias("share"), verbatim.alias("verbatim")),
     )
 
@@ -64,22 +64,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per (``doc_id``, ``item_id``) of a document that holds an item.
 
     ``share`` of the item's template words were found, and ``changed`` says whether a
-    slot holds another value than in the item. Items of fewer than ``WINDOW`` words and
-    rows without an id or text find nothing; repeated rows give one result; other
-    columns are left out.
+    slot holds another value than in the item. Items without words and rows without an
+    id or text find nothing; repeated rows give one result; other columns are left out.
     """
     items = stored(
         benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
         .select("item_id", template_words(F.col("text")).alias("item_words")).distinct()
+        .where(F.size("item_words") > 0).withColumn("length", F.least(F.size("item_words"), F.lit(WINDOW)))
     )
+    lengths = [row["length"] for row in items.select("length").distinct().collect()] or [WINDOW]
     keys = stored(
-        items.select("item_id", F.explode(_windows(_template(F.col("item_words")), 1)).alias("w"))
+        items.select("item_id", F.explode(_windows(_template(F.col("item_words")), F.col("length"))).alias("w"))
         .select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"))
     )
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     met = (
         texts.select("doc_id", _template(template_words(F.col("text"))).alias("words"))
-        .select("doc_id", F.explode(_windows(F.col("words"), STRIDE)).alias("w"))
+        .select("doc_id", F.explode(F.concat(*(_windows(F.col("words"), F.lit(n)) for n in lengths))).alias("w"))
         .select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
         .join(small_side(keys), "hash")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))

@@ -157,6 +157,15 @@ def test_leaks_beside_other_versions_of_the_item(spark):
     assert found == {(0, 5): (1.0, False), (1, 6): (1.0, False), (2, 5): (1.0, False)}
 
 
+def test_short_leaks_are_found_at_every_place(spark):
+    items = ["name the longest river", "which of these birds can not fly far", "12 km", "?"]
+    texts = [f"{'so ' * before}{item} then" for item in items[:3] for before in range(4)] + ["30 km", "name the river", "", "longest"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    listed = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, listed).collect()}
+    assert found == {(4 * item + before, item) for item in range(3) for before in range(4)}
+
+
 def test_url_rules(spark):
     listed = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/en/1", "block"), ("com", "/de/", "block")], "host string, path string, verdict string")
     urls = {
