@@ -16,7 +16,12 @@ from casetrail.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Rows without an id get a negative one made from their text, so that every stage judges them.
+    """
+    made = F.xxhash64("text").bitwiseOR(F.lit(-(2**63)))
+    docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
     poor = stored(jobs.scored_quality(docs, read_table(spark, folder, "labels")).where("predicted = 0").select("doc_id"))
     return docs.join(small_side(poor), "doc_id", "left_anti")
 
