@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -194,3 +195,29 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return blocks.mapInArrow(unpack, schema).join(F.broadcast(before), "part").select(
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"
     )
+
+
+def read_documents(spark: SparkSession, path: str, chosen: list[int]) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids`` (little-endian 32-bit) of the documents with the ``chosen`` ids.
+
+    Only their own offsets and token ids are decoded; blocks without any of them are skipped.
+    """
+    schema = T.StructType.fromDDL("doc_id long, n_tokens long, ids binary")
+    wanted = pa.array(chosen, pa.int64())
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                width, low_bits = (batch.column(name)[row].as_py() for name in ("width", "low_bits"))
+                lows, highs, ids = (batch.column(name)[row].as_buffer() for name in ("lows", "highs", "ids"))
+                names = batch.column("doc_ids")[row].values
+                bounds = Boundaries(len(names), low_bits, lows, highs)
+                found = []
+                for i in np.flatnonzero(pc.is_in(names, wanted).to_numpy(zero_copy_only=False)).tolist():
+                    start, end = bounds.select(i - 1) if i else 0, bounds.select(i)
+                    own = np.frombuffer(ids, f"<u{width}", end - start, start * width)
+                    found.append({"doc_id": names[i].as_py(), "n_tokens": end - start, "ids": own.astype("<u4").tobytes()})
+                yield pa.RecordBatch.from_pylist(found, pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())]))
+
+    held = F.arrays_overlap("doc_ids", F.lit(chosen).cast("array<long>"))
+    return spark.read.schema(BLOCK_SCHEMA).parquet(path).where(held).mapInArrow(fetch, schema)

@@ -79,6 +79,15 @@ def test_token_store_round_trip(spark, odd, tmp_path):
         start += len(ids)
 
 
+def test_chosen_documents_are_read_alone(spark, odd, tmp_path):
+    token_store.write_store(odd, str(tmp_path / "store"), tokenizer_path("word_bpe_49k.json"), end_id=1)
+    whole = {r["doc_id"]: (r["n_tokens"], r["ids"]) for r in token_store.read_store(spark, str(tmp_path / "store")).collect()}
+    chosen = [0, 3, len(ODD_TEXTS) - 1]
+    found = token_store.read_documents(spark, str(tmp_path / "store"), [*chosen, 10**9]).collect()
+    assert {r["doc_id"]: (r["n_tokens"], r["ids"]) for r in found} == {i: whole[i] for i in chosen}
+    assert token_store.read_documents(spark, str(tmp_path / "store"), []).count() == 0
+
+
 def test_empty_token_store(spark, odd, tmp_path):
     token_store.write_store(odd.limit(0), str(tmp_path / "store"), tokenizer_path("word_bpe_49k.json"), end_id=1)
     assert token_store.read_store(spark, str(tmp_path / "store")).count() == 0
