@@ -10,8 +10,9 @@ every match is encoded by itself; decoding looks the byte strings up again.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from casetrail.llm.pieces import MEMO_ENTRIES, SpacedPieces
+from casetrail.llm.pieces import MEMO_ENTRIES, MEMO_WORD_BYTES, SpacedPieces, emptied_after
 from casetrail.llm.text_bytes import as_bytes
 
 # Splits a text into contractions, words, numbers, marks and white space.
@@ -87,7 +88,7 @@ class BytePairCodec:
             found = self.whole.get(raw) or np.array(self.model.encode(as_letters(raw)), "<u4").tobytes()
             if len(self.words) >= MEMO_ENTRIES // 4:
                 self.words.clear()
-            if len(word) < 64:
+            if len(word) <= MEMO_WORD_BYTES:
                 self.words[word] = found
         return found
 
@@ -95,7 +96,12 @@ class BytePairCodec:
         return b"".join(self.pieces.parts(text))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.vocabulary.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return spell(self.vocabulary, ids)
+
+
+def spell(vocabulary: list[bytes], ids: bytes) -> bytes:
+    """The byte strings of little-endian 32-bit ids, joined."""
+    return b"".join(map(vocabulary.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -111,31 +117,38 @@ def encode(docs: DataFrame, ranks_path: str, id: str = "doc_id", text: str = "te
     are ordinary text. Repeated rows each get a row; other columns are left out.
     ``ranks_path`` must be readable on every executor.
     """
-    return _apply(docs.select(id, text), text, "ids", lambda: codec(ranks_path).encode)
+
+    @contextmanager
+    def encoder() -> Iterator[Callable[[bytes], bytes]]:
+        pairs = codec(ranks_path)
+        with emptied_after(pairs.pieces, pairs.words):
+            yield pairs.encode
+
+    return _apply(docs.select(id, text), text, "ids", encoder)
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
     """``encoded`` with a column ``decoded``: the bytes its ids stand for (NULL: empty)."""
-    return _apply(encoded, ids, "decoded", lambda: codec(ranks_path).decode, keep=True)
+    return _apply(encoded, ids, "decoded", lambda: nullcontext(partial(spell, read_ranks(ranks_path))), keep=True)
 
 
-def _apply(frame: DataFrame, source: str, target: str, function, keep: bool = False) -> DataFrame:
+def _apply(frame: DataFrame, source: str, target: str, function: Callable[[], AbstractContextManager], keep: bool = False) -> DataFrame:
     """Add ``target``, the binary result for each value of ``source``, batch by batch."""
     names = [c for c in frame.columns if keep or c != source]
     schema = T.StructType([*(frame.schema[c] for c in names), T.StructField(target, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = function()
-        for batch in batches:
-            values = as_bytes(batch.column(source))
-            first = size = 0
-            made: list[bytes] = []
-            for row in range(len(values)):
-                made.append(convert(values[row].as_py()))
-                size += len(made[-1])
-                if size >= OUTPUT_BYTES or row == len(values) - 1:
-                    kept = [batch.column(c).slice(first, len(made)) for c in names]
-                    yield pa.RecordBatch.from_arrays([*kept, pa.array(made, pa.binary())], [*names, target])
-                    first, size, made = row + 1, 0, []
+        with function() as convert:
+            for batch in batches:
+                values = as_bytes(batch.column(source))
+                first = size = 0
+                made: list[bytes] = []
+                for row in range(len(values)):
+                    made.append(convert(values[row].as_py()))
+                    size += len(made[-1])
+                    if size >= OUTPUT_BYTES or row == len(values) - 1:
+                        kept = [batch.column(c).slice(first, len(made)) for c in names]
+                        yield pa.RecordBatch.from_arrays([*kept, pa.array(made, pa.binary())], [*names, target])
+                        first, size, made = row + 1, 0, []
 
     return frame.mapInArrow(run, schema)

@@ -8,15 +8,28 @@ and common ones only once.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 # Entries kept per worker, about 200 bytes each; a full memo starts afresh.
 MEMO_ENTRIES = 1_000_000
+# Longer words are rare, and encoded anew each time.
+MEMO_WORD_BYTES = 64
 
 # Control characters 1C-1F are white space for Python but not for the encoders.
 _PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
+@contextmanager
+def emptied_after(*memos: dict) -> Iterator[None]:
+    """Empty the memos when a partition ends: Spark keeps idle workers, and their memory, for later stages."""
+    try:
+        yield
+    finally:
+        for memo in memos:
+            memo.clear()
+
+
 class SpacedPieces(dict):
     """Memo of pieces that follow a single space, by their bytes without it.
 
@@ -45,7 +58,8 @@ class SpacedPieces(dict):
         else:
             text = piece.decode()
             found = None if not text or text[0].isspace() or text[-1].isspace() else self.encode(" " + text)
-        self[piece] = found
+        if len(piece) <= MEMO_WORD_BYTES:
+            self[piece] = found
         return found
 
     def parts(self, text: bytes) -> list:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from casetrail.llm.pieces import SpacedPieces
+from casetrail.llm.pieces import SpacedPieces, emptied_after
 from casetrail.llm.text_bytes import as_bytes
 
 CHUNK_CHARS = 1 << 16
@@ -85,16 +85,17 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id: str = "doc_id", text:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counter(tokenizer_path).count
-        for batch in batches:
-            texts = as_bytes(batch.column(text))
-            sizes, counts = [], []
-            for value in texts:
-                raw = value.as_py()
-                sizes.append(len(raw))
-                counts.append(count(raw))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(id), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())], schema.names
-            )
+        tokens = counter(tokenizer_path)
+        with emptied_after(tokens.pieces):
+            for batch in batches:
+                texts = as_bytes(batch.column(text))
+                sizes, counts = [], []
+                for value in texts:
+                    raw = value.as_py()
+                    sizes.append(len(raw))
+                    counts.append(tokens.count(raw))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(id), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())], schema.names
+                )
 
     return docs.select(id, text).mapInArrow(run, schema)
