@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrail.llm import byte_pairs, decontaminate, neighbours, quality, repeats, similar_sets, token_counts, token_store, url_rules
+from casetrail.llm import byte_pairs, decontaminate, neighbours, quality, repeats, resample, similar_sets, token_counts, token_store, url_rules
 from casetrail.session import scratch_location, stored
 from casetrail.sources.tables import read_table
 
@@ -101,3 +101,8 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur again."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and a twentieth of the documents drawn by it."""
+    return resample.draw_like(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
