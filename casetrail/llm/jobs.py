@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrail.llm import byte_pairs, decontaminate, neighbours, quality, repeats, resample, similar_sets, token_counts, token_store, url_rules
+from casetrail.llm import (
+    byte_pairs, decontaminate, neighbours, page_text, quality, repeats, resample, similar_sets, token_counts, token_store, url_rules,
+)
 from casetrail.session import scratch_location, stored
 from casetrail.sources.tables import read_table
 
@@ -106,3 +108,8 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's likeness to the benchmark's texts, and a twentieth of the documents drawn by it."""
     return resample.draw_like(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_articles(read_table(spark, folder, "pages"))
