@@ -24,6 +24,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from casetrail.llm.pieces import MEMO_ENTRIES, MEMO_WORD_BYTES, SpacedPieces, emptied_after
 from casetrail.llm.text_bytes import as_bytes
+from casetrail.llm.workers import Batches, tidy
 
 # Splits a text into contractions, words, numbers, marks and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -137,7 +138,8 @@ def _apply(frame: DataFrame, source: str, target: str, function: Callable[[], Ab
     names = [c for c in frame.columns if keep or c != source]
     schema = T.StructType([*(frame.schema[c] for c in names), T.StructField(target, T.BinaryType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @tidy
+    def run(batches: Batches) -> Batches:
         with function() as convert:
             for batch in batches:
                 values = as_bytes(batch.column(source))

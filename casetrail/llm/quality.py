@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetrail.llm.text_bytes import text_slices
+from casetrail.llm.workers import tidy
 
 SHRINKAGE = 0.1
 
@@ -39,6 +40,7 @@ def text_features(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     schema = T.StructType([docs.schema[id], *(T.StructField(name, T.DoubleType()) for name in FEATURES)])
     members = [np.isin(np.arange(256), list(chars)).astype(np.uint8) for chars in CLASSES.values()]
 
+    @tidy
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_slices(batch.column(text)):

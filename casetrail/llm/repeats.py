@@ -15,7 +15,7 @@ Strings of so many words are found the same way, with every word as a code of
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.llm.text_bytes import RollingHash, as_bytes, mix, text_slices
+from casetrail.llm.workers import Batches, tidy
 from casetrail.session import stored
 
 SPAN = 400
@@ -167,16 +168,18 @@ def _repeated(shared: np.ndarray, lefts: list[bytes], nearest: np.ndarray, farth
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
+def repeated_spans(docs: DataFrame, span: int = SPAN, coding: Callable[[Batches], Batches] = iter) -> DataFrame:
     """``doc_id``, ``text_id``, ``begin`` and ``end`` of bytes covered by repeated strings of ``span`` bytes.
 
     ``docs`` has a long ``doc_id``, ``text`` and ``text_id`` (a hash of the text). The
-    ranges of one text may overlap.
+    ranges of one text may overlap. ``coding`` rewrites the texts of batches before they are
+    searched; the ranges are those of the rewritten ones.
     """
 
-    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @tidy
+    def anchor(batches: Batches) -> Batches:
         hashes = RollingHash()
-        for batch in batches:
+        for batch in coding(batches):
             for first, data, bounds in text_slices(batch.column("text")):
                 at, low, high, core, row = _anchors(data, bounds, hashes, span)
                 begin = bounds[row]
@@ -193,9 +196,10 @@ def repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
         F.collect_set(F.struct("at", "low", "high", F.pmod(F.xxhash64("core"), F.lit(buckets)).cast("int").alias("bucket"))).alias("places")
     )
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @tidy
+    def sort(batches: Batches) -> Batches:
         """One front-coded run for each bucket from each slice of texts."""
-        for batch in batches:
+        for batch in coding(batches):
             for first, data, bounds in text_slices(batch.column("text"), 8 << 20):
                 raw, runs = data.tobytes(), {}
                 for row, begin in enumerate(bounds[:-1].tolist()):
@@ -281,7 +285,8 @@ def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = hashes.ranges(hashes.sums(data), begins, ends)
             offsets = (np.searchsorted(begins, bounds) * WORD_CODE).astype(np.int32)
             coded = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(codes.tobytes())])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, len(coded)) for c in KEY), coded], [*KEY, "text"])
+            others = [c for c in batch.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, len(coded)) for c in others), coded], [*others, "text"])
 
 
 def _long_worded(words: int):
@@ -321,13 +326,13 @@ def remove_repeats(docs: DataFrame, whole_letters: bool = False, words: int | No
     else:
         # Any other string of SPAN bytes holds enough words to be found by them.
         long_worded = stored(texts.mapInArrow(_long_worded(words), texts.schema))
-        coded = texts.mapInArrow(_word_codes, "doc_id long, text_id long, text binary")
         found = repeated_spans(long_worded).withColumn("coded", F.lit(False)).unionByName(
-            repeated_spans(coded, words * WORD_CODE).withColumn("coded", F.lit(True))
+            repeated_spans(texts, words * WORD_CODE, _word_codes).withColumn("coded", F.lit(True))
         )
         spans = found.groupBy(*KEY).agg(F.collect_set(F.struct("begin", "end", "coded")).alias("spans"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @tidy
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             flat, spans = as_bytes(batch.column("text")), batch.column("spans")
             others = [c for c in batch.schema.names if c != "spans"]

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from casetrail.functions.components import connected_components
 from casetrail.llm.sizes import small_side
 from casetrail.llm.text_bytes import RollingHash, mix, text_slices
+from casetrail.llm.workers import tidy
 from casetrail.session import stored
 
 # Parts of a group of partitions, and the differences a group tolerates.
@@ -174,6 +175,7 @@ def similar_documents(
     """
     texts = docs.where(F.col(id).isNotNull()).select(id, text)
 
+    @tidy
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme = Scheme(numerator, denominator)
         for batch in batches:
@@ -213,6 +215,7 @@ def similar_documents(
 def _clusters(texts: DataFrame, text: str, words: int, numerator: int, denominator: int) -> DataFrame:
     """``set_id`` and ``cluster`` of the sets that share signatures with others."""
 
+    @tidy
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme = Scheme(numerator, denominator)
         for batch in batches:
@@ -230,6 +233,7 @@ def _clusters(texts: DataFrame, text: str, words: int, numerator: int, denominat
                         [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))], ["signature", "set_id"]
                     )
 
+    @tidy
     def star(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set with the first one of its signature, in rows sorted by both; needs no more than a batch at once."""
         last = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -331,6 +335,7 @@ def _compared(
         [("set_id", pa.int64()), ("cluster", pa.int64()), *((n, pa.int32()) for n in ("band", "low", "high")), ("grams", pa.binary())]
     )
 
+    @tidy
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, sets in _gram_sets(batch.column(text), words):
