@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 GOLD_TABLES = [
     "dim_tempo",
@@ -31,24 +30,10 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 def register_table(spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet") -> None:
     """Register the files at ``path`` as an external table; data is untouched.
 
-    An existing registration is refreshed rather than replaced, so column
-    comments survive a rewrite of the table's files.
+    Types and column comments are those that the files hold. An earlier registration is replaced.
     """
-    qualified = f"{database}.{name}"
-    if spark.catalog.tableExists(qualified):
-        spark.catalog.refreshTable(qualified)
-        return
-    spark.catalog.createTable(qualified, path=path, source=fmt)
-
-
-def with_declared_schema(df: DataFrame, ddl: str, comments: dict[str, str] | None = None) -> DataFrame:
-    """``df`` in a declared schema: columns reordered and cast to the declared
-    types (``DataFrame.to`` fails on a missing column or an unsafe cast), with
-    optional column comments carried as field metadata into the written files."""
-    typed = df.to(T.StructType.fromDDL(ddl))
-    for column, comment in (comments or {}).items():
-        typed = typed.withMetadata(column, {"comment": comment})
-    return typed
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    spark.catalog.createTable(f"{database}.{name}", path=path, source=fmt, schema=spark.read.format(fmt).load(path).schema)
 
 
 def annotate_columns(spark: SparkSession, database: str, notes: DataFrame) -> DataFrame:
@@ -87,7 +72,7 @@ def annotate_columns(spark: SparkSession, database: str, notes: DataFrame) -> Da
 
 def data_dictionary(spark: SparkSession, database: str, tables: list[str] = GOLD_TABLES) -> DataFrame:
     """(table, column, type, comment) for each listed table as stored, in
-    table order then column position. Missing tables are skipped."""
+    table order then column ``position`` from 1. Missing tables are skipped."""
     rows = []
     for table in sorted(tables):
         if not spark.catalog.tableExists(f"{database}.{table}"):
@@ -95,6 +80,6 @@ def data_dictionary(spark: SparkSession, database: str, tables: list[str] = GOLD
         schema = spark.table(f"`{database}`.`{table}`").schema
         comments = {c.name: c.description for c in spark.catalog.listColumns(f"{database}.{table}")}
         for pos, field in enumerate(schema.fields):
-            rows.append((table, field.name, field.dataType.simpleString(), comments.get(field.name), pos))
-    df = spark.createDataFrame(rows, "table_name string, column_name string, data_type string, comment string, _pos int")
-    return df.orderBy("table_name", "_pos").drop("_pos")
+            rows.append((table, field.name, field.dataType.simpleString(), comments.get(field.name), pos + 1))
+    df = spark.createDataFrame(rows, "table_name string, column_name string, data_type string, comment string, position int")
+    return df.orderBy("table_name", "position")

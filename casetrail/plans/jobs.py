@@ -25,6 +25,7 @@ from casetrail.operators import lifecycle as life
 from casetrail.operators import names
 from casetrail.operators import quality
 from casetrail.operators import rules as rule_ops
+from casetrail.operators import schemas
 from casetrail.operators import silver
 from casetrail.plans import questions as q
 from casetrail.plans import approx, captures, decisions, linked_cases, models, refresh, reports
@@ -333,7 +334,29 @@ def build_data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionary written as the refresh's last table."""
     root, database = _session_warehouse(spark, folder)
     refresh.refresh(spark, folder, root, database=database)
-    return refresh.Warehouse(spark, root, database).read("gold_data_dictionary")
+    return refresh.Warehouse(spark, root, database).read("gold_data_dictionary").orderBy("table_name", "position").drop("position")
+
+
+CONTRACTS = {
+    "build_silver_cases": "silver_processos",
+    "build_silver_events": "silver_fato_movimento",
+    "extract_milestones": "silver_marcos_processo",
+    "build_class_dimension": "dim_classe_processual",
+    "build_court_dimension": "dim_orgao_julgador",
+    "build_case_dimension": "dim_processo",
+    "build_lifecycle_fact": "fato_tramitacao",
+    "build_incident_fact": "fato_incidentes",
+    "build_analytic_mart": "gold_base_analitica",
+}
+
+
+def check_table_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared and stored type and comment of every column that the table-building jobs publish."""
+    root, database = _session_warehouse(spark, folder)
+    refresh.refresh(spark, folder, root, database=database)
+    warehouse = refresh.Warehouse(spark, root, database)
+    stored_as = {table: warehouse.read(table).schema if warehouse.exists(table) else None for table in CONTRACTS.values()}
+    return schemas.contract_report(spark, stored_as, CONTRACTS)
 
 
 def ingest_tribunal_batches(spark: SparkSession, folder: str) -> DataFrame:

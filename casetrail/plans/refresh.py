@@ -12,8 +12,9 @@ tables with the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from casetrail.operators import lifecycle as life
 from casetrail.operators import mart as mart_ops
 from casetrail.operators import quality
 from casetrail.operators import rules as rule_ops
+from casetrail.operators import schemas
 from casetrail.plans.layers import Layers
-from casetrail.session import cut_lineage, stored
+from casetrail.session import stored
 from casetrail.sources import ingest, tables
 
 PROGRESS = "_progress"
@@ -38,11 +40,14 @@ class StageStopped(RuntimeError):
 
 @dataclass
 class Warehouse:
-    """Tables as Parquet folders under ``root``, registered in one database."""
+    """Published tables under ``root``, registered in one database.
+
+    ``notes`` holds column comments by table, which replace the usual meanings."""
 
     spark: SparkSession
     root: str
     database: str = "casetrail"
+    notes: dict[str, dict[str, str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         cat.ensure_database(self.spark, self.database, os.path.join(self.root, "_catalog"))
@@ -51,30 +56,32 @@ class Warehouse:
         return os.path.join(self.root, name)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        tables.replace_table(df, self.path(name), partition_by)
-        cat.register_table(self.spark, self.database, name, self.path(name))
+        version = tables.publish_table(schemas.in_declared_form(df, name, self.notes.get(name)), self.path(name), partition_by)
+        cat.register_table(self.spark, self.database, name, version)
         return self.read(name)
 
     def append_missing(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Append only rows whose key is not in the table yet."""
-        if tables.table_exists(self.spark, self.path(name)):
-            current = self.read(name).select(*keys)
-            rows = rows.join(current, keys, "left_anti")
-            # Materialise first: the new rows are computed from the table they extend.
-            rows = cut_lineage(rows)
-        tables.append_table(rows, self.path(name))
-        cat.register_table(self.spark, self.database, name, self.path(name))
-        return self.read(name)
+        """Append only rows whose key is not in the table yet; meant for histories of a few rows a run."""
+        if self.exists(name):
+            held = self.read(name)
+            rows = held.unionByName(rows.join(held.select(*keys), keys, "left_anti"))
+        return self.write(name, rows)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(tables.published_path(self.spark, self.path(name)))
 
     def exists(self, name: str) -> bool:
-        return tables.table_exists(self.spark, self.path(name))
+        return tables.published_path(self.spark, self.path(name)) is not None
+
+    def register(self, name: str) -> None:
+        """Make a table of an earlier session known to this one's catalog."""
+        cat.register_table(self.spark, self.database, name, tables.published_path(self.spark, self.path(name)))
 
 
 class Progress:
-    """Finished stages per run id, kept as an append-only table."""
+    """Finished stages per run id, kept as an append-only table.
+
+    Stages count while no other run has finished one since: its tables would be in their place."""
 
     def __init__(self, warehouse: Warehouse, run_id: str):
         self.wh = warehouse
@@ -82,10 +89,13 @@ class Progress:
         self._done = self._load()
 
     def _load(self) -> set[str]:
-        if not self.wh.exists(PROGRESS):
+        path = self.wh.path(PROGRESS)
+        if not tables.table_exists(self.wh.spark, path):
             return set()
-        rows = self.wh.read(PROGRESS).where(F.col("run_id") == self.run_id).select("stage").distinct().collect()
-        return {r[0] for r in rows}
+        log, own = self.wh.spark.read.parquet(path), F.col("run_id") == self.run_id
+        other = log.where(~own).agg(F.max("finished_at")).first()[0]
+        since = own if other is None else own & (F.col("finished_at") > F.lit(other))
+        return {r[0] for r in log.where(since).select("stage").distinct().collect()}
 
     def done(self, stage: str) -> bool:
         return stage in self._done
@@ -98,13 +108,18 @@ class Progress:
         self._done.add(stage)
 
 
-def source_state(spark: SparkSession, source_folder: str) -> str:
-    """A name that changes when captures or pages are added to the source."""
+def source_state(spark: SparkSession, source_folder: str, *settings: object) -> str:
+    """A name that changes with the captures, pages, small tables and ``settings`` that a run depends on."""
+    small = [
+        sorted(map(repr, tables.read_table(spark, source_folder, name).collect()))
+        for name in (tables.MARKING_RULES, tables.METRIC_BASELINE, tables.COLUMN_NOTES)
+    ]
+    digest = hashlib.sha256(repr((small, settings)).encode()).hexdigest()[:16]
     loads = tables.read_bronze(spark, source_folder).agg(
         F.count(F.lit(1)), F.bit_xor(F.xxhash64("tribunal_origem", "ingestion_timestamp", F.length("raw_payload")))
     )
     pages = tables.read_table(spark, source_folder, tables.SEARCH_PAGES).agg(F.count(F.lit(1)), F.max("page_id"))
-    return "-".join(str(value) for value in (*loads.first(), *pages.first()))
+    return "-".join(str(value) for value in (*loads.first(), *pages.first(), digest))
 
 
 def check_mart(mart: DataFrame) -> None:
@@ -150,20 +165,23 @@ def refresh(
     columns or invalid documents in bronze stop the run (they are always
     reported); ``run_time`` keys the regression history (default: the latest
     bronze load time); ``run_id`` names the progress log of a run (default: one for
-    each state of the source, so that new captures start a new run), and
+    each state of the sources and settings, so that a change starts a new run), and
     ``stop_after`` names a stage after which the run stops (to exercise
     restarts).
     """
-    wh = Warehouse(spark, root, database)
-    progress = Progress(wh, run_id or source_state(spark, source_folder))
+    notes: dict[str, dict[str, str]] = {}
+    for note in tables.read_table(spark, source_folder, tables.COLUMN_NOTES).collect():
+        notes.setdefault(note["table_name"], {})[note["column_name"]] = note["comment"]
+    wh = Warehouse(spark, root, database, notes)
+    progress = Progress(wh, run_id or source_state(spark, source_folder, model, regression_tolerance, strict_bronze, run_time))
     loaded_at = dt.datetime.now(dt.timezone.utc)
 
     def stage(name: str, build) -> DataFrame:
         if not progress.done(name):
             build()
             progress.mark(name)
-        elif wh.exists(name):  # the catalog of a new session does not know it yet
-            cat.register_table(spark, database, name, wh.path(name))
+        elif wh.exists(name):
+            wh.register(name)
         if stop_after == name:
             raise StageStopped(name)
         return wh.read(name) if wh.exists(name) else None
@@ -173,9 +191,9 @@ def refresh(
         ingest.ingest_pages(
             spark, tables.read_bronze(spark, source_folder), tables.read_table(spark, source_folder, tables.SEARCH_PAGES), wh.path("bronze_capturas")
         )
-        cat.register_table(spark, database, "bronze_capturas", wh.path("bronze_capturas"))
 
     stage("bronze_capturas", build_bronze)
+    cat.register_table(spark, database, "bronze_capturas", wh.path("bronze_capturas"))
     bronze = ingest.read_bronze_table(spark, wh.path("bronze_capturas"))
     checks = stage("bronze_qa_validacao", lambda: wh.write("bronze_qa_validacao", quality.validate_bronze(bronze)))
     quality.enforce(checks, ["null_metadata", "invalid_json"] if strict_bronze else [], "bronze")
@@ -183,8 +201,9 @@ def refresh(
     layers = Layers(bronze, tables.read_rules(spark, source_folder), model)
     cases_full = stage("silver_processos", lambda: wh.write("silver_processos", layers.cases_full))
     layers.__dict__["cases_full"] = cases_full
-    events = stage("silver_fato_movimento", lambda: wh.write("silver_fato_movimento", layers.events))
-    layers.__dict__["events"] = events
+    # The event log carries each case's filing date, so the fact needs no join with the cases.
+    events = stage("silver_fato_movimento", lambda: wh.write("silver_fato_movimento", layers.events_with_filing))
+    layers.__dict__["events_with_filing"] = events
     stage("silver_dim_orgao_julgador", lambda: wh.write("silver_dim_orgao_julgador", dims.court_caseload(layers.cases)))
     stage("silver_dim_assunto", lambda: wh.write("silver_dim_assunto", dims.subject_catalog(cases_full)))
     stage("silver_ponte_processo_assunto", lambda: wh.write("silver_ponte_processo_assunto", dims.subject_bridge(cases_full)))
@@ -194,10 +213,7 @@ def refresh(
     classified = stage(
         "silver_eventos_classificados", lambda: wh.write("silver_eventos_classificados", rule_ops.classify_events(events, rules))
     )
-    layers.__dict__["classified"] = classified
-    layers.__dict__["classified_with_filing"] = classified.join(
-        cases_full.select("numero_processo", "data_ajuizamento"), "numero_processo", "left"
-    )
+    layers.__dict__["classified_with_filing"] = classified
     milestone_rows = stage("silver_marcos_processo", lambda: wh.write("silver_marcos_processo", rule_ops.milestones(classified)))
     layers.__dict__["milestones"] = milestone_rows
     stage(
@@ -242,7 +258,7 @@ def refresh(
         check_mart(mart)
         if regression_tolerance is not None:
             quality.regression_gate(regression_report(mart), regression_tolerance)
-        wh.write("gold_base_analitica", cat.with_declared_schema(mart, mart_ops.MART_DDL))
+        wh.write("gold_base_analitica", mart)
 
     mart = stage("gold_base_analitica", build_mart)
 

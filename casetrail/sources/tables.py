@@ -3,6 +3,11 @@
 Sources are Parquet files named after their table inside one folder. Layer
 tables are written as Parquet; overwrite replaces data and schema, so a re-run
 leaves no residue.
+
+Published tables keep every write as a version of its own, ``v000001`` and so on. An empty
+``v000001.published`` beside it, made last, makes a version the current one: readers never
+see half a table, and a stopped write leaves the version before it in place. Older versions
+stay until their storage expires them.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ METRIC_BASELINE = "metric_baseline"
 TRIBUNAL_CATALOG = "tribunal_catalog"
 COLUMN_NOTES = "column_notes"
 
+PUBLISHED = ".published"
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
@@ -52,10 +59,43 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.save(path)
 
 
+def _folder(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path in its terms."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder of a published table: versions, complete or not, and their marks."""
+    files, place = _folder(spark, path)
+    return sorted(f.getPath().getName() for f in files.listStatus(place)) if files.exists(place) else []
+
+
+def published_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the current version of the published table at ``path``; None before the first."""
+    marked = [name for name in _versions(spark, path) if name.endswith(PUBLISHED)]
+    return os.path.join(path, marked[-1].removesuffix(PUBLISHED)) if marked else None
+
+
+def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``path`` and make it the current one.
+
+    ``df`` may read the version before it. One writer at a time.
+    """
+    spark = df.sparkSession
+    taken = [int(name[1:7]) for name in _versions(spark, path)]
+    version = os.path.join(path, f"v{max(taken, default=0) + 1:06d}")
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(version)
+    files, mark = _folder(spark, version + PUBLISHED)
+    files.create(mark, False).close()
+    return version
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a table is stored as a folder of files rather than a single one."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+    files, place = _folder(spark, path)
+    return files.getFileStatus(place).isDirectory()
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
