@@ -36,6 +36,11 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, fmt
     spark.catalog.createTable(f"{database}.{name}", path=path, source=fmt, schema=spark.read.format(fmt).load(path).schema)
 
 
+def register_view(spark: SparkSession, database: str, name: str, path: str, condition: str) -> None:
+    """Publish the rows at ``path`` that meet ``condition`` under a name in the catalog."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}` WHERE {condition}")
+
+
 def annotate_columns(spark: SparkSession, database: str, notes: DataFrame) -> DataFrame:
     """Apply each (table, column, comment) note; a failure is reported, not raised.
 

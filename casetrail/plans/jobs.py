@@ -30,7 +30,7 @@ from casetrail.operators import silver
 from casetrail.plans import questions as q
 from casetrail.plans import approx, captures, decisions, linked_cases, models, refresh, reports
 from casetrail.plans.layers import Layers, source_fingerprint
-from casetrail.session import cut_lineage, scratch_location, stored
+from casetrail.session import scratch_location, stored
 from casetrail.sources import ingest
 from casetrail.sources import search_pages as pages_src
 from casetrail.streaming import state
@@ -367,13 +367,18 @@ def ingest_tribunal_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_cases_from_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the backfill's captures into a stored case table, in place."""
-    path = os.path.join(_fresh_root(spark, "cases"), "silver_processos")
-    tables.replace_table(_layers(spark, folder).cases_full, path)
+    """Merge the backfill's captures into a published case table.
+
+    The numbers of inserted and updated cases are published beside it as ``silver_processos_mudancas``.
+    """
+    root = _fresh_root(spark, "cases")
+    path = os.path.join(root, "silver_processos")
+    cases = spark.read.parquet(tables.publish_table(_layers(spark, folder).cases_full, path))
     source = pages_src.land_pages(tables.read_table(spark, folder, tables.SEARCH_PAGES))
-    merged, _report = silver.upsert_cases(spark.read.parquet(path), source, DEFAULT)
-    tables.replace_table(cut_lineage(merged), path)
-    return spark.read.parquet(path).select(*silver.CASE_COLUMNS)
+    merged, report = silver.upsert_cases(cases, source, DEFAULT)
+    merged = spark.read.parquet(tables.publish_table(merged, path))
+    tables.publish_table(report, os.path.join(root, "silver_processos_mudancas"))
+    return merged.select(*silver.CASE_COLUMNS)
 
 
 def _capture_files(spark: SparkSession, folder: str) -> tuple[str, str | None]:
@@ -487,8 +492,12 @@ def quarantine_bad_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_quality_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline counts of the silver layer at the end of each load day."""
-    path = os.path.join(_fresh_root(spark, "quality"), "silver_qualidade_historico")
+    """Headline counts of the silver layer at the end of each load day.
+
+    A session's later calls for the same folder extend the history that the first one began.
+    """
+    digest = hashlib.sha1(repr((spark.sparkContext.applicationId, folder)).encode()).hexdigest()[:16]
+    path = scratch_location(spark, f"silver_qualidade_historico-{digest}")
     captures.extend_history(captures.quality_history(tables.read_bronze(spark, folder), tables.read_rules(spark, folder)), path)
     return spark.read.parquet(path)
 
@@ -497,11 +506,11 @@ def apply_backfill_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a published mart up to date after the backfill and list the cases that changed."""
     before = _layers(spark, folder).mart
     path = os.path.join(_fresh_root(spark, "mart"), "gold_base_analitica")
-    tables.replace_table(before, path)
+    tables.publish_table(before, path)
     after = Layers(ingest_tribunal_batches(spark, folder), tables.read_rules(spark, folder), DEFAULT, materialize=True).mart
     refresh.check_mart(after)  # a failure leaves the published mart as it is
     changes = stored(refresh.mart_changes(before, after))
-    tables.replace_table(after, path)
+    tables.publish_table(after, path)
     return changes
 
 

@@ -193,7 +193,7 @@ def refresh(
         )
 
     stage("bronze_capturas", build_bronze)
-    cat.register_table(spark, database, "bronze_capturas", wh.path("bronze_capturas"))
+    cat.register_view(spark, database, "bronze_capturas", wh.path("bronze_capturas"), ingest.current_rows(spark, wh.path("bronze_capturas")))
     bronze = ingest.read_bronze_table(spark, wh.path("bronze_capturas"))
     checks = stage("bronze_qa_validacao", lambda: wh.write("bronze_qa_validacao", quality.validate_bronze(bronze)))
     quality.enforce(checks, ["null_metadata", "invalid_json"] if strict_bronze else [], "bronze")

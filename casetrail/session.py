@@ -85,12 +85,12 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
 
     Like a checkpoint it ends the lineage and survives lost executors, but later
     reads can still prune columns and push filters into the scan.
     """
     path = scratch_location(df.sparkSession, f"table-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

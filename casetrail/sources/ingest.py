@@ -1,32 +1,34 @@
 """Restartable append of saved search pages to a bronze table.
 
-The bronze table is partitioned by tribunal and load batch, and every page is
-its own batch. A batch is written with dynamic partition overwrite, so writing
-it twice leaves one copy: a run stopped anywhere can simply be started again,
-and batches already present are skipped (the table's partitions are the
-record of loaded pages). The pages' hits are landed once into the shared
-checkpoint folder; each commit then only filters its own page's rows, and
-independent pages commit concurrently.
+The bronze table is partitioned by tribunal and load batch. The source's own captures are one
+batch, copied again under a new name whenever the source has changed; a mark in ``_bases``, made
+last, says which copy counts, so rows that left the source leave the table too. Every page is a
+batch of its own, written with dynamic partition overwrite: a run stopped anywhere can simply be
+started again, and batches already present are skipped (the table's partitions are the record of
+loaded pages). The pages' hits are landed once, apart by batch; each commit reads its own page,
+and independent pages commit concurrently.
 """
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrail.session import cut_lineage
+from casetrail.session import stored
 from casetrail.sources import search_pages, tables
 
 BRONZE_COLUMNS = ["raw_payload", "tribunal_origem", "ingestion_timestamp"]
 BATCH_COL = "lote"
-BASE_BATCH = "base"
+PAGE_PREFIX = "p_"
+BASES = "_bases"
 
 
 def page_batch_id(tribunal: Column, page_no: Column) -> Column:
     """Batch id of one page: tribunal and zero-padded page number."""
-    return F.concat(F.lit("p_"), F.upper(tribunal), F.lit("_"), F.lpad(page_no.cast("string"), 8, "0"))
+    return F.concat(F.lit(PAGE_PREFIX), F.upper(tribunal), F.lit("_"), F.lpad(page_no.cast("string"), 8, "0"))
 
 
 def _write_batches(df: DataFrame, target: str) -> None:
@@ -45,10 +47,30 @@ def loaded_batches(spark: SparkSession, target: str) -> set[str]:
     return {r[0] for r in spark.read.parquet(target).select(BATCH_COL).distinct().collect()}
 
 
+def current_base(spark: SparkSession, target: str) -> str | None:
+    """The batch that holds the latest complete copy of the source's captures."""
+    return max(tables.names_in(spark, os.path.join(target, BASES)), default=None)
+
+
+def current_rows(spark: SparkSession, target: str) -> str:
+    """The condition that keeps the current copy of the source and all pages; it prunes partitions."""
+    return f"startswith({BATCH_COL}, '{PAGE_PREFIX}') OR {BATCH_COL} = '{current_base(spark, target)}'"
+
+
+def _copy_base(spark: SparkSession, target: str, bronze: DataFrame) -> None:
+    last = current_base(spark, target)
+    base = f"base_{int(last.split('_')[1]) + 1 if last else 1:06d}"
+    _write_batches(bronze.select(*BRONZE_COLUMNS).withColumn(BATCH_COL, F.lit(base)), target)
+    tables.make_mark(spark, os.path.join(target, BASES, base))
+
+
 def _holds_loads(spark: SparkSession, target: str, bronze: DataFrame) -> bool:
     """Whether the base copy has as many rows of every load as ``bronze``."""
     load = ["tribunal_origem", "ingestion_timestamp"]
-    copied = spark.read.parquet(target).where(F.col(BATCH_COL) == BASE_BATCH).groupBy(*load).count()
+    base = current_base(spark, target)
+    if base is None:
+        return False
+    copied = spark.read.parquet(target).where(F.col(BATCH_COL) == base).groupBy(*load).count()
     given = bronze.groupBy(*load).count()
     return given.exceptAll(copied).isEmpty() and copied.exceptAll(given).isEmpty()
 
@@ -79,10 +101,10 @@ def ingest_pages(
     run after that many commits, in page order (to exercise restarts).
     Returns the table.
     """
+    if not _holds_loads(spark, target, bronze):
+        _copy_base(spark, target, bronze)
     done = loaded_batches(spark, target)
-    if BASE_BATCH not in done or not _holds_loads(spark, target, bronze):
-        _write_batches(bronze.select(*BRONZE_COLUMNS).withColumn(BATCH_COL, F.lit(BASE_BATCH)), target)
-    landed = cut_lineage(landed_pages(pages))
+    landed = stored(landed_pages(pages), partition_by=[BATCH_COL])
     # Page keys only (no bodies) come to the driver to drive the commits.
     keys = [r[0] for r in landed.select(BATCH_COL).distinct().orderBy(BATCH_COL).collect()]
     todo = [k for k in keys if k not in done]
@@ -98,7 +120,7 @@ def ingest_pages(
     elif groups:
         with ThreadPoolExecutor(max_workers=max(1, parallel_commits)) as pool:
             list(pool.map(commit, groups))
-    return spark.read.parquet(target)
+    return read_bronze_table(spark, target)
 
 
 def land_and_append(pages: DataFrame, target: str, loaded_at) -> DataFrame:
@@ -112,5 +134,5 @@ def land_and_append(pages: DataFrame, target: str, loaded_at) -> DataFrame:
 
 
 def read_bronze_table(spark: SparkSession, target: str) -> DataFrame:
-    """The bronze table in its published three-column shape."""
-    return spark.read.parquet(target).select(*BRONZE_COLUMNS)
+    """The bronze table in its published three-column shape: the current copy of the source and all pages."""
+    return spark.read.parquet(target).where(current_rows(spark, target)).select(*BRONZE_COLUMNS)

@@ -65,15 +65,21 @@ def _folder(spark: SparkSession, path: str):
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Names in the folder of a published table: versions, complete or not, and their marks."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders at ``path`` in order; none if it does not exist."""
     files, place = _folder(spark, path)
     return sorted(f.getPath().getName() for f in files.listStatus(place)) if files.exists(place) else []
 
 
+def make_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file: it is there at once or not at all."""
+    files, place = _folder(spark, path)
+    files.create(place, False).close()
+
+
 def published_path(spark: SparkSession, path: str) -> str | None:
     """Folder of the current version of the published table at ``path``; None before the first."""
-    marked = [name for name in _versions(spark, path) if name.endswith(PUBLISHED)]
+    marked = [name for name in names_in(spark, path) if name.endswith(PUBLISHED)]
     return os.path.join(path, marked[-1].removesuffix(PUBLISHED)) if marked else None
 
 
@@ -83,12 +89,11 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     ``df`` may read the version before it. One writer at a time.
     """
     spark = df.sparkSession
-    taken = [int(name[1:7]) for name in _versions(spark, path)]
+    taken = [int(name[1:7]) for name in names_in(spark, path)]
     version = os.path.join(path, f"v{max(taken, default=0) + 1:06d}")
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(version)
-    files, mark = _folder(spark, version + PUBLISHED)
-    files.create(mark, False).close()
+    make_mark(spark, version + PUBLISHED)
     return version
 
 

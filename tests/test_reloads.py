@@ -27,6 +27,18 @@ def test_base_copy_follows_a_grown_or_half_copied_source(spark, tmp_path):
     assert ingest.read_bronze_table(spark, target).count() == 3
 
 
+def test_rows_that_leave_the_source_leave_the_table(spark, tmp_path):
+    pages = tables.read_table(spark, data_folder("sf0.001"), tables.SEARCH_PAGES)
+    landed = ingest.landed_pages(pages).count()
+    kept = bronze_of(spark, [case_doc(number(1))])
+    both = kept.unionByName(bronze_of(spark, [case_doc(number(2))], "TJ02"))
+    target = str(tmp_path / "bronze")
+    for source, rows in ((both, 2), (kept, 1), (both, 2), (both, 2)):
+        ingest.ingest_pages(spark, source, pages, target)
+        assert ingest.read_bronze_table(spark, target).count() == landed + rows
+    assert ingest.current_base(spark, target) == "base_000003"
+
+
 def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     docs = [case_doc(number(i)) for i in range(1, 5)]
     bronze_of(spark, docs).repartition(2).write.parquet(str(tmp_path / "bronze_captures.parquet"))
