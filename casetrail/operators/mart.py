@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.config import DEFAULT, CaseModel
-from casetrail.functions.keys import link_origin, link_root
+from casetrail.functions.keys import link_key, link_origin, link_root
 
 INCIDENT_COLUMNS = [
     "numero_processo",
@@ -75,9 +75,9 @@ def incident_fact(cases: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 
 
 def incident_counts(incidents: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
-    """Claims and objections per link key, aggregated before any join."""
+    """Claims and objections per link key of ``model``, aggregated before any join."""
     cls = F.col("classe_codigo")
-    return incidents.groupBy("raiz", "origem").agg(
+    return incidents.groupBy(link_key(F.col("numero_processo"), model.link_positions).alias("chave")).agg(
         F.count_if(cls == model.claim_class).cast("bigint").alias("qtd_habilitacoes"),
         F.count_if(cls == model.objection_class).cast("bigint").alias("qtd_impugnacoes"),
     )
@@ -108,15 +108,13 @@ def analytic_mart(
     court_flag = courts.select(
         F.col("orgao_julgador_codigo").alias("_c_code"), F.col("tribunal_sigla").alias("_c_trib"), "eh_especializada"
     )
-    counts = incident_counts(incidents, model).withColumnRenamed("raiz", "_raiz").withColumnRenamed("origem", "_origem")
-    number = F.col("numero_processo")
+    counts = incident_counts(incidents, model)
     base = (
         fact.drop("classe_nome", "escopo_lei_atual", "data_ajuizamento")
         .join(case_attrs, "numero_processo", "left")
         .join(court_flag, (F.col("_court") == F.col("_c_code")) & (F.col("_trib") == F.col("_c_trib")), "left")
-        .withColumn("_k_raiz", link_root(number))
-        .withColumn("_k_origem", link_origin(number))
-        .join(counts, (F.col("_k_raiz") == F.col("_raiz")) & (F.col("_k_origem") == F.col("_origem")), "left")
+        .withColumn("chave", link_key(F.col("numero_processo"), model.link_positions))
+        .join(counts, "chave", "left")
     )
     grant = F.col("data_deferimento_rj")
     relief = F.col("data_primeira_tutela")

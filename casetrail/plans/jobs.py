@@ -28,7 +28,7 @@ from casetrail.operators import rules as rule_ops
 from casetrail.operators import schemas
 from casetrail.operators import silver
 from casetrail.plans import questions as q
-from casetrail.plans import approx, captures, decisions, linked_cases, models, refresh, reports
+from casetrail.plans import approx, captures, decisions, linked_cases, models, refresh, reports, reviews
 from casetrail.plans.layers import Layers, source_fingerprint
 from casetrail.session import scratch_location, stored
 from casetrail.sources import ingest
@@ -514,6 +514,25 @@ def apply_backfill_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     return changes
 
 
+# Reviews of settings -----------------------------------------------------------
+def mart_link_key_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases whose claim counts change when court segment and tribunal must agree too."""
+    layers = _layers(spark, folder)
+    return reviews.link_key_review(layers.mart, layers.incidents, reviews.SAME_TRIBUNAL)
+
+
+def grant_proxy_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the routine order that stands in for a grant lies from recorded grants."""
+    layers = _layers(spark, folder)
+    return reviews.grant_proxy_check(layers.mart, layers.case_dates)
+
+
+def milestone_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which milestone follows which, in how many cases and after how many days."""
+    layers = _layers(spark, folder)
+    return reviews.milestone_transitions(layers.cases, layers.milestones)
+
+
 # Linked cases, decisions and courts ----------------------------------------------
 def build_case_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every child case tied to its parent insolvency case by the link key."""

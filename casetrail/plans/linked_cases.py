@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrail.config import DEFAULT, CaseModel
-from casetrail.functions.keys import link_origin, link_root
+from casetrail.functions.keys import link_key, link_origin, link_root
 from casetrail.functions.stats import round1
 
 
-def link_key(case_number: Column, positions: tuple[tuple[int, int], ...]) -> Column:
-    """The characters at the given ``(first, last)`` positions, counted from 1, as one text."""
-    return F.concat(*[F.substring(case_number, first, last - first + 1) for first, last in positions])
-
-
 def case_links(cases: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     """Every child case with the number of its possible parents, and the parent if there is one only.
 
