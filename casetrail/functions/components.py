@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from casetrail.session import stored
 
-# About 100 MB of arrays in one Python worker.
-TASK_LINKS = 1_000_000
+# About 60 MB of arrays in one Python worker.
+TASK_LINKS = 250_000
 
 
 def connected_components(edges: DataFrame, left: str, right: str, task_links: int = TASK_LINKS) -> DataFrame:
