@@ -87,6 +87,11 @@ def _nonneg(days: Column) -> Column:
     return F.when(days >= 0, days)
 
 
+def case_base(cases: DataFrame) -> DataFrame:
+    """The columns of the silver cases that a lifecycle starts from."""
+    return cases.select("numero_processo", F.col("tribunal_origem").alias("tribunal_sigla"), "classe_codigo", "data_ajuizamento")
+
+
 def lifecycle(cases: DataFrame, dates: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
     """Resolve the lifecycle of every case from its milestone dates.
 

@@ -197,6 +197,27 @@ def case_captures(cases_full: DataFrame) -> DataFrame:
     return cases_full.select("raw_payload", "tribunal_origem", "ingestion_timestamp")
 
 
+def _recomputed(before: DataFrame, source: DataFrame, model: CaseModel) -> DataFrame:
+    """Cases from the winners among the captures behind ``before`` and those of ``source``."""
+    candidates = case_captures(before).unionByName(source.select("raw_payload", "tribunal_origem", "ingestion_timestamp"))
+    return cases_from_captures(latest_captures(candidates), model)
+
+
+def _named_by(target_full: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The case numbers in ``source``, and the stored cases that have them."""
+    touched = capture_keys(source).where(F.col("numero_processo").isNotNull()).select("numero_processo").distinct()
+    return touched, target_full.join(touched, "numero_processo", "left_semi")
+
+
+def changed_cases(target_full: DataFrame, source: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
+    """Only the cases that ``source`` adds to a stored case table or wins there, as they are now."""
+    _touched, before = _named_by(target_full, source)
+    capture = F.struct("ingestion_timestamp", "raw_payload", "tribunal_origem")
+    old = before.select("numero_processo", capture.alias("_old"))
+    now = _recomputed(before, source, model)
+    return now.join(old, "numero_processo", "left").where(~capture.eqNullSafe(F.col("_old"))).drop("_old")
+
+
 def upsert_cases(target_full: DataFrame, source: DataFrame, model: CaseModel = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """Merge new captures into a stored case table (with its arrays and
     winning capture). A source capture replaces a case only when it wins under
@@ -205,10 +226,8 @@ def upsert_cases(target_full: DataFrame, source: DataFrame, model: CaseModel = D
     Returns the merged table and a one-row (inserted, updated) report. Only
     cases named by the source are recomputed; re-applying a merge is a no-op.
     """
-    touched = capture_keys(source).where(F.col("numero_processo").isNotNull()).select("numero_processo").distinct()
-    before = target_full.join(touched, "numero_processo", "left_semi")
-    candidates = case_captures(before).unionByName(source.select("raw_payload", "tribunal_origem", "ingestion_timestamp"))
-    recomputed = cases_from_captures(latest_captures(candidates), model)
+    touched, before = _named_by(target_full, source)
+    recomputed = _recomputed(before, source, model)
     merged = target_full.join(touched, "numero_processo", "left_anti").unionByName(recomputed)
     old = before.select("numero_processo", F.struct("ingestion_timestamp", "raw_payload").alias("_old"))
     report = (

@@ -28,7 +28,7 @@ from casetrail.operators import rules as rule_ops
 from casetrail.operators import schemas
 from casetrail.operators import silver
 from casetrail.plans import questions as q
-from casetrail.plans import approx, captures, decisions, linked_cases, models, refresh, reports, reviews
+from casetrail.plans import approx, backfill, captures, decisions, linked_cases, models, refresh, reports, reviews
 from casetrail.plans.layers import Layers, source_fingerprint
 from casetrail.session import scratch_location, stored
 from casetrail.sources import ingest
@@ -486,9 +486,12 @@ def build_case_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """Captures that the silver layer cannot use, each with its reason."""
-    _usable, unusable = captures.split_captures(tables.read_bronze(spark, folder))
-    return stored(unusable)
+    """Captures that the silver layer cannot use, each with its reason; the case table is built from the others."""
+    root = _fresh_root(spark, "silver")
+    usable, unusable = captures.split_captures(tables.read_bronze(spark, folder))
+    quarantine = tables.publish_table(unusable, os.path.join(root, "bronze_quarentena"))
+    tables.publish_table(silver.silver_cases(usable), os.path.join(root, "silver_processos"))
+    return spark.read.parquet(quarantine)
 
 
 def silver_quality_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -504,14 +507,14 @@ def silver_quality_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_backfill_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a published mart up to date after the backfill and list the cases that changed."""
-    before = _layers(spark, folder).mart
+    layers = _layers(spark, folder)
     path = os.path.join(_fresh_root(spark, "mart"), "gold_base_analitica")
-    tables.publish_table(before, path)
-    after = Layers(ingest_tribunal_batches(spark, folder), tables.read_rules(spark, folder), DEFAULT, materialize=True).mart
-    refresh.check_mart(after)  # a failure leaves the published mart as it is
-    changes = stored(refresh.mart_changes(before, after))
-    tables.publish_table(after, path)
-    return changes
+    before = spark.read.parquet(tables.publish_table(layers.mart, path))
+    pages = ingest.landed_pages(tables.read_table(spark, folder, tables.SEARCH_PAGES))
+    after, rows = backfill.with_captures(layers, stored(pages.select(*ingest.BRONZE_COLUMNS)))
+    refresh.check_mart(after.mart)  # a failure leaves the published mart as it is
+    tables.publish_table(after.mart, path)
+    return stored(refresh.mart_changes(before, rows))
 
 
 # Reviews of settings -----------------------------------------------------------

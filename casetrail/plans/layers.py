@@ -180,13 +180,7 @@ class Layers:
     @cached_property
     def lifecycle(self) -> DataFrame:
         """Lifecycle of every case, keyed by case number (no surrogate keys)."""
-        base = self.cases.select(
-            "numero_processo",
-            F.col("tribunal_origem").alias("tribunal_sigla"),
-            "classe_codigo",
-            "data_ajuizamento",
-        )
-        return self._keep(life.lifecycle(base, self.case_dates, self.model))
+        return self._keep(life.lifecycle(life.case_base(self.cases), self.case_dates, self.model))
 
     @cached_property
     def lifecycle_fact(self) -> DataFrame:
