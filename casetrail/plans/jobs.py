@@ -387,12 +387,29 @@ def _capture_files(spark: SparkSession, folder: str) -> tuple[str, str | None]:
     return (path, None) if tables.is_folder(spark, path) else (folder, os.path.basename(path))
 
 
-def _stream_root(spark: SparkSession, folder: str, with_rules: bool):
-    root = _fresh_root(spark, "stream")
+_STREAMS: dict[tuple, tuple[frozenset, str]] = {}
+
+
+def _stream_place(spark: SparkSession, folder: str, kind: str, rules: DataFrame | None = None) -> str:
+    """Where the streams of ``kind`` over ``folder`` keep their progress and what they found.
+
+    A session's later calls go on where the last one stopped and read new files only. Captures
+    that were removed or rewritten, or other rules, start a new place.
+    """
+    files = frozenset(source_fingerprint(spark, [tables.table_path(folder, tables.BRONZE)]))
+    by_rules = None if rules is None else repr(sorted(map(repr, rules.collect())))
+    key = (spark.sparkContext.applicationId, folder, kind, by_rules)
+    seen, root = _STREAMS.get(key, (None, ""))
+    if seen is None or not seen <= files:
+        root = _fresh_root(spark, "stream")
+    _STREAMS[key] = (files, root)
+    return root
+
+
+def _case_state(spark: SparkSession, folder: str, with_rules: bool) -> state.CaseStateSink:
     rules = tables.read_rules(spark, folder) if with_rules else None
     source, name = _capture_files(spark, folder)
-    sink = state.run_case_state(spark, source, root, rules, DEFAULT, file_glob=name)
-    return sink
+    return state.run_case_state(spark, source, _stream_place(spark, folder, "cases", rules), rules, DEFAULT, file_glob=name)
 
 
 def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
@@ -401,19 +418,19 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFra
 
 def stream_latest_case_state(spark: SparkSession, folder: str) -> DataFrame:
     """The case table kept current from the capture stream."""
-    sink = _stream_root(spark, folder, with_rules=False)
+    sink = _case_state(spark, folder, with_rules=False)
     return sink.cases.read().select(*silver.CASE_COLUMNS)
 
 
 def stream_event_collapse(spark: SparkSession, folder: str) -> DataFrame:
     """The event log kept current from the capture stream."""
-    sink = _stream_root(spark, folder, with_rules=False)
+    sink = _case_state(spark, folder, with_rules=False)
     return sink.events.read().select(*silver.EVENT_COLUMNS)
 
 
 def stream_first_milestones(spark: SparkSession, folder: str) -> DataFrame:
     """First milestone dates per case kept current from the capture stream."""
-    sink = _stream_root(spark, folder, with_rules=True)
+    sink = _case_state(spark, folder, with_rules=True)
     schema = "numero_processo string, " + ", ".join(f"{c} date" for c in state.FIRST_MILESTONES)
     return _or_empty(spark, sink.read_first_milestones(), schema)
 
@@ -421,7 +438,7 @@ def stream_first_milestones(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly ingestion counts per tribunal from the capture stream."""
     source, name = _capture_files(spark, folder)
-    return state.run_hourly_counts(spark, source, _fresh_root(spark, "stream"), file_glob=name)
+    return state.run_hourly_counts(spark, source, _stream_place(spark, folder, "hours"), file_glob=name)
 
 
 # Approximate monitoring -----------------------------------------------------

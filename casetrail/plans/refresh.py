@@ -27,6 +27,7 @@ from casetrail.operators import mart as mart_ops
 from casetrail.operators import quality
 from casetrail.operators import rules as rule_ops
 from casetrail.operators import schemas
+from casetrail.plans import captures
 from casetrail.plans.layers import Layers
 from casetrail.session import stored
 from casetrail.sources import ingest, tables
@@ -161,9 +162,9 @@ def refresh(
     """Rebuild every table from the source folder's bronze, pages and rules.
 
     Returns the analytic mart as written. ``regression_tolerance`` turns the
-    baseline comparison into a gate; ``strict_bronze`` makes NULL control
-    columns or invalid documents in bronze stop the run (they are always
-    reported); ``run_time`` keys the regression history (default: the latest
+    baseline comparison into a gate; captures that cannot be used go to
+    ``bronze_quarentena``, and ``strict_bronze`` stops the run when NULL control
+    columns or invalid documents are left among the others; ``run_time`` keys the regression history (default: the latest
     bronze load time); ``run_id`` names the progress log of a run (default: one for
     each state of the sources and settings, so that a change starts a new run), and
     ``stop_after`` names a stage after which the run stops (to exercise
@@ -195,10 +196,14 @@ def refresh(
     stage("bronze_capturas", build_bronze)
     cat.register_view(spark, database, "bronze_capturas", wh.path("bronze_capturas"), ingest.current_rows(spark, wh.path("bronze_capturas")))
     bronze = ingest.read_bronze_table(spark, wh.path("bronze_capturas"))
-    checks = stage("bronze_qa_validacao", lambda: wh.write("bronze_qa_validacao", quality.validate_bronze(bronze)))
-    quality.enforce(checks, ["null_metadata", "invalid_json"] if strict_bronze else [], "bronze")
-
-    layers = Layers(bronze, tables.read_rules(spark, source_folder), model)
+    stage("bronze_qa_validacao", lambda: wh.write("bronze_qa_validacao", quality.validate_bronze(bronze)))
+    # Unusable captures are set apart with their reason, and the load goes on with the others.
+    usable, unusable = captures.split_captures(bronze)
+    stage("bronze_quarentena", lambda: wh.write("bronze_quarentena", unusable))
+    if strict_bronze:
+        quality.enforce(quality.validate_bronze(usable), ["null_metadata", "invalid_json"], "bronze")
+
+    layers = Layers(usable, tables.read_rules(spark, source_folder), model)
     cases_full = stage("silver_processos", lambda: wh.write("silver_processos", layers.cases_full))
     layers.__dict__["cases_full"] = cases_full
     # The event log carries each case's filing date, so the fact needs no join with the cases.

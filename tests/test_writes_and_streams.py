@@ -12,7 +12,7 @@ from conftest import data_folder
 from pyspark.sql import functions as F
 
 from casetrail.operators import catalog, silver
-from casetrail.plans import refresh
+from casetrail.plans import jobs, refresh
 from casetrail.plans.layers import Layers
 from casetrail.sources import ingest, search_pages, tables
 from casetrail.streaming import state
@@ -124,14 +124,44 @@ def test_stream_in_any_order_equals_batch(spark, rules):
     assert counts.agg(F.sum("rows")).first()[0] == layers.bronze.count()
 
 
-def test_strict_bronze_blocks_dirty_input(spark):
+def test_unusable_captures_are_set_apart_before_the_strict_gate(spark):
+    root, folder = scratch(), data_folder("odd")
+    with pytest.raises(refresh.StageStopped):  # past the gate
+        refresh.refresh(spark, folder, root, database="casetrail_t3", strict_bronze=True, stop_after="silver_processos")
+    warehouse = refresh.Warehouse(spark, root, "casetrail_t3")
+    report = {r["check"]: r["value"] for r in warehouse.read("bronze_qa_validacao").collect()}
+    apart = {r["reason"]: r["count"] for r in warehouse.read("bronze_quarentena").groupBy("reason").count().collect()}
+    assert report["invalid_json"] == sum(n for reason, n in apart.items() if reason != "no_case_number") > 0
+    bronze = ingest.read_bronze_table(spark, warehouse.path("bronze_capturas"))
+    assert rows_of(warehouse.read("silver_processos"), silver.CASE_COLUMNS) == rows_of(silver.silver_cases(bronze), silver.CASE_COLUMNS)
+
+
+def test_strict_bronze_stops_at_a_missing_load_time(spark):
     from casetrail.operators import quality
 
-    root = scratch()
-    with pytest.raises(quality.QualityGateError):
-        refresh.refresh(spark, data_folder("odd"), root, database="casetrail_t3", strict_bronze=True)
-    report = {r["check"]: r["value"] for r in refresh.Warehouse(spark, root, "casetrail_t3").read("bronze_qa_validacao").collect()}
-    assert report["invalid_json"] > 0
+    folder = scratch()
+    for name in (tables.SEARCH_PAGES, tables.MARKING_RULES, tables.METRIC_BASELINE, tables.COLUMN_NOTES):
+        tables.read_table(spark, data_folder("sf0.001"), name).write.parquet(tables.table_path(folder, name))
+    row = ('{"numeroProcesso": "1"}', "TJ01", None)  # made up for the test
+    spark.createDataFrame([row], "raw_payload string, tribunal_origem string, ingestion_timestamp timestamp").write.parquet(tables.table_path(folder, tables.BRONZE))
+    with pytest.raises(quality.QualityGateError, match="null_metadata"):
+        refresh.refresh(spark, folder, scratch(), database="casetrail_t4", strict_bronze=True)
+
+
+def test_a_second_stream_job_reads_new_captures_only(spark, monkeypatch):
+    folder = scratch()
+    captures = tables.read_bronze(spark, data_folder("sf0.001"))
+    path = tables.table_path(folder, tables.BRONZE)
+    batches = []
+    sink = state.CaseStateSink.__call__
+    monkeypatch.setattr(state.CaseStateSink, "__call__", lambda self, batch, n: (batches.append(n), sink(self, batch, n))[1])
+    for part in (0, 1, None):
+        if part is not None:
+            captures.where(F.pmod(F.xxhash64("raw_payload"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(path)
+        found = rows_of(jobs.stream_latest_case_state(spark, folder))
+        assert found == rows_of(silver.silver_cases(spark.read.parquet(path)), silver.CASE_COLUMNS)
+        assert jobs.stream_ingest_hourly_counts(spark, folder).agg(F.sum("rows")).first()[0] == spark.read.parquet(path).count()
+    assert batches == sorted(set(batches)) and len(batches) >= 2
 
 
 def test_land_and_append_reports_skipped_pages(spark):
