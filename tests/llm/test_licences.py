@@ -37,7 +37,7 @@ def test_headers_and_notices_name_their_version(spark):
     files = {f"{n}.c": f"/*\n{text}\n*/\n\nint main;\n{PROSE}" for n, (_, text, _) in enumerate(licences.HEADERS)}
     expected = {f"{n}.c": name for n, (name, _, _) in enumerate(licences.HEADERS)}
     lines = {
-        "This file is under the GNU General Public License v2": "GPL-2.0",
+        "This file is licensed under the GNU General Public License v2": "GPL-2.0",
         "Released under the GPL": None,
         "Licensed under the GNU General Public License.": "GPL-1.0-or-later",
         "Licensed under the Example License, Version 2.0": None,
