@@ -140,10 +140,11 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str, str]] | None
 
     as_parts = lambda kind, texts: F.transform(F.filter(texts, speaks), lambda t: F.struct(F.lit(kind).alias("kind"), F.trim(t).alias("part")))
     lines, blocks = F.split("text", r"\r?\n"), F.split("text", r"\r?\n[ \t]*\r?\n")
+    inner = F.filter(blocks, lambda block: block != F.col("text"))  # a text of one block is judged once
     spoken = rows.where("text IS NOT NULL").select(
-        "row", F.inline(F.array_distinct(F.concat(as_parts(0, lines), as_parts(1, blocks), as_parts(2, F.array("text")))))
+        "row", F.inline(F.array_distinct(F.concat(as_parts(0, lines), as_parts(1, inner), as_parts(2, F.array("text")))))
     )
-    spoken = stored(spoken.withColumn("digest", F.sha2("part", 256)))
+    spoken = stored(spoken.withColumn("digest", F.unhex(F.sha2("part", 256))))
     parts = spoken.groupBy("digest").agg(F.any_value("part").alias("part"))
     matched = stored(_matches(files.sparkSession, stored(parts), known_templates() if templates is None else templates))
     own = (
