@@ -138,6 +138,15 @@ def capture_order(ts: str = "ingestion_timestamp", doc_id: str = "doc_id", raw:
     return F.struct(F.col(ts), F.col(doc_id), F.col(raw))
 
 
+def in_even_parts(captures: DataFrame) -> DataFrame:
+    """``captures`` dealt over partitions of the advised size.
+
+    A compressed input split can hold several times its size in documents. Sorting those for an
+    aggregate or a partitioned write would spill them; rows of an even partition fit in memory.
+    """
+    return captures.hint("rebalance", "raw_payload")
+
+
 def latest_captures(bronze: DataFrame) -> DataFrame:
     """One winning capture per case number.
 
@@ -146,7 +155,7 @@ def latest_captures(bronze: DataFrame) -> DataFrame:
     times (or a hot tribunal) never lands whole in one task.
     """
     keyed = capture_keys(bronze).where(F.col("numero_processo").isNotNull())
-    winner = keyed.groupBy("numero_processo").agg(
+    winner = in_even_parts(keyed).groupBy("numero_processo").agg(
         F.max(F.struct(capture_order().alias("o"), F.col("tribunal_origem"))).alias("w")
     )
     return winner.select(

@@ -16,7 +16,7 @@ TRACKED = ["tribunal_origem", "grau_jurisdicao", "classe_codigo", "orgao_julgado
 
 def _preferred(captures: DataFrame, *groups) -> DataFrame:
     """The winning capture of every group, as ``w.o`` (its order) and ``w.tribunal_origem``."""
-    return captures.groupBy(*groups).agg(F.max(F.struct(silver.capture_order().alias("o"), F.col("tribunal_origem"))).alias("w"))
+    return silver.in_even_parts(captures).groupBy(*groups).agg(F.max(F.struct(silver.capture_order().alias("o"), F.col("tribunal_origem"))).alias("w"))
 
 
 def case_history(bronze: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
