@@ -306,5 +306,9 @@ def collapse_events(events: DataFrame, carry: list[str] | None = None) -> DataFr
 
 
 def silver_events(cases: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Typed, collapsed event log of the cases."""
-    return collapse_events(exploded_events(cases, carry), carry)
+    """Typed, collapsed event log of the cases.
+
+    Cases meet by number while their events are still arrays. The events of a case then lie in
+    one partition already, so single events, nearly all distinct, are neither sent nor combined before.
+    """
+    return collapse_events(exploded_events(cases.repartition("numero_processo"), carry), carry)

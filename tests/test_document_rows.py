@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from conftest import bronze_of, case_doc, number
+from conftest import bronze_of, case_doc, day, event, number
 
 from casetrail.operators import silver
 from casetrail.session import stored
@@ -29,3 +29,12 @@ def test_captures_are_dealt_evenly_before_they_are_sorted(spark):
     sorts = [i for i, line in enumerate(plan) if " Sort " in line]
     assert sorts and max(sorts) < first_with(plan, "REBALANCE_PARTITIONS")
     assert {r["numero_processo"] for r in winners.collect()} == {number(i) for i in range(7)}
+
+
+def test_cases_meet_before_their_events_are_exploded(spark):
+    moves = [event(1, "a", day("2010-03-04", i % 3)) for i in range(9)]
+    cases = stored(silver.silver_cases(bronze_of(spark, [case_doc(number(i), events=moves) for i in range(5)])))
+    events = silver.silver_events(cases)
+    plan = plan_of(events)
+    assert [i for i, line in enumerate(plan) if "Exchange" in line] > [first_with(plan, "Generate")]
+    assert sorted(r["qtd_ocorrencias"] for r in events.collect()) == [3] * 15
