@@ -2,16 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from casetrail.session import BROADCAST_ROWS, small_side
 
-# Rows of a few numbers or short strings: some tens of megabytes at most.
-BROADCAST_ROWS = 200_000
-
-
-def small_side(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``table`` marked for broadcast if it has at most ``rows`` rows, else as it is.
-
-    Pass a stored table: it is read once more for the count, which stops early.
-    """
-    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+__all__ = ["BROADCAST_ROWS", "small_side"]

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from casetrail.config import DEFAULT, CaseModel
 from casetrail.functions.dates import date_precision, day_date, normalize_date
+from casetrail.session import small_side, stored
 
 CODE_NAME = T.StructType([T.StructField("codigo", T.IntegerType()), T.StructField("nome", T.StringType())])
 
@@ -213,8 +214,12 @@ def _recomputed(before: DataFrame, source: DataFrame, model: CaseModel) -> DataF
 
 
 def _named_by(target_full: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The case numbers in ``source``, and the stored cases that have them."""
-    touched = capture_keys(source).where(F.col("numero_processo").isNotNull()).select("numero_processo").distinct()
+    """The case numbers in ``source``, and the stored cases that have them.
+
+    Joins with the numbers never sort the stored cases, which hold whole documents.
+    """
+    numbers = capture_keys(source).where(F.col("numero_processo").isNotNull()).select("numero_processo").distinct()
+    touched = small_side(stored(numbers).hint("shuffle_hash"))
     return touched, target_full.join(touched, "numero_processo", "left_semi")
 
 

@@ -38,3 +38,15 @@ def test_cases_meet_before_their_events_are_exploded(spark):
     plan = plan_of(events)
     assert [i for i, line in enumerate(plan) if "Exchange" in line] > [first_with(plan, "Generate")]
     assert sorted(r["qtd_ocorrencias"] for r in events.collect()) == [3] * 15
+
+
+def test_a_merge_does_not_sort_the_stored_cases(spark):
+    stored_cases = stored(silver.silver_cases(bronze_of(spark, [case_doc(number(i)) for i in range(5)])))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged, _ = silver.upsert_cases(stored_cases, bronze_of(spark, [case_doc(number(9)), case_doc(number(1), doc_id="Z")]))
+        assert not any("SortMergeJoin" in line for line in plan_of(merged))
+        assert merged.count() == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
