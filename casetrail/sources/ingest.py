@@ -60,7 +60,9 @@ def current_rows(spark: SparkSession, target: str) -> str:
 def _copy_base(spark: SparkSession, target: str, bronze: DataFrame) -> None:
     last = current_base(spark, target)
     base = f"base_{int(last.split('_')[1]) + 1 if last else 1:06d}"
-    _write_batches(bronze.select(*BRONZE_COLUMNS).withColumn(BATCH_COL, F.lit(base)), target)
+    # A partitioned write sorts its rows: with a tribunal's rows together in even parts, that fits in memory.
+    rows = bronze.select(*BRONZE_COLUMNS).hint("rebalance", "tribunal_origem")
+    _write_batches(rows.withColumn(BATCH_COL, F.lit(base)), target)
     tables.make_mark(spark, os.path.join(target, BASES, base))
 
 

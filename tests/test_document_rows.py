@@ -9,6 +9,7 @@ from conftest import bronze_of, case_doc, day, event, number
 
 from casetrail.operators import silver
 from casetrail.session import stored
+from casetrail.sources import ingest
 
 
 def plan_of(df) -> list[str]:
@@ -50,3 +51,11 @@ def test_a_merge_does_not_sort_the_stored_cases(spark):
         assert merged.count() == 6
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_the_base_copy_keeps_the_rows_of_a_tribunal_together(spark, tmp_path):
+    bronze = bronze_of(spark, [case_doc(number(i)) for i in range(40)]).repartition(8)
+    pages = spark.createDataFrame([], "page_id long, tribunal string, page_no int, fetched_at timestamp, body string")
+    target = tmp_path / "bronze"
+    assert ingest.ingest_pages(spark, bronze, pages, str(target)).count() == 40
+    assert len(list(target.glob("tribunal_origem=TJ01/lote=base_*/*.parquet"))) == 1
