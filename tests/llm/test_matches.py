@@ -65,11 +65,34 @@ def test_blocks_of_a_large_cluster_lose_no_link(spark, monkeypatch):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     whole = similar_sets.similar_documents(rows, 2, 8, 10).collect()
     monkeypatch.setattr(similar_sets, "BLOCK_SETS", 7)
+    monkeypatch.setattr(similar_sets, "BLOCK_SKETCHES", 7)
     monkeypatch.setattr(similar_sets, "HUBS", 2)
     assert sorted(similar_sets.similar_documents(rows, 2, 8, 10).collect()) == sorted(whole)
     assert len({r["component_id"] for r in whole}) > 2
 
 
+def test_sets_of_a_chain_meet_their_neighbours_only(spark, monkeypatch):
+    rng = random.Random(9)
+    words = [f"{word}{i}" for i, word in enumerate(prose(rng, 2500).split())]
+    compared, met = similar_sets._compared_sketches, []
+
+    def counted(placed, *rest):
+        met.append(placed.agg(F.sum(F.size("tasks"))).first()[0] or 0)
+        return compared(placed, *rest)
+
+    monkeypatch.setattr(similar_sets, "_compared_sketches", counted)
+    for name in ("BLOCK_SETS", "BLOCK_SKETCHES"):
+        monkeypatch.setattr(similar_sets, name, 7)
+    sums = []
+    for count in (60, 240):
+        met.clear()
+        texts = [" ".join(words[10 * i : 10 * i + 60]) for i in range(count)]  # neighbours share 0.7 of their words
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert all(r["component_id"] == r["doc_id"] for r in similar_sets.similar_documents(rows, 2, 8, 10).collect())
+        sums.append(sum(met))
+    assert 0 < sums[1] < 6 * sums[0]
+
+
 def test_repeated_spans_equal_all_windows(docs, texts):
     span, raw = repeats.SPAN, {i: (t or "").encode() for i, t in texts.items()}
     count = Counter(t[k : k + span] for t in raw.values() for k in range(len(t) - span + 1))
