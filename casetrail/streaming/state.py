@@ -131,9 +131,9 @@ class CaseStateSink:
             F.col("w.o.ingestion_timestamp").alias("ingestion_timestamp"),
             F.col("w.o.raw_payload").alias("raw_payload"),
         )
-        winners = cut_lineage(winners)
+        # The one place that reads the batch: its state is merged and its documents are written once.
         cases_full = cut_lineage(silver.cases_from_captures(winners, self.model))
-        keys = winners.select("numero_processo")
+        keys = cases_full.select("numero_processo")
         self.cases.replace_keys(keys, cases_full.drop("movimentos", "assuntos"))
         events = silver.silver_events(cases_full)
         self.events.replace_keys(keys, events)
