@@ -102,15 +102,23 @@ def is_one_json_value(raw: Column) -> Column:
     return _enclosed(raw, "")["end"].isNotNull()
 
 
+def opens_object(raw: Column) -> Column:
+    """True when the text starts like a JSON object."""
+    return raw.rlike(r"^\s*\{")
+
+
 def is_json_object(raw: Column) -> Column:
     """True when the text is one JSON object (not an array, scalar or fragment)."""
-    return is_one_json_value(raw) & raw.rlike(r"^\s*\{")
+    return is_one_json_value(raw) & opens_object(raw)
 
 
-def capture_key(raw: Column) -> Column:
-    """Document id and case number of a payload; NULL unless it is one whole JSON object."""
-    parsed = _enclosed(raw, f"value {CAPTURE_KEY.simpleString()}, ")
-    return F.when(parsed["end"].isNotNull(), parsed["value"])
+def with_document(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with ``document``: its ``value`` holds the payload's id and case number, and its ``end`` is
+    NULL unless the payload is one whole JSON value.
+
+    The column comes from a generator, as Spark would parse the payload again for every use of an expression.
+    """
+    return bronze.select("*", F.explode(F.array(_enclosed(F.col("raw_payload"), f"value {CAPTURE_KEY.simpleString()}, "))).alias("document"))
 
 
 def capture_keys(bronze: DataFrame) -> DataFrame:
@@ -119,8 +127,8 @@ def capture_keys(bronze: DataFrame) -> DataFrame:
     A payload that is not a JSON object parses to all-NULL fields, so its case
     number is NULL just like a missing one.
     """
-    key = capture_key(F.col("raw_payload"))
-    return bronze.select(
+    key = F.when(F.col("document.end").isNotNull(), F.col("document.value"))
+    return with_document(bronze.select("raw_payload", "tribunal_origem", "ingestion_timestamp")).select(
         "raw_payload",
         "tribunal_origem",
         "ingestion_timestamp",

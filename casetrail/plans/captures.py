@@ -46,14 +46,13 @@ def case_history(bronze: DataFrame, model: CaseModel = DEFAULT) -> DataFrame:
 def split_captures(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(usable, quarantined)`` captures; the latter carry the first ``reason`` that applies."""
     raw = F.col("raw_payload")
-    number = silver.capture_key(raw)["numeroProcesso"]
     reason = (
         F.when(raw.isNull(), "null_payload")
-        .when(~silver.is_one_json_value(raw), "invalid_json")
-        .when(~silver.is_json_object(raw), "not_object")
-        .when(number.isNull(), "no_case_number")
+        .when(F.col("document.end").isNull(), "invalid_json")
+        .when(~silver.opens_object(raw), "not_object")
+        .when(F.col("document.value.numeroProcesso").isNull(), "no_case_number")
     )
-    judged = bronze.withColumn("reason", reason)
+    judged = silver.with_document(bronze).withColumn("reason", reason).drop("document")
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
 

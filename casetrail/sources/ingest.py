@@ -5,8 +5,8 @@ batch, copied again under a new name whenever the source has changed; a mark in
 last, says which copy counts, so rows that left the source leave the table too. Every page is a
 batch of its own, written with dynamic partition overwrite: a run stopped anywhere can simply be
 started again, and batches already present are skipped (the table's partitions are the record of
-loaded pages). The pages' hits are landed once, apart by batch; each commit reads its own page,
-and independent pages commit concurrently.
+loaded pages). The pages' hits are landed once, apart by batch. A commit reads only its own pages
+and moves each one's finished folder into the table, so a stop leaves pages whole or absent.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ BRONZE_COLUMNS = ["raw_payload", "tribunal_origem", "ingestion_timestamp"]
 BATCH_COL = "lote"
 PAGE_PREFIX = "p_"
 BASES = "_bases"
+# Written by one Spark job: a job for every page would take longer to start than to run.
+PAGES_PER_COMMIT = 200
 
 
 def page_batch_id(tribunal: Column, page_no: Column) -> Column:
@@ -88,7 +90,7 @@ def ingest_pages(
     bronze: DataFrame,
     pages: DataFrame,
     target: str,
-    pages_per_commit: int = 1,
+    pages_per_commit: int = PAGES_PER_COMMIT,
     stop_after: int | None = None,
     parallel_commits: int = 4,
 ) -> DataFrame:
@@ -99,8 +101,8 @@ def ingest_pages(
 
     A page is (upper-cased tribunal, page number); of several saved copies the
     lowest page id that yields hits is loaded, stamped with its fetch time.
-    ``pages_per_commit`` groups pages into one write; ``stop_after`` ends the
-    run after that many commits, in page order (to exercise restarts).
+    ``pages_per_commit`` pages are written together; ``stop_after`` ends the
+    run after that many pages, in page order (to exercise restarts).
     Returns the table.
     """
     if not _holds_loads(spark, target, bronze):
@@ -109,17 +111,14 @@ def ingest_pages(
     landed = stored(landed_pages(pages), partition_by=[BATCH_COL])
     # Page keys only (no bodies) come to the driver to drive the commits.
     keys = [r[0] for r in landed.select(BATCH_COL).distinct().orderBy(BATCH_COL).collect()]
-    todo = [k for k in keys if k not in done]
+    todo = [k for k in keys if k not in done][:stop_after]
     size = max(1, pages_per_commit)
     groups = [todo[i : i + size] for i in range(0, len(todo), size)]
 
     def commit(group: list[str]) -> None:
         _write_batches(landed.where(F.col(BATCH_COL).isin(*group)), target)
 
-    if stop_after is not None:
-        for group in groups[:stop_after]:
-            commit(group)
-    elif groups:
+    if groups:
         with ThreadPoolExecutor(max_workers=max(1, parallel_commits)) as pool:
             list(pool.map(commit, groups))
     return read_bronze_table(spark, target)

@@ -1,13 +1,15 @@
-"""Rows that hold whole documents are not sorted in large input splits, nor sent once per event."""
+"""Rows that hold whole documents are not sorted in large input splits, sent once per event, or parsed once per use."""
 
 from __future__ import annotations
 
 import contextlib
 import io
+import json
 
-from conftest import bronze_of, case_doc, day, event, number
+from conftest import LOAD, bronze_of, case_doc, day, event, number
 
 from casetrail.operators import silver
+from casetrail.plans import captures
 from casetrail.session import stored
 from casetrail.sources import ingest
 
@@ -59,3 +61,25 @@ def test_the_base_copy_keeps_the_rows_of_a_tribunal_together(spark, tmp_path):
     target = tmp_path / "bronze"
     assert ingest.ingest_pages(spark, bronze, pages, str(target)).count() == 40
     assert len(list(target.glob("tribunal_origem=TJ01/lote=base_*/*.parquet"))) == 1
+
+
+def test_a_capture_is_parsed_once_to_find_its_case(spark):
+    bronze = stored(bronze_of(spark, [case_doc(number(1)), "{broken"]))
+    usable, rest = captures.split_captures(bronze)
+    for rows in (silver.capture_keys(bronze).where("numero_processo IS NOT NULL"), usable, rest):
+        assert sum(line.count("from_json(") for line in plan_of(rows)) == 1
+        assert rows.count() == 1
+
+
+def test_pages_are_written_together_but_stay_apart_in_the_table(spark, tmp_path, monkeypatch):
+    hits = json.dumps({"hits": {"hits": [{"_source": case_doc(number(1))}, {"_source": case_doc(number(2))}]}})
+    pages = spark.createDataFrame(
+        [(i, "tj01", i, LOAD, hits) for i in range(1, 7)], "page_id long, tribunal string, page_no int, fetched_at timestamp, body string"
+    )
+    writes, write = [], ingest._write_batches
+    monkeypatch.setattr(ingest, "_write_batches", lambda rows, target: (writes.append(target), write(rows, target)))
+    target = tmp_path / "bronze"
+    assert ingest.ingest_pages(spark, bronze_of(spark, [case_doc(number(3))]), pages, str(target), stop_after=2).count() == 5
+    assert ingest.ingest_pages(spark, bronze_of(spark, [case_doc(number(3))]), pages, str(target)).count() == 13
+    assert len(writes) == 3  # the source's captures, two pages, the other four
+    assert len(list(target.glob("tribunal_origem=TJ01/lote=p_*"))) == 6
