@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetrail.llm import decontaminate, licences, neighbours, repeats, similar_sets, url_rules
+from casetrail.llm.text_bytes import RollingHash
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra", "si", "to") for b in ("ban", "dor", "fil", "gem", "hus", "jat")]
 
@@ -106,6 +107,21 @@ def test_repeated_spans_equal_all_windows(docs, texts):
         assert row["n_removed"] == gone.sum() and row["n_spans"] == (np.diff(np.r_[0, gone.astype(int)]) == 1).sum()
 
 
+def test_unlike_strings_around_a_common_core_stay(spark):
+    rng = random.Random(5)
+    letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000))
+    hashes, starts = RollingHash(), np.arange(len(letters) - repeats.CORE)
+    sums = hashes.sums(np.frombuffer(letters.encode(), np.uint8))
+    lowest = int(hashes.ranges(sums, starts, starts + repeats.CORE).argmin())
+    core = letters[lowest : lowest + repeats.CORE]
+    tails = sorted("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=repeats.SPAN)) for _ in range(130))
+    # The letter before the core and the place in the order of what follows are each other's in pairs of texts.
+    texts = [f"{chr(220 - place) if 98 <= place <= 122 else '-'}{core}{tail}" for place, tail in enumerate(tails, 1)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(rows).collect()}
+    assert kept == dict(enumerate(texts))
+
+
 def test_repeated_words_go_however_short(spark):
     rng = random.Random(6)
     passage, short, blob = prose(rng, 51), prose(rng, 50), "x" * 5 + "".join(rng.choices("abcdef", k=500))
